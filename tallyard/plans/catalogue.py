@@ -12,6 +12,7 @@ from tallyard.plans import (
     area_statistics,
     areas,
     headlines,
+    inventory,
     mart,
     national,
     offences,
@@ -77,6 +78,7 @@ REPORTS = by_name(
     national.national_principal_offences,
     national.home_vs_nation,
     national.product_note,
+    inventory.table_inventory,
     quality.quality_profile,
     quality.quality_snapshot,
     quality.quality_scores,
@@ -96,6 +98,15 @@ REPORTS = by_name(
     requests.request_form_options,
 ) | {"top_twenty_subgroups": partial(offences.top_subgroups, n=20)}
 
+# The reports on things that only the folder of published tables holds.
+FOLDER_REPORTS = by_name(
+    national.national_label_normalise,
+    national.national_layout_check,
+    requests.request_validation,
+    requests.request_summaries,
+    requests.request_history,
+)
+
 
 def run_sql(
     spark: SparkSession, source: Source, statement: str, reused: Iterable[str] = ()

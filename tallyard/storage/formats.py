@@ -35,9 +35,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
     """Write CSV with a header in every file."""
-    writer = rows.write.mode("overwrite").options(header=True, **_CSV_DIALECT)
+    writer = rows.write.mode(mode).options(header=True, **_CSV_DIALECT)
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
 
 
