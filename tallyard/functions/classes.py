@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyard.functions.text import is_word_sql
+
 METROPOLITAN, REGIONAL = "Metropolitan", "Regional"
+KNOWN_SEXES = ("males", "females")
 YOUTH_BAND, ADULT_BAND = "Youth (10-17)", "Adult (18+)"
 
 # The published age bands, youngest first.
@@ -33,12 +36,12 @@ _SINGLE_YOUTH_AGE = r"\A0*1[0-7]\z"
 
 def is_total(*labels: str) -> Column:
     """Whether any of the labels is 'total' in any case. Never null."""
-    return F.expr(" OR ".join(f"lower({label}) <=> 'total'" for label in labels))
+    return F.expr(" OR ".join(f"{is_word_sql(label, 'total')} IS TRUE" for label in labels))
 
 
 def is_area(label: str = "local_government_area") -> Column:
     """Whether the label names an area: it is neither empty nor a region's subtotal."""
-    return F.expr(f"lower({label}) NOT IN ('', 'total')")
+    return F.expr(f"{label} != '' AND NOT {is_word_sql(label, 'total')}")
 
 
 def zone(police_region: str, metro_listed: str) -> Column:
@@ -48,9 +51,14 @@ def zone(police_region: str, metro_listed: str) -> Column:
     )
 
 
+def is_sex(*sexes: str, label: str = "sex") -> Column:
+    """Whether the label is one of the sexes, in any case."""
+    return F.expr(" OR ".join(is_word_sql(label, sex) for sex in sexes))
+
+
 def is_known_sex(label: str = "sex") -> Column:
     """Whether the label is 'males' or 'females' in any case."""
-    return F.expr(f"lower({label}) IN ('males', 'females')")
+    return is_sex(*KNOWN_SEXES, label=label)
 
 
 def single_youth_age(label: str = "age_group") -> Column:

@@ -19,8 +19,8 @@ def heading_label(cell: str) -> Column:
 def offence_level(label: str) -> Column:
     """'total', 'other', 'division' (two-digit code), 'subdivision' (three digits) or null."""
     return F.expr(
-        f"""CASE WHEN startswith(lower({label}), 'total') THEN 'total'
-                 WHEN startswith(lower({label}), 'fare evasion') THEN 'other'
+        f"""CASE WHEN {label} RLIKE '(?i)^total' THEN 'total'
+                 WHEN {label} RLIKE '(?i)^fare evasion' THEN 'other'
                  WHEN {label} RLIKE r'^[0-9]{{2}}{_CODE_ENDS}' THEN 'division'
                  WHEN {label} RLIKE r'^[0-9]{{3}}{_CODE_ENDS}' THEN 'subdivision' END"""
     )

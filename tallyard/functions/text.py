@@ -1,5 +1,7 @@
 """Cleaning of printed text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def edges_between_sql(cell: str, low: str, high: str) -> str:
     )
 
 
+def is_word_sql(label: str, word: str) -> str:
+    """SQL that tests whether a label is an ASCII word in any case; null for a null label.
+
+    Most labels are settled by their length, which is much cheaper than lower-casing them all.
+    """
+    spelled_so = f"{label} = '{word.capitalize()}' OR {label} RLIKE '(?i){word}'"
+    return f"(octet_length({label}) = {len(word)} AND ({spelled_so}))"
+
+
 def trimmed(cell: str) -> Column:
     """The cell without Unicode white space at either end. Only white space becomes ''."""
     return F.expr(
@@ -35,7 +46,7 @@ def trimmed(cell: str) -> Column:
 def standard_name(header: Column) -> Column:
     """A printed header as a snake-case name: ' Offence count (#)' gives 'offence_count'."""
     words = F.regexp_extract_all(header, F.lit("[0-9A-Za-z]+"), 0)
-    return F.lower(F.array_join(words, "_"))
+    return F.translate(F.array_join(words, "_"), ascii_uppercase, ascii_lowercase)
 
 
 def without_code(label: str) -> Column:

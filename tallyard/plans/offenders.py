@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.classes import (
     AGE_BANDS,
+    KNOWN_SEXES,
     age_band,
     is_known_sex,
+    is_sex,
     is_total,
     is_youth,
     single_youth_age,
@@ -32,8 +34,7 @@ def males_and_females(ages: DataFrame) -> DataFrame:
 
 def by_sex_wide(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the summed count of `males` and of `females`, however they are capitalised."""
-    sexes = {sex: F.expr(f"lower(sex) = '{sex}'") for sex in ("males", "females")}
-    return spread(rows, keys, sexes)
+    return spread(rows, keys, {sex: is_sex(sex) for sex in KNOWN_SEXES})
 
 
 def principal_offence_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,7 +85,7 @@ def sex_share(spark: SparkSession, source: Source) -> DataFrame:
 def youth_vs_adult(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly youth and adult incidents, without unknown ages and with them as adults."""
     ages = males_and_females(open_tables(spark, source).ages())
-    known_age = "NOT contains(lower(age_group), 'unknown')"
+    known_age = "age_group NOT RLIKE '(?i)unknown'"
     return ages.groupBy("year", age_band().alias("age_band")).agg(
         F.expr(f"sum(measure_count) FILTER (WHERE {known_age}) AS known_age_count"),
         F.expr("sum(measure_count) AS all_ages_count"),

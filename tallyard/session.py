@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loading ICU's case tables takes each executor seconds, and the JVM's give the same labels.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # A refresh runs hundreds of similar stages; the default cache holds 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

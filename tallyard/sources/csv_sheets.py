@@ -27,6 +27,10 @@ _QUOTED = '"((?:[^"]++|"")*+)"?'
 _FIELD = f",((?:{_QUOTED})?[^,]*+)"
 _ONLY_EMPTY_FIELDS = r'\A(?:"")?+(?:,(?:"")?+)*+\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_UNQUOTE = rf"""field -> CASE
+    WHEN field IN ('', '"', '""') THEN NULL
+    WHEN startswith(field, '"') THEN replace(regexp_replace(field, r'\A{_QUOTED}', '$1'), '""', '"')
+    ELSE field END"""
 
 _READERS = {"string": trimmed, "int": count_figure, "bigint": count_figure, "double": rate_figure}
 
@@ -50,10 +54,10 @@ def parse_csv_bodies(files: DataFrame, schema: Mapping[str, str], file_id: str)
         .where((F.col("line_no") > 0) & ~F.col("line").rlike(_ONLY_EMPTY_FIELDS))
         .withColumn("fields", _fields(F.col("line")))
     )
-    cells = lines.withColumns(
-        {name: _unquoted(f"get(fields, positions[{i}])") for i, name in enumerate(schema)}
-    )
-    return cells.select(
+    wanted = ", ".join(f"get(fields, get(positions, {i}))" for i in range(len(schema)))
+    cells = lines.selectExpr(file_id, f"transform(array({wanted}), {_UNQUOTE}) AS cells")
+    named = cells.selectExpr(file_id, *(f"cells[{i}] AS {name}" for i, name in enumerate(schema)))
+    return named.select(
         file_id,
         *(_READERS[kind](name).try_cast(kind).alias(name) for name, kind in schema.items()),
     )
@@ -66,11 +70,3 @@ def _position_sql(name: str) -> str:
 
 def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-
-
-def _unquoted(field: str) -> Column:
-    inner = rf"""replace(regexp_replace({field}, r'\A{_QUOTED}', '$1'), '""', '"')"""
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '"', '""') THEN NULL
-                 WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
-    )

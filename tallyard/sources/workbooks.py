@@ -146,16 +146,14 @@ def printed_records(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         f"offence_level = 'total' AND NOT {_BY_STATE} AS in_series",
         "get(cells, position) AS count_cell",
         "get(cells, position + rate_offset) AS rate_cell",
-    ).withColumns(
-        {
-            "year_end": year_end("financial_year"),
-            "offender_count": count_figure("count_cell"),
-            "rate_per_100000_age_10_plus": rate_figure("rate_cell"),
-        }
     )
-    return records.where(
-        "NOT in_series OR offender_count IS NOT NULL OR rate_per_100000_age_10_plus IS NOT NULL"
-    ).select(*RECORD_SCHEMA, "row_idx")
+    return (
+        records.withColumn("year_end", year_end("financial_year"))
+        .transform(with_column_once, "offender_count", count_figure("count_cell"))
+        .transform(with_column_once, "rate_per_100000_age_10_plus", rate_figure("rate_cell"))
+        .where("NOT in_series OR coalesce(offender_count, rate_per_100000_age_10_plus) IS NOT NULL")
+        .select(*RECORD_SCHEMA, "row_idx")
+    )
 
 
 def first_printed(records: DataFrame) -> DataFrame:
