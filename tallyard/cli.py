@@ -1,146 +1,160 @@
-"""The command line: refresh a release, run one job or stream, or look at a report."""
+"""Clean, check, analyse and publish official crime statistics with Spark."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.jobs import (
-    briefing,
-    dashboard,
-    exports,
-    ingest,
-    landing,
-    refresh,
-    requests,
-    revisions,
-    star,
-    warehouse,
+from tallyard.jobs.briefing import QualityGateError
+from tallyard.jobs.catalogue import FOLDER_JOBS, JOBS
+from tallyard.jobs.intake import intake_workbooks, parse_manifest
+from tallyard.jobs.refresh import Mode, full_refresh_run
+from tallyard.jobs.requests import answer_request
+from tallyard.plans.catalogue import FOLDER_REPORTS, REPORTS, run_sql
+from tallyard.plans.quality import EXPECTED_YEAR, PUBLISH_THRESHOLD
+from tallyard.plans.requests import (
+    ALL_AREAS,
+    ALL_CATEGORIES,
+    REQUEST_TYPES,
+    Request,
+    latest_requests,
 )
-from tallyard.plans import quality
-from tallyard.plans.catalogue import FOLDER_REPORTS, REPORTS, by_name, run_sql
 from tallyard.session import build_session
 from tallyard.sources.store import Store
 from tallyard.sources.tables import Source
 from tallyard.storage.formats import write_csv
-from tallyard.streaming.offences import stream_division_totals, stream_quality_monitor
-from tallyard.streaming.requests import stream_request_activity, stream_request_service
+from tallyard.streaming.catalogue import STREAMS
 from tallyard.streaming.running import Pace
 
 GATE_FAILED = 3
 
-# Jobs that need the tables as published, and jobs that can also start from a store.
-FOLDER_JOBS = by_name(
-    landing.land_raw_files,
-    landing.source_catalogue,
-    ingest.store_rebuild,
-    ingest.ingest_offence_detail,
-    ingest.ingest_area_totals,
-    ingest.ingest_age_tables,
-    ingest.ingest_national_workbooks,
-    ingest.ingest_csv_sheets,
-    revisions.offence_revision_upsert,
-    requests.request_audit_append,
-    requests.request_extracts,
-    warehouse.external_warehouse_load,
-)
-JOBS = by_name(
-    briefing.quality_report,
-    briefing.kpi_briefing,
-    exports.export_analysis_tables,
-    exports.named_query_suite,
-    exports.chart_datasets,
-    dashboard.long_mart,
-    dashboard.dashboard_extracts,
-    dashboard.dashboard_json_payload,
-    dashboard.area_map_records,
-    star.star_schema_load,
-    star.star_offence_dimension,
-)
-STREAMS = by_name(
-    stream_request_service, stream_request_activity, stream_division_totals, stream_quality_monitor
-)
+# What the commands of these names can run.
+NAMED = {"report": REPORTS | FOLDER_REPORTS, "job": FOLDER_JOBS | JOBS, "stream": STREAMS}
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit code, `GATE_FAILED` for an enforced quality gate."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.store and args.name in FOLDER_JOBS | FOLDER_REPORTS:
-        parser.error(f"{args.name} reads the published tables, not a store")
+    args = _parse(argv)
+    if args.command == "list":
+        print(_listing())
+        return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyard").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except briefing.QualityGateError as error:
+    except QualityGateError as error:
         _log.error("%s", error)
         return GATE_FAILED
     if args.csv:
         write_csv(result, args.csv, mode="error")
     else:
-        result.show(args.rows, truncate=60)
+        result.show(args.rows, truncate=False)
     return 0
 
 
+def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+    """Parse and check the arguments, so that a slip is reported before Spark starts."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.store and args.name in FOLDER_JOBS | FOLDER_REPORTS:
+        parser.error(f"{args.name} reads the published tables, not a store")
+    for name, _ in args.parameters:
+        known = _parameters_of(NAMED[args.command][args.name])
+        if name not in known:
+            parser.error(f"{args.name} has no parameter {name}; it has {', '.join(known) or 'none'}")
+    if args.command == "request":
+        try:
+            args.request = Request(args.type, *args.years, args.area, args.category)
+        except ValueError as error:
+            parser.error(str(error))
+    return args
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyard", description=__doc__)
-    parser.set_defaults(store=False, name=None)
-    commands = parser.add_subparsers(required=True)
+    parser.set_defaults(store=False, parameters=[])
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the reports, jobs and streams.")
 
-    def command(name: str, run, names=(), reads_store=False, writes=False):
+    def command(name: str, run: Command, **positionals: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        if names:
-            added.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-        added.add_argument("source", help="the folder of published tables")
-        if reads_store:
-            added.add_argument("--store", action="store_true", help="the source is a store")
-        if writes:
-            added.add_argument("output", help="the folder to write to")
+        if name in NAMED:
+            added.add_argument("name", choices=NAMED[name], metavar="name", help="see `list`")
+        for positional, meaning in positionals.items():
+            added.add_argument(positional, help=meaning)
         added.add_argument("--rows", type=int, default=40, help="how many result rows to show")
         added.add_argument("--csv", help="a new folder for the whole result as CSV")
         return added
 
-    release = command("refresh", _refresh, writes=True)
-    release.add_argument("--mode", choices=[mode.value for mode in refresh.Mode], default="full")
-    release.add_argument("--expected-year", type=int, default=quality.EXPECTED_YEAR)
-    release.add_argument("--threshold", type=float, default=quality.PUBLISH_THRESHOLD)
-    release.add_argument("--enforce-gate", action="store_true", help="stop below the threshold")
-
-    command("job", _job, FOLDER_JOBS | JOBS, reads_store=True, writes=True)
-    command("report", _report, REPORTS | FOLDER_REPORTS, reads_store=True)
-    command("sql", _sql, reads_store=True).add_argument("statement")
-
-    stream = command("stream", _stream, STREAMS, writes=True)
+    source, store, output = "the published tables", "the store's folder", "the folder to write to"
+
+    command("intake", _intake, manifest="a TOML file that lists the workbooks", output=output)
+
+    refresh = command("refresh", _refresh, source=source, output=output)
+    refresh.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.FULL)
+    refresh.add_argument("--expected-year", type=int, default=EXPECTED_YEAR)
+    refresh.add_argument("--threshold", type=float, default=PUBLISH_THRESHOLD)
+    refresh.add_argument("--enforce-gate", action="store_true", help="stop below the threshold")
+
+    job = command("job", _job, source=source, output=output)
+    report = command("report", _report, source=source)
+    sql = command("sql", _sql, source=source, statement="such as 'SELECT * FROM {zone_trends}'")
+    for reading in (job, report, sql):
+        reading.add_argument("--store", action="store_true", help="the source is a store")
+    for adjustable in (job, report):
+        adjustable.add_argument(
+            "--set",
+            dest="parameters",
+            type=_parameter,
+            action="append",
+            default=[],
+            metavar="NAME=NUMBER",
+            help="a parameter, such as year=2025",
+        )
+
+    request = command("request", _request, source=store, output=output)
+    request.add_argument("--type", required=True, help="; ".join(REQUEST_TYPES))
+    request.add_argument("--years", required=True, type=int, nargs=2, metavar=("FIRST", "LAST"))
+    request.add_argument("--area", default=ALL_AREAS)
+    request.add_argument("--category", default=ALL_CATEGORIES, help="an offence division")
+
+    command("history", _history, source=store)
+
+    stream = command("stream", _stream, source=source, output=output)
     stream.add_argument("--interval", help="keep running at this pace, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
     return parser
 
 
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn Excel workbooks into published tables."""
+    deliveries = parse_manifest(Path(args.manifest).read_text(encoding="utf-8"))
+    return intake_workbooks(spark, deliveries, args.output)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the store and publish a whole release."""
-    return refresh.full_refresh_run(
-        spark,
-        args.source,
-        args.output,
-        args.mode,
-        args.expected_year,
-        args.threshold,
-        args.enforce_gate,
-    )
+    gate = args.expected_year, args.threshold, args.enforce_gate
+    return full_refresh_run(spark, args.source, args.output, args.mode, *gate)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one job."""
-    return (FOLDER_JOBS | JOBS)[args.name](spark, _source(spark, args), args.output)
+    job = NAMED["job"][args.name]
+    return job(spark, _source(spark, args), args.output, **dict(args.parameters))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show one report."""
-    return (REPORTS | FOLDER_REPORTS)[args.name](spark, _source(spark, args))
+    return NAMED["report"][args.name](spark, _source(spark, args), **dict(args.parameters))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,6 +162,16 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_sql(spark, _source(spark, args), args.statement)
 
 
+def _request(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer and log one data request."""
+    return answer_request(Store(spark, args.source), args.request, args.output)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the latest entries of a store's audit log."""
+    return latest_requests(Store(spark, args.source).audit_log().entries(), args.rows)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one stream, resuming where it stopped."""
     pace = Pace(args.interval, args.files_per_batch)
@@ -156,3 +180,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return Store(spark, args.source) if args.store else args.source
+
+
+def _parameter(text: str) -> tuple[str, int | float]:
+    name, _, number = text.partition("=")
+    try:
+        return name, float(number) if "." in number else int(number)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=NUMBER") from None
+
+
+def _parameters_of(function: Callable) -> Collection[str]:
+    optional = list(inspect.signature(function).parameters)[2:]
+    return [name for name in optional if name not in ("output", "pace")]
+
+
+def _listing() -> str:
+    lines = []
+    for kind, functions in NAMED.items():
+        for name, function in functions.items():
+            parameters = "".join(f" [{parameter}]" for parameter in _parameters_of(function))
+            lines += [f"{kind} {name}{parameters}", f"    {function.__doc__.splitlines()[0]}"]
+    return "\n".join(lines)

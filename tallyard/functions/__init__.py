@@ -1,5 +1,5 @@
-"""Column expressions for printed cells: text, figures, labels, classes and percentages.
+"""Column expressions for printed cells: text, figures, labels, classes, keys and percentages.
 
-Arguments are column names or Spark SQL expressions. Each function returns one `Column` made of
-built-in functions only, so it stays inside whole-stage code generation.
+Arguments are column names or Spark SQL expressions. The results are made of built-in functions
+only, so they stay inside whole-stage code generation.
 """

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyard.functions.text import is_word_sql
-
 METROPOLITAN, REGIONAL = "Metropolitan", "Regional"
 KNOWN_SEXES = ("males", "females")
 YOUTH_BAND, ADULT_BAND = "Youth (10-17)", "Adult (18+)"
@@ -36,12 +34,12 @@ _SINGLE_YOUTH_AGE = r"\A0*1[0-7]\z"
 
 def is_total(*labels: str) -> Column:
     """Whether any of the labels is 'total' in any case. Never null."""
-    return F.expr(" OR ".join(f"{is_word_sql(label, 'total')} IS TRUE" for label in labels))
+    return F.expr(" OR ".join(f"{_is_word_sql(label, 'total')} IS TRUE" for label in labels))
 
 
 def is_area(label: str = "local_government_area") -> Column:
     """Whether the label names an area: it is neither empty nor a region's subtotal."""
-    return F.expr(f"{label} != '' AND NOT {is_word_sql(label, 'total')}")
+    return F.expr(f"{_is_word_sql(label, '', 'total')} IS FALSE")
 
 
 def zone(police_region: str, metro_listed: str) -> Column:
@@ -53,7 +51,7 @@ def zone(police_region: str, metro_listed: str) -> Column:
 
 def is_sex(*sexes: str, label: str = "sex") -> Column:
     """Whether the label is one of the sexes, in any case."""
-    return F.expr(" OR ".join(is_word_sql(label, sex) for sex in sexes))
+    return F.expr(f"{_is_word_sql(label, *sexes)} IS TRUE")
 
 
 def is_known_sex(label: str = "sex") -> Column:
@@ -75,3 +73,7 @@ def is_youth(label: str = "age_group") -> Column:
 def age_band(label: str = "age_group") -> Column:
     """The youth band for youth, and the adult band for everything else, unknown ages too."""
     return F.when(is_youth(label), YOUTH_BAND).otherwise(ADULT_BAND)
+
+
+def _is_word_sql(label: str, *words: str) -> str:
+    return rf"({label} RLIKE r'\A(?i:{'|'.join(words)})\z')"

@@ -26,15 +26,6 @@ def edges_between_sql(cell: str, low: str, high: str) -> str:
     )
 
 
-def is_word_sql(label: str, word: str) -> str:
-    """SQL that tests whether a label is an ASCII word in any case; null for a null label.
-
-    Most labels are settled by their length, which is much cheaper than lower-casing them all.
-    """
-    spelled_so = f"{label} = '{word.capitalize()}' OR {label} RLIKE '(?i){word}'"
-    return f"(octet_length({label}) = {len(word)} AND ({spelled_so}))"
-
-
 def trimmed(cell: str) -> Column:
     """The cell without Unicode white space at either end. Only white space becomes ''."""
     return F.expr(

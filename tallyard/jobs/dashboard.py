@@ -52,16 +52,11 @@ def extract_reports(
     )
 
 
-def write_mart(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the mart and its CSV copy in a folder, and return the mart as stored."""
-    stored = write_parquet(rows, folders.join(folder, "long_mart"))
-    write_csv(stored, folders.join(folder, "long_mart_csv"))
-    return stored
-
-
 def long_mart(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the mart, and return rows and a control total per dataset and product."""
-    stored = write_mart(mart.mart_rows(spark, source), output or new_folder(spark, "dashboard"))
+    """Write the mart and its CSV copy; return rows and a control total per dataset and product."""
+    folder = output or new_folder(spark, "dashboard")
+    stored = write_parquet(mart.mart_rows(spark, source), folders.join(folder, "long_mart"))
+    write_csv(stored, folders.join(folder, "long_mart_csv"))
     return stored.groupBy("dataset", "product").agg(
         F.expr("count(*) AS row_count"), F.expr("sum(measure_count) AS count_sum")
     )
@@ -70,8 +65,8 @@ def long_mart(spark: SparkSession, source: Source, output: str | None = None) ->
 def dashboard_extracts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write one CSV extract per dashboard dataset, and count the records written."""
     folder = output or new_folder(spark, "extracts")
-    tables = share_tables(spark, source, *mart.MART_VIEWS)
-    written = measure_exports(spark, folder, write_reports(tables, extract_reports(), folder))
+    schemas = write_reports(share_tables(spark, source), extract_reports(), folder)
+    written = measure_exports(spark, folder, schemas)
     return written.selectExpr("export_name AS extract_name", "row_count")
 
 
@@ -84,7 +79,9 @@ def dashboard_json_payload(
     """
     folder = output or new_folder(spark, "payload")
     reports = {**sql_reports(PAYLOAD), "product_caveats": _product_caveats, "about": _about}
-    write_reports(share_tables(spark, source, *mart.MART_VIEWS), reports, folder, write_json)
+    tables = share_tables(spark, source)
+    views = [quality.profile_view, *COMMON_VIEWS]
+    tables.while_staging(views, lambda: write_reports(tables, reports, folder, write_json))
 
     lines = spark.read.text([folders.join(folder, name) for name in reports])
     every_dataset = constant_table(spark, [{"dataset": name} for name in reports], "dataset string")

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tallyard.operators.reshape import constant_table
 from tallyard.plans import areas, national, offences, offenders, outcomes, quality, suite, trends
 from tallyard.plans.catalogue import Report, by_name, sql_reports
 from tallyard.plans.charts import CHARTS
-from tallyard.sources.tables import STATEWIDE_VIEWS, Source, Tables, share_tables
+from tallyard.sources.tables import COMMON_VIEWS, Source, Tables, share_tables
 from tallyard.storage import folders
 from tallyard.storage.formats import read_csv, write_csv
 from tallyard.storage.workspace import new_folder
@@ -39,8 +38,6 @@ ANALYSIS_TABLES = by_name(
 # The name of the folder that a scanned file lies in.
 FOLDER_OF_FILE = "split_part(_metadata.file_path, '/', -2)"
 
-_COMMON_VIEWS = (*map(methodcaller, ["national", "totals", "ages"]), *STATEWIDE_VIEWS)
-
 
 def write_reports(
     tables: Tables,
@@ -107,5 +104,6 @@ def named_query_suite(spark: SparkSession, source: Source, output: str | None =
 def _export(
     spark: SparkSession, source: Source, reports: Mapping[str, Report], folder: str
 ) -> DataFrame:
-    tables = share_tables(spark, source, *_COMMON_VIEWS)
-    return measure_exports(spark, folder, write_reports(tables, reports, folder))
+    tables = share_tables(spark, source)
+    schemas = tables.while_staging(COMMON_VIEWS, lambda: write_reports(tables, reports, folder))
+    return measure_exports(spark, folder, schemas)

@@ -1,0 +1,108 @@
+"""From the publishers' Excel workbooks to the folder of published tables that all jobs read.
+
+Cells stay as they were printed, so that every later rule of cleaning can be changed and rerun.
+"""
+
+import tomllib
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyard.concurrency import together
+from tallyard.functions.figures import count_figure
+from tallyard.operators.lookups import lookup
+from tallyard.operators.ranking import with_position
+from tallyard.operators.reshape import conform, stack
+from tallyard.products import STATE_PRODUCTS
+from tallyard.sources.headers import cells_by_header, with_header_positions
+from tallyard.sources.schemas import PUBLISHED
+from tallyard.sources.sheets import AREA_TOTALS, BOOKKEEPING, SHEETS
+from tallyard.sources.spreadsheets import read_workbooks
+from tallyard.sources.tables import PublishedTables, SchemaMismatchError
+from tallyard.storage.formats import write_parquet
+from tallyard.storage.workspace import stage
+
+# Area totals print their count under the same header as their product's detail sheet.
+_COUNT_HEADERS = {product.name: SHEETS[product.detail_table].count for product in STATE_PRODUCTS}
+
+
+@dataclass(frozen=True)
+class StateSheet:
+    """A sheet of state figures with its header in the first row, and the table that it fills."""
+
+    workbooks: str
+    sheet: str
+    table: str
+    product: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.table not in SHEETS:
+            raise ValueError(f"The table must be one of: {', '.join(SHEETS)}.")
+        if self.table == AREA_TOTALS.name and self.product not in _COUNT_HEADERS:
+            raise ValueError(f"Area totals need a product: {', '.join(_COUNT_HEADERS)}.")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The sheet's rows under the table's column names. Labels that it lacks are null."""
+        rows = stage(read_workbooks(spark, self.workbooks, self.sheet), "workbook_rows")
+        meaning = SHEETS[self.table]
+        count = meaning.count_printed_in or meaning.count
+        count_header = _COUNT_HEADERS[self.product] if meaning is AREA_TOTALS else count
+        others = [c for c in PUBLISHED[self.table] if c not in ("year", count, *BOOKKEEPING)]
+        columns = ["year", count_header, *others]
+
+        headers = with_header_positions(rows.where("row_idx = 0"), F.col("cells"), columns)
+        headers = headers.where("positions[0] >= 0 AND positions[1] >= 0")
+        if rows.isEmpty() or not lookup(rows, headers, ["path"], "anti").isEmpty():
+            raise SchemaMismatchError(f"{self}: no first row with 'year' and '{count_header}'.")
+        return (
+            lookup(rows.where("row_idx > 0"), headers.select("path", "positions"), ["path"])
+            .select("path", "row_idx", "modified_at", *cells_by_header("cells", columns))
+            .withColumnsRenamed({count_header: count, "modified_at": "published_at"})
+            .withColumn("year", count_figure("year").try_cast("int"))
+            .withColumn("product", F.lit(self.product))
+        )
+
+
+@dataclass(frozen=True)
+class NationalRelease:
+    """The workbooks of one national release. Their layout is checked when the store loads them."""
+
+    workbooks: str
+    release_id: int
+    table = "sheet_rows"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all sheets."""
+        return read_workbooks(spark, self.workbooks).withColumn("release_id", F.lit(self.release_id))
+
+
+Delivery = StateSheet | NationalRelease
+
+
+def parse_manifest(toml: str) -> list[Delivery]:
+    """The deliveries that a manifest lists as `[[state]]` and `[[national]]` entries."""
+    kinds = {"state": StateSheet, "national": NationalRelease}
+    return [kinds[kind](**entry) for kind, listed in tomllib.loads(toml).items() for entry in listed]
+
+
+def intake_workbooks(spark: SparkSession, deliveries: Sequence[Delivery], folder: str) -> DataFrame:
+    """Replace the published tables that the deliveries fill, and count their rows."""
+    published = PublishedTables(spark, folder)
+
+    def write(table: str) -> DataFrame:
+        rows = stack(
+            delivery.read(spark).withColumn("delivery_no", F.lit(number))
+            for number, delivery in enumerate(deliveries)
+            if delivery.table == table
+        )
+        if table == AREA_TOTALS.name:
+            in_load_order = with_position(rows, order=["delivery_no", "path", "row_idx"])
+            rows = in_load_order.withColumnRenamed("position_no", "row_no")
+        stored = write_parquet(conform(rows, PUBLISHED[table]), published.path(table))
+        return stored.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
+
+    tables = dict.fromkeys(delivery.table for delivery in deliveries)
+    return stack(together(spark, *(partial(write, table) for table in tables)))

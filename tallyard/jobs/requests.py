@@ -1,16 +1,30 @@
 """The data request service: extracts for those who want a file, and an audit entry for all."""
 
+import secrets
+from dataclasses import asdict
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.jobs.ingest import open_audit_log
-from tallyard.plans.requests import answer_index, distinct_forms, extract_rows, with_summary
+from tallyard.operators.reshape import constant_table
+from tallyard.plans.requests import (
+    METHODOLOGY_NOTES,
+    Request,
+    answer_index,
+    answer_rows,
+    distinct_forms,
+    extract_rows,
+    with_summary,
+)
 from tallyard.sources.audit_log import LOG_COLUMNS, AuditLog
+from tallyard.sources.schemas import AREA, PUBLISHED, ddl
 from tallyard.sources.store import Store
 from tallyard.sources.tables import PublishedTables
 from tallyard.storage import folders
 from tallyard.storage.formats import read_csv, write_csv
-from tallyard.storage.workspace import new_folder
+from tallyard.storage.workspace import new_folder, stage
 
 # Extracts are filed by the remainder of their form's id. A folder per form would mean millions
 # of tiny files.
@@ -34,11 +48,40 @@ def answer_and_log(forms: DataFrame, index: DataFrame, log: AuditLog) -> None:
     )
 
 
+def answer_request(store: Store, request: Request, output: str) -> DataFrame:
+    """Answer one request from a store, log it, and write its rows to `<output>/<request id>`.
+
+    Returns one row: the id, the headline figures of the answer and its methodology note.
+    """
+    # Delivered forms are numbered upwards, so a negative id is not taken by any of them.
+    form_id = -1 - secrets.randbits(62)
+    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+    entered = {**asdict(request), "form_id": form_id, "submitted_at": now, "output_format": "CSV"}
+    form = constant_table(store.spark, [entered], ddl(PUBLISHED["request_forms"]))
+
+    rows = stage(request.answer(store), "answer")
+    log, index = store.audit_log(), answer_index(rows)
+    answer_and_log(form, index, log)
+    request_id = log.entries().where(F.col("form_id") == form_id).first().request_id
+
+    key = ["year", AREA, "offence_division"]
+    extract = rows.select(*key, "measure_count").orderBy(*key)
+    write_csv(extract, folders.join(output, request_id), mode="error")
+    return with_summary(form, index).select(
+        F.lit(request_id).alias("request_id"),
+        "row_count",
+        "total",
+        "years",
+        "yoy_pct",
+        F.lit(METHODOLOGY_NOTES[request.request_type]).alias("methodology_note"),
+    )
+
+
 def request_audit_append(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Answer the folder's forms, log them in the store at `output`, and return the whole log."""
     published = PublishedTables(spark, folder)
     log = open_audit_log(published, Store(spark, output or new_folder(spark, "store")))
-    answer_and_log(published.raw("request_forms"), answer_index(published), log)
+    answer_and_log(published.raw("request_forms"), answer_index(answer_rows(published)), log)
     return log.entries().select(*LOG_COLUMNS)
 
 

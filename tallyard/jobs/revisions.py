@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.concurrency import together
 from tallyard.operators.aggregates import greatest_by
+from tallyard.operators.periods import years_of
 from tallyard.sources.sheets import OFFENCE_CELLS
 from tallyard.sources.tables import PublishedTables
 from tallyard.storage import folders
@@ -57,8 +58,8 @@ class CurrentCells:
 
     def merge(self, printed: DataFrame) -> list[int]:
         """Merge a load of rows as published, and return the years that it touched."""
-        load = OFFENCE_CELLS.typed(printed).withColumnRenamed(OFFENCE_CELLS.rate, "rate_per_100000")
-        load = load.select(*_COLUMNS)
+        typed = OFFENCE_CELLS.non_blank(printed)
+        load = typed.withColumnRenamed(OFFENCE_CELLS.rate, "rate_per_100000").select(*_COLUMNS)
         years, _ = together(
             self.spark,
             lambda: self._merge_dated(load.where("year IS NOT NULL")),
@@ -67,7 +68,7 @@ class CurrentCells:
         return years
 
     def _merge_dated(self, load: DataFrame) -> list[int]:
-        years = sorted(row.year for row in load.select("year").distinct().collect())
+        years = years_of(load)
         if years:
             winners = greatest_by(self.read(years).union(load), OFFENCE_CELLS.key, PRECEDENCE)
             self._cells = self._cells.add(winners, partition_by=["year"])

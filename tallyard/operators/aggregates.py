@@ -6,7 +6,7 @@ its reducer as one row per input partition.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyard.functions.percentages import percent
@@ -36,19 +36,20 @@ def with_share(
 def first_by(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the least `order`, which must be unique within the key."""
     others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(
-        *(F.expr(f"min_by({name}, {order}) AS {name}") for name in others)
-    )
+    firsts = (F.expr(f"min_by({name}, {order}) AS {name}") for name in others)
+    return sorted_groups(rows, keys).agg(*firsts).select(*keys, *others)
 
 
 def greatest_by(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the greatest combination of `values`, compared in their order, nulls lowest.
+    """Per key, the greatest combination of `values`, compared in their order, nulls lowest."""
+    greatest = F.max(F.struct(*values)).alias("greatest")
+    return sorted_groups(rows, keys).agg(greatest).select(*keys, "greatest.*")
 
-    Spark sorts by the key for this aggregate. Leading with the key's hash lets that sort compare
-    one number instead of many labels; the groups stay the same.
+
+def sorted_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Groups for aggregates of text, structs or lists, for which Spark sorts rows by their key.
+
+    Leading with the key's hash, as `key_hash`, lets that sort compare one number instead of many
+    labels. The groups stay the same.
     """
-    return (
-        rows.groupBy(F.xxhash64(*keys), *keys)
-        .agg(F.max(F.struct(*values)).alias("greatest"))
-        .select(*keys, "greatest.*")
-    )
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)

@@ -1,10 +1,15 @@
-"""Joins in which a few keys may hold a large part of the rows."""
+"""Joins in which a few keys may hold a large part of the rows, and checked broadcasts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyard.operators.reshape import constant_table
+
+# A derived table of up to this many rows may be fetched or broadcast.
+MAX_FEW_ROWS = 50_000
+
 _KEY = "_lookup_key"
 
 
@@ -19,3 +24,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key = F.struct(*keys)
     keyed_table = table.withColumn(_KEY, key).drop(*keys)
     return rows.withColumn(_KEY, key).join(keyed_table, _KEY, how).drop(_KEY)
+
+
+def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
+    """All rows of a table that has at most `limit`; None for a larger one."""
+    head = table.limit(limit + 1).collect()
+    return head if len(head) <= limit else None
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it has at most `MAX_FEW_ROWS`; a larger one stays as it is.
+
+    Spark takes an aggregate of a large table to be large, and finds out otherwise only after it
+    has shuffled the other side of the join. So the aggregate is computed and measured first.
+    """
+    rows = rows_if_few(table, MAX_FEW_ROWS)
+    if rows is None:
+        return table
+    records = [row.asDict(recursive=True) for row in rows]
+    return F.broadcast(constant_table(table.sparkSession, records, table.schema))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.percentages import percent_change
+from tallyard.operators.lookups import MAX_FEW_ROWS, lookup, rows_if_few
 
 
 def latest_year(rows: DataFrame, unless: int | None = None) -> Column:
@@ -18,11 +19,30 @@ def earliest_year(rows: DataFrame, unless: int | None = None) -> Column:
     return rows.selectExpr("min(year)").scalar() if unless is None else F.lit(unless)
 
 
+def years_of(rows: DataFrame) -> list[int]:
+    """The distinct years of dated rows, in order, for choosing the folders of a table."""
+    return sorted(row.year for row in rows.select("year").distinct().collect())
+
+
 def in_year(rows: DataFrame, year: int | None = None) -> DataFrame:
     """The rows of one year, by default their latest."""
     return rows.where(F.col("year") == latest_year(rows, unless=year))
 
 
+def with_latest_year(rows: DataFrame, per: str, among: DataFrame | None = None) -> DataFrame:
+    """Add `latest_year`, the greatest year of the row's group, in the rows or in a superset.
+
+    Usually all groups end in the same year. That year is then a constant, so a filter on it
+    reaches the scan and skips the files of all other years.
+    """
+    groups = (rows if among is None else among).groupBy(per)
+    latest = groups.agg(F.expr("max(year) AS latest_year"))
+    years = {row.latest_year for row in rows_if_few(latest, MAX_FEW_ROWS) or ()}
+    if len(years) == 1:
+        return rows.withColumn("latest_year", F.lit(years.pop()))
+    return lookup(rows, latest, [per])
+
+
 def with_yearly_change(
     series: DataFrame,
     by: Sequence[str],

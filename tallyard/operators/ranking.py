@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.operators.lookups import broadcast_if_few, lookup
 from tallyard.storage.workspace import stage
 
 
@@ -49,32 +50,29 @@ def top_lists(
 
 
 def with_position(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add `position_no`, from 1 without gaps, and `group_size` to a few groups of any size.
+    """Add `position_no`, from 1 without gaps, and `group_size` to groups of any size.
 
     A window would sort each group in one task. Here the rows are cut into sorted ranges and
     staged, which fixes the cuts. A row's position is then its place in its own range plus the
-    sizes of the earlier ranges. Those sizes are broadcast, one per range and group, so use a
-    window instead where groups are many and small. `order` should leave no ties.
+    sizes of the earlier ranges. `order` should leave no ties.
     """
-    keys = [*within, *order]
+    keys, piece = [*within, *order], [*within, "_range"]
     ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    placed = stage(
-        ranges.withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        ),
-        "positions",
-    ).withColumn("_piece", F.struct(*within, "_range"))
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = stage(ranges.withColumns(places), "positions")
 
-    group = Window.partitionBy(*(f"_piece.{name}" for name in within))
+    # These windows see one row per range of a group.
+    group = Window.partitionBy(*within)
+    rows_so_far = F.sum("size").over(group.orderBy("last_place"))
     offsets = (
-        placed.groupBy("_piece")
+        placed.groupBy(*piece)
         .agg(F.expr("count(*) AS size"), F.expr("max(_place) AS last_place"))
         .select(
-            "_piece",
-            (F.sum("size").over(group.orderBy("last_place")) - F.col("last_place")).alias("_offset"),
+            *piece,
+            (rows_so_far - F.col("last_place")).alias("_offset"),
             F.sum("size").over(group).alias("group_size"),
         )
     )
-    return placed.join(F.broadcast(offsets), "_piece").selectExpr(
+    return lookup(placed, broadcast_if_few(offsets), piece).selectExpr(
         *rows.columns, "_place + _offset AS position_no", "group_size"
     )

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,20 +57,15 @@ def with_memberships(rows: DataFrame, name: str, groups: Mapping[str, Column]) -
     return rows.withColumn(name, F.explode(met)).where(f"{name} IS NOT NULL")
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
-
-    The optimizer copies a plain column's expression into every filter that mentions it, but it
-    leaves the output of a generator alone.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def constant(value: Any, sql_type: str) -> Column:
+def constant(value: Any, sql_type: StructType | str) -> Column:
     """Nested Python lists and dictionaries as one literal of the given type."""
     return F.from_json(F.lit(json.dumps(value)), sql_type, {"mode": "FAILFAST"})
 
 
-def constant_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
+def constant_table(
+    spark: SparkSession, records: Sequence[Mapping], schema: StructType | str
+) -> DataFrame:
     """A few records known in advance, as a table that needs no Python workers."""
-    return spark.tvf.inline(constant({"records": records}, f"records array<struct<{schema}>>").records)
+    record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    holder = StructType().add("records", ArrayType(record))
+    return spark.tvf.inline(constant({"records": records}, holder).records)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.classes import is_area
 from tallyard.operators.aggregates import first_by
-from tallyard.operators.periods import latest_year, with_yearly_change
+from tallyard.operators.periods import latest_year, with_latest_year, with_yearly_change
 from tallyard.operators.ranking import TopList, top_lists
 from tallyard.products import (
     HOME_STATE,
@@ -33,16 +33,9 @@ LEAGUE_TABLES = (
 )
 
 
-def with_product_latest_year(rows: DataFrame, among: DataFrame) -> DataFrame:
-    """Add `latest_year`, the greatest year that the row's product has in `among`."""
-    one_row_per_product = among.groupBy("product").agg(F.expr("max(year) AS latest_year"))
-    return rows.join(F.broadcast(one_row_per_product), "product")
-
-
 def latest_area_rows(tables: Tables) -> DataFrame:
     """The area rows of each product's latest year. No earlier year stands in for a missing one."""
-    totals = tables.totals()
-    latest = with_product_latest_year(totals, among=totals).where("year = latest_year")
+    latest = with_latest_year(tables.totals(), per="product").where("year = latest_year")
     return latest.where(is_area()).drop("latest_year")
 
 

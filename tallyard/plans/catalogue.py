@@ -13,6 +13,7 @@ from tallyard.plans import (
     areas,
     headlines,
     inventory,
+    locations,
     mart,
     national,
     offences,
@@ -21,7 +22,9 @@ from tallyard.plans import (
     quality,
     reconciliation,
     requests,
+    revisions,
     trends,
+    year_selector,
 )
 from tallyard.sources.tables import Source, open_tables
 
@@ -36,6 +39,7 @@ def by_name(*reports: Report) -> dict[str, Report]:
 # Every report that runs on any source, be it a folder of published tables or a store.
 REPORTS = by_name(
     trends.statewide_product_trends,
+    trends.statewide_descriptive_stats,
     trends.long_term_change,
     trends.product_comparison,
     trends.product_ratio_guard,
@@ -43,6 +47,7 @@ REPORTS = by_name(
     offences.division_yoy,
     offences.subdivision_change,
     offences.subdivision_movers,
+    offences.subdivision_rate_leaders,
     offences.top_subgroups,
     offences.fastest_growing_subgroups,
     offences.offence_hierarchy_rollup,
@@ -67,6 +72,8 @@ REPORTS = by_name(
     area_mix.area_offence_mix,
     area_mix.area_dominant_division,
     area_mix.area_mix_heatmap,
+    area_mix.area_status_shares,
+    area_mix.area_offender_mix,
     area_mix.area_peer_groups,
     area_statistics.area_descriptive_stats,
     area_statistics.count_rate_correlation,
@@ -87,6 +94,7 @@ REPORTS = by_name(
     reconciliation.region_total_reconciliation,
     reconciliation.detail_total_reconciliation,
     reconciliation.national_total_reconciliation,
+    revisions.offence_revision_impact,
     headlines.north_star_metrics,
     headlines.headline_figures,
     mart.mart_offence_datasets,
@@ -94,16 +102,22 @@ REPORTS = by_name(
     mart.mart_offender_datasets,
     mart.mart_national_datasets,
     mart.mart_rows,
-    mart.selected_year_views,
+    year_selector.selected_year_views,
+    year_selector.selected_year_cards,
     requests.request_form_options,
-) | {"top_twenty_subgroups": partial(offences.top_subgroups, n=20)}
+)
+
+# What SQL statements can name: the reports, and variants of them with other parameters.
+SQL_TABLES = REPORTS | {"top_twenty_subgroups": partial(offences.top_subgroups, n=20)}
 
 # The reports on things that only the folder of published tables holds.
 FOLDER_REPORTS = by_name(
     national.national_label_normalise,
     national.national_layout_check,
+    locations.location_type_trends,
     requests.request_validation,
     requests.request_summaries,
+    requests.request_yearly_totals,
     requests.request_history,
 )
 
@@ -118,7 +132,7 @@ def run_sql(
     tables = open_tables(spark, source)
     frames = {}
     for name in _reports_in(statement):
-        build = partial(REPORTS[name], spark, tables)
+        build = partial(SQL_TABLES[name], spark, tables)
         frames[name] = tables.once(f"report_{name}", build) if name in reused else build()
     return spark.sql(statement, **frames)
 

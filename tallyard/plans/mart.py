@@ -4,14 +4,13 @@ Every row names its `dataset` and `product`, and no dataset's rows are meant to
 products. The national datasets never share a name with the state's.
 """
 
-from operator import methodcaller
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.aggregates import sum_by
+from tallyard.concurrency import together
 from tallyard.operators.periods import in_year, with_yearly_change
-from tallyard.operators.ranking import TopList, top_lists
 from tallyard.operators.reshape import conform, stack, with_memberships
 from tallyard.plans import areas, national, offences, offenders, outcomes, quality, trends
 from tallyard.products import (
@@ -23,7 +22,6 @@ from tallyard.products import (
     UNIQUE_OFFENDERS,
     Product,
 )
-from tallyard.sources.schemas import AREA
 from tallyard.sources.tables import FIGURES, STATEWIDE_VIEWS, Source, open_tables, share_tables
 from tallyard.sources.workbooks import (
     HOME_SHEET,
@@ -66,14 +64,6 @@ MART_SCHEMA = {
     "quality_score": "double",
 }
 
-# What the mart is derived from, the slowest to stage first.
-MART_VIEWS = (
-    quality.profile_view,
-    methodcaller("national"),
-    *STATEWIDE_VIEWS,
-    *map(methodcaller, ["totals", "ages", "youth"]),
-)
-
 # The national datasets, each with the condition that its records meet.
 NATIONAL_TRENDS = {
     "Home and nation trend": f"{TREND} AND sex = '{PERSONS}'",
@@ -92,7 +82,8 @@ NATIONAL_DATASETS = {
 
 def mart_offence_datasets(spark: SparkSession, source: Source) -> DataFrame:
     """The seven statewide datasets on offences and incidents."""
-    tables = share_tables(spark, source, *STATEWIDE_VIEWS)
+    tables = share_tables(spark, source)
+    tables.stage_views(*STATEWIDE_VIEWS)
     statuses = outcomes.status_shares(spark, tables)
     return _in_mart_order(
         trends.statewide_product_trends(spark, tables).selectExpr(
@@ -211,56 +202,34 @@ def mart_rows(
     spark: SparkSession, source: Source, expected_year: int = quality.EXPECTED_YEAR
 ) -> DataFrame:
     """All 24 datasets under `MART_SCHEMA`."""
-    tables = share_tables(spark, source, *MART_VIEWS)
-    scores = quality.quality_scores(spark, tables, expected_year).selectExpr(
-        "'Data quality' AS dataset",
-        "table_name",
-        "row_count AS measure_count",
-        "overall AS quality_score",
-    )
-    note = national.product_note(spark, tables).selectExpr(
-        "'Product note' AS dataset",
-        "release_id",
-        f"""stack(2, '{OFFENDER_INCIDENTS.name}', state_measure,
-                     '{UNIQUE_OFFENDERS.name}', national_measure) AS (product, measure_count)""",
-    )
+    tables = share_tables(spark, source)
     families = (
+        partial(_quality_dataset, expected_year=expected_year),
         mart_offence_datasets,
         mart_area_datasets,
         mart_offender_datasets,
         mart_national_datasets,
+        _product_note_dataset,
     )
-    datasets = [*(family(spark, tables) for family in families), scores, note]
+    datasets = together(spark, *(partial(family, spark, tables) for family in families))
     return conform(stack(datasets), MART_SCHEMA)
 
 
-def selected_year_views(spark: SparkSession, source: Source) -> DataFrame:
-    """The dashboard's four top lists, ranked within every year that its selector offers."""
-    tables = open_tables(spark, source)
-    by_area = (
-        tables.area_rows(OFFENCES, OFFENDER_INCIDENTS)
-        .groupBy("product", "year", F.col(AREA).alias("label"))
-        .agg(F.expr("sum(measure_count) AS total"), F.expr("avg(rate_per_100000) AS mean_rate"))
+def _quality_dataset(spark: SparkSession, source: Source, expected_year: int) -> DataFrame:
+    return quality.quality_scores(spark, source, expected_year).selectExpr(
+        "'Data quality' AS dataset",
+        "table_name",
+        "row_count AS measure_count",
+        "overall AS quality_score",
     )
-    by_offence = sum_by(
-        tables.statewide(OFFENDER_INCIDENTS).where("offence_subdivision IS NOT NULL"),
-        ["year", "offence_subdivision"],
-    ).toDF("year", "label", "total")
-    # Equal mean rates must tie, whatever the order in which their doubles were added.
-    rate = "round(mean_rate, 9)"
-    views = [
-        TopList("area_count", 12, "total", f"product = '{OFFENCES.name}'"),
-        TopList("area_rate", 12, rate, f"product = '{OFFENCES.name}'"),
-        TopList("offender_rate", 12, rate, f"product = '{OFFENDER_INCIDENTS.name}'"),
-        TopList("principal_offence", 10, "total", "product IS NULL"),
-    ]
-    ranked = top_lists(stack([by_area, by_offence]), views, ties=["label"], within=["year"])
-    return ranked.selectExpr(
-        "year",
-        "list_name AS view_name",
-        "rank_no",
-        "label",
-        "IF(endswith(list_name, '_rate'), mean_rate, total) AS metric",
+
+
+def _product_note_dataset(spark: SparkSession, source: Source) -> DataFrame:
+    return national.product_note(spark, source).selectExpr(
+        "'Product note' AS dataset",
+        "release_id",
+        f"""stack(2, '{OFFENDER_INCIDENTS.name}', state_measure,
+                     '{UNIQUE_OFFENDERS.name}', national_measure) AS (product, measure_count)""",
     )
 
 

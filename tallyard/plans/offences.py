@@ -12,12 +12,14 @@ from tallyard.operators.periods import (
     with_yearly_change,
 )
 from tallyard.operators.ranking import top_n
+from tallyard.operators.rollup import rollup_with_places
 from tallyard.plans.trends import yearly_sums
 from tallyard.products import INCIDENTS, OFFENCES
 from tallyard.sources.schemas import AREA, OFFENCE_LEVELS
 from tallyard.sources.tables import FIGURES, Source, open_tables
 
 SUBDIVISION = OFFENCE_LEVELS[:2]
+LEVEL_NAMES = ("total", "division", "subdivision", "subgroup")
 
 
 def division_trends(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,6 +82,16 @@ def subdivision_movers(
     )
 
 
+def subdivision_rate_leaders(spark: SparkSession, source: Source, n: int = 15) -> DataFrame:
+    """The `n` subdivisions with the highest latest rates, beside their rates of the first year."""
+    rated = subdivision_change(spark, source).where("end_rate IS NOT NULL")
+    # Equal rates must tie, whatever the order in which their doubles were added.
+    order = [F.round("end_rate", 6).desc(), *SUBDIVISION]
+    return top_n(rated, ["end_year"], order, n).select(
+        "rank_no", *SUBDIVISION, "start_year", "end_year", "start_rate", "end_rate"
+    )
+
+
 def top_subgroups(
     spark: SparkSession, source: Source, year: int | None = None, n: int = 15
 ) -> DataFrame:
@@ -116,32 +128,9 @@ def fastest_growing_subgroups(
 
 
 def offence_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """The statewide table with subtotals at every offence level and the places behind each.
-
-    Places do not add up from level to level, so each level is reduced in three steps: to
-    suburbs, to areas, to the state. Each step counts the rows of the one before, which gives
-    exact distinct counts without the row copies that several `count(DISTINCT)` would make.
-    """
-    place = ["year", AREA, "suburb"]
-    depths = range(len(OFFENCE_LEVELS) + 1)
-    sums = [F.expr(f"sum({name}) AS {name}") for name in FIGURES]
-    line = ["year", "offence_level", *OFFENCE_LEVELS]
-
+    """The statewide table with subtotals at every offence level and the places behind each."""
     cells = open_tables(spark, source).cells(OFFENCES)
-    by_suburb = cells.groupingSets(
-        [[*place, *OFFENCE_LEVELS[:depth]] for depth in depths], *place, *OFFENCE_LEVELS
-    ).agg(
-        F.expr(
-            """CASE WHEN grouping(offence_division) = 1 THEN 'total'
-                    WHEN grouping(offence_subdivision) = 1 THEN 'division'
-                    WHEN grouping(offence_subgroup) = 1 THEN 'subdivision'
-                    ELSE 'subgroup' END AS offence_level"""
-        ),
-        *sums,
-    )
-    by_area = by_suburb.groupBy(*line, AREA).agg(
-        *sums, F.expr(f"count_if({AREA} != '' AND suburb != '') AS suburbs")
-    )
-    return by_area.groupBy(*line).agg(
-        *sums, F.expr(f"count_if({AREA} != '') AS areas"), F.expr("sum(suburbs) AS suburbs")
-    )
+    places = {"areas": AREA, "suburbs": "suburb"}
+    lines = rollup_with_places(cells, "year", OFFENCE_LEVELS, FIGURES, places)
+    level = F.get(F.lit(list(LEVEL_NAMES)), "depth").alias("offence_level")
+    return lines.select("year", level, *OFFENCE_LEVELS, *FIGURES, *places)

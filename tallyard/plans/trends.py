@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.aggregates import sum_by
 from tallyard.operators.periods import change_between, with_rolling_mean, with_yearly_change
+from tallyard.operators.statistics import describe_in_place
 from tallyard.products import (
     INCIDENTS,
     OFFENCES,
@@ -22,6 +23,10 @@ from tallyard.products import (
 )
 from tallyard.sources.tables import FIGURES, Source, Tables, open_tables
 
+# A row's count and rate as two rows.
+AS_MEASURES = """stack(2, 'count', double(measure_count), 'rate', rate_per_100000)
+                 AS (measure, figure)"""
+
 
 def yearly_sums(
     tables: Tables,
@@ -43,6 +48,12 @@ def statewide_product_trends(spark: SparkSession, source: Source) -> DataFrame:
     return with_rolling_mean(changes, by=["product"]).drop("prev_count")
 
 
+def statewide_descriptive_stats(spark: SparkSession, source: Source) -> DataFrame:
+    """How much each product's statewide count and rate have varied over the years."""
+    one_row_per_year = yearly_sums(open_tables(spark, source)).selectExpr("product", AS_MEASURES)
+    return describe_in_place(one_row_per_year, ["product", "measure"], "figure")
+
+
 def long_term_change(spark: SparkSession, source: Source) -> DataFrame:
     """Change from each product's first year to its latest, in total and per offence division."""
     all_years = Window.partitionBy("product")

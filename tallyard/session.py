@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The sheets compress to a few bytes per row, so this much of a file is already worth a task.
+MIN_SPLIT_BYTES = 512 * 1024
+_MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -15,7 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loading ICU's case tables takes each executor seconds, and the JVM's give the same labels.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A refresh runs hundreds of similar stages; the default cache holds 100 compiled classes.
+    # A refresh runs hundreds of similar stages. Without their number in the class name, equal
+    # stages share compiled code, and the default cache of 100 classes is too small to keep it.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -26,3 +32,9 @@ def build_session(
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tallyard").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def allow_small_splits(spark: SparkSession) -> None:
+    """Let scans split files down to `MIN_SPLIT_BYTES`, unless the session has its own minimum."""
+    if spark.conf.get(_MIN_SPLIT_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLIT_SETTING, MIN_SPLIT_BYTES)

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.figures import count_figure, rate_figure
-from tallyard.functions.text import standard_name, trimmed
+from tallyard.functions.text import trimmed
+from tallyard.operators.evaluation import with_column_once, with_columns_apart
+from tallyard.sources.headers import cells_by_header, with_header_positions
 
 LOCATION_TYPE_SCHEMA = {
     "year": "int",
@@ -27,15 +29,13 @@ _QUOTED = '"((?:[^"]++|"")*+)"?'
 _FIELD = f",((?:{_QUOTED})?[^,]*+)"
 _ONLY_EMPTY_FIELDS = r'\A(?:"")?+(?:,(?:"")?+)*+\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_UNQUOTE = rf"""field -> CASE
-    WHEN field IN ('', '"', '""') THEN NULL
-    WHEN startswith(field, '"') THEN replace(regexp_replace(field, r'\A{_QUOTED}', '$1'), '""', '"')
-    ELSE field END"""
 
 _READERS = {"string": trimmed, "int": count_figure, "bigint": count_figure, "double": rate_figure}
 
 
-def parse_csv_bodies(files: DataFrame, schema: Mapping[str, str], file_id: str) -> DataFrame:
+def parse_csv_bodies(
+    files: DataFrame, schema: Mapping[str, str], file_id: str = "fetch_id"
+) -> DataFrame:
     """One typed row per data line of every `body`, with its file's id.
 
     Each column of `schema` comes from the first header that has its name once standardised.
@@ -45,27 +45,27 @@ def parse_csv_bodies(files: DataFrame, schema: Mapping[str, str], file_id: str)
         file_id, F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines")
     )
     header = _fields(F.regexp_replace(F.get("lines", 0), _BYTE_ORDER_MARK, ""))
-    names = F.transform(header, standard_name)
-    located = split.withColumn("names", names).withColumn(
-        "positions", F.expr(f"array({', '.join(_position_sql(name) for name in schema)})")
-    )
     lines = (
-        located.selectExpr(file_id, "positions", "posexplode(lines) AS (line_no, line)")
+        with_header_positions(split, header, list(schema))
+        .selectExpr(file_id, "positions", "posexplode(lines) AS (line_no, line)")
         .where((F.col("line_no") > 0) & ~F.col("line").rlike(_ONLY_EMPTY_FIELDS))
-        .withColumn("fields", _fields(F.col("line")))
+        .transform(with_column_once, "fields", _fields(F.col("line")))
     )
-    wanted = ", ".join(f"get(fields, get(positions, {i}))" for i in range(len(schema)))
-    cells = lines.selectExpr(file_id, f"transform(array({wanted}), {_UNQUOTE}) AS cells")
-    named = cells.selectExpr(file_id, *(f"cells[{i}] AS {name}" for i, name in enumerate(schema)))
-    return named.select(
-        file_id,
-        *(_READERS[kind](name).try_cast(kind).alias(name) for name, kind in schema.items()),
+    readers = {name: _READERS[kind](name).try_cast(kind) for name, kind in schema.items()}
+    return (
+        lines.select(file_id, *cells_by_header("fields", list(schema)))
+        .transform(with_columns_apart, {name: _unquoted(name) for name in schema})
+        .transform(with_columns_apart, readers)
     )
 
 
-def _position_sql(name: str) -> str:
-    """Where a column stands in its file's header, from 0; -1 if it is missing."""
-    return f"int(array_position(names, '{name}')) - 1"
+def _unquoted(field: str) -> Column:
+    inner = rf"regexp_replace({field}, r'\A{_QUOTED}', '$1')"
+    return F.expr(
+        f"""CASE WHEN {field} IN ('', '"', '""') THEN NULL
+                 WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
+                 ELSE {field} END"""
+    )
 
 
 def _fields(line: Column) -> Column:

@@ -1,0 +1,99 @@
+"""Excel workbooks as rows of text cells.
+
+A workbook is a zip archive and cannot be split, so each is unpacked by one task, a batch of rows
+at a time. Nothing is interpreted here; that is left to the jobs that read the rows.
+"""
+
+from collections.abc import Iterator
+from decimal import Decimal
+from io import BytesIO
+from itertools import islice
+from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_BATCH = 10_000
+
+_ROW_SCHEMA = """sheet string, row_idx int, cells array<string>,
+    path string, workbook string, modified_at timestamp_ntz"""
+
+
+def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
+    """The rows of one sheet, or of all, in the `.xlsx` files at a path or pattern.
+
+    `row_idx` counts from 0. Empty cells are null, and numbers are written as plain numerals.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch.to_dict("records"):
+                rows = _rows(ZipFile(BytesIO(file.pop("content"))), sheet)
+                while some := list(islice(rows, ROWS_PER_BATCH)):
+                    yield pd.DataFrame(some, columns=["sheet", "row_idx", "cells"]).assign(**file)
+
+    return files.selectExpr(
+        "content",
+        "path",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS workbook",
+        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+    ).mapInPandas(unpack, _ROW_SCHEMA)
+
+
+def _rows(archive: ZipFile, only_sheet: str | None) -> Iterator[tuple[str, int, list[str | None]]]:
+    parts = {
+        link.get("Id"): "xl/" + link.get("Target").removeprefix("/xl/")
+        for link in fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    }
+    strings = [
+        _text(item)
+        for part in parts.values()
+        if part.endswith("sharedStrings.xml")
+        for item in _elements(archive, part, "si")
+    ]
+    for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+        if only_sheet not in (None, sheet.get("name")):
+            continue
+        [part] = (parts[value] for name, value in sheet.items() if name.endswith("}id"))
+        row_no = 0
+        for row in _elements(archive, part, "row"):
+            row_no = int(row.get("r", row_no + 1))
+            yield sheet.get("name"), row_no - 1, _cells(row, strings)
+
+
+def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
+    for _, element in iterparse(archive.open(part)):
+        if element.tag.rpartition("}")[2] == tag:
+            yield element
+            element.clear()
+
+
+def _cells(row: Element, strings: list[str]) -> list[str | None]:
+    cells = []
+    for cell in row.iterfind("{*}c"):
+        column_no = 0
+        for letter in filter(str.isalpha, cell.get("r", "")):
+            column_no = 26 * column_no + ord(letter) - ord("A") + 1
+        cells += [None] * (column_no - 1 - len(cells))
+        cells.append(_value(cell, strings))
+    return cells
+
+
+def _value(cell: Element, strings: list[str]) -> str | None:
+    stored = cell.findtext("{*}v")
+    match cell.get("t", "n"):
+        case "inlineStr":
+            return "".join(map(_text, cell.iterfind("{*}is")))
+        case "s" if stored:
+            return strings[int(stored)]
+        case "n" if stored:
+            return f"{Decimal(repr(float(stored))).normalize():f}"
+    return stored or None
+
+
+def _text(item: Element) -> str:
+    """A text whole, also where it is stored in differently formatted runs."""
+    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
+    return "".join(piece.text or "" for piece in pieces)

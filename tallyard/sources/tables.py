@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial
 from operator import methodcaller
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tallyard.concurrency import together
 from tallyard.functions.classes import is_area
 from tallyard.operators.aggregates import sum_by
 from tallyard.products import OFFENCES, STATE_PRODUCTS, StateProduct
+from tallyard.session import allow_small_splits
 from tallyard.sources import workbooks
 from tallyard.sources.schemas import AREA, PUBLISHED, ddl
 from tallyard.sources.sheets import AGE_SEX, AREA_TOTALS, SHEETS, YOUTH_METRICS, Sheet
@@ -28,6 +30,7 @@ FIGURES = ("measure_count", "rate_per_100000")
 
 # A lookup table up to this size on disk is broadcast; a larger one is joined by shuffle.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_DEALT_OUT_BYTES = 4 * 1024 * 1024
 
 
 class SchemaMismatchError(ValueError):
@@ -37,8 +40,12 @@ class SchemaMismatchError(ValueError):
 class Tables(ABC):
     """The typed tables, and the views of them that reports have in common."""
 
+    # Whether the tables lie typed on disk, so that reading them again repeats no cleaning.
+    is_stored = False
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        allow_small_splits(spark)
 
     @abstractmethod
     def typed(self, sheet: Sheet) -> DataFrame:
@@ -70,7 +77,7 @@ class Tables(ABC):
 
     def totals(self, *products: StateProduct) -> DataFrame:
         """The dated rows of the area total sheets, subtotals included; by default all products."""
-        rows = self.once("totals", lambda: self.dated(AREA_TOTALS).drop("year_ending"))
+        rows = self._all_totals()
         names = [product.name for product in products]
         return rows.where(F.col("product").isin(names)) if names else rows
 
@@ -101,6 +108,9 @@ class Tables(ABC):
         """A result that several reports need. `SharedTables` computes it only once."""
         return build()
 
+    def _all_totals(self) -> DataFrame:
+        return self.dated(AREA_TOTALS).drop("year_ending")
+
     def _summable(
         self,
         name: str,
@@ -111,6 +121,10 @@ class Tables(ABC):
         return rows().select(*labels, *measures)
 
 
+View = Callable[[Tables], DataFrame]
+Result = TypeVar("Result")
+
+
 class PublishedTables(Tables):
     """A folder of published tables, `<name>.parquet` each, cleaned while they are read."""
 
@@ -126,6 +140,17 @@ class PublishedTables(Tables):
         """A table as published, read with its declared schema."""
         return self.spark.read.schema(ddl(PUBLISHED[name])).parquet(self.path(name))
 
+    def dealt_out(self, name: str, by: str) -> DataFrame:
+        """`raw` for a table whose rows are costly to parse.
+
+        One too small for its scan to occupy the cores is dealt out to them by a column first. A
+        larger one is parsed where it is read, without a shuffle.
+        """
+        rows = self.raw(name)
+        if folders.size_in_bytes(self.spark, self.path(name)) > MAX_DEALT_OUT_BYTES:
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, by)
+
     def check_columns(self, *names: str) -> None:
         """Raise `SchemaMismatchError` if a table does not hold its declared columns.
 
@@ -145,7 +170,7 @@ class PublishedTables(Tables):
         return sheet.typed(self.raw(sheet.name))
 
     def non_blank(self, sheet: Sheet) -> DataFrame:
-        return sheet.typed(sheet.without_blank_rows(self.raw(sheet.name)))
+        return sheet.non_blank(self.raw(sheet.name))
 
     def places(self) -> DataFrame:
         return broadcast_if_small(self.raw("lga_places"), self.path("lga_places"))
@@ -181,10 +206,10 @@ class SharedTables(Tables):
         return self._source.places()
 
     def national_printed(self) -> DataFrame:
-        return self.once("national_printed", self._source.national_printed)
+        return self._source.national_printed()
 
     def national(self) -> DataFrame:
-        return self.once("national", super().national)
+        return self._cleaned_once("national", self._source.national)
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, threading.Lock()):
@@ -192,6 +217,20 @@ class SharedTables(Tables):
                 self._staged[name] = stage(build(), name)
             return self._staged[name]
 
+    def stage_views(self, *views: View) -> None:
+        """Stage views side by side. Left to their first use, they would wait for one another."""
+        together(self.spark, *(partial(view, self) for view in views))
+
+    def while_staging(self, views: Sequence[View], work: Callable[[], Result]) -> Result:
+        """Do work that reads the views, waiting for each only when it gets to it."""
+        return together(self.spark, work, lambda: self.stage_views(*views))[0]
+
+    def _all_totals(self) -> DataFrame:
+        return self._cleaned_once("totals", self._source.totals)
+
+    def _cleaned_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return build() if self._source.is_stored else self.once(name, build)
+
     def _summable(
         self,
         name: str,
@@ -203,9 +242,9 @@ class SharedTables(Tables):
 
 
 Source = str | Tables
-View = Callable[[Tables], DataFrame]
 
 STATEWIDE_VIEWS = tuple(methodcaller("statewide", product) for product in STATE_PRODUCTS)
+COMMON_VIEWS = (*STATEWIDE_VIEWS, *map(methodcaller, ["national", "totals", "ages"]))
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
@@ -213,12 +252,10 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Tables) else PublishedTables(spark, source)
 
 
-def share_tables(spark: SparkSession, source: Source, *ahead: View) -> SharedTables:
-    """The tables of a source for a job of many reports, with views staged `ahead` in parallel."""
+def share_tables(spark: SparkSession, source: Source) -> SharedTables:
+    """The tables of a source for a job of many reports."""
     tables = open_tables(spark, source)
-    shared = tables if isinstance(tables, SharedTables) else SharedTables(tables)
-    together(spark, *(partial(view, shared) for view in ahead))
-    return shared
+    return tables if isinstance(tables, SharedTables) else SharedTables(tables)
 
 
 def broadcast_if_small(table: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.figures import count_figure, rate_figure
 from tallyard.functions.labels import financial_year, heading_label, offence_level, year_end
 from tallyard.operators.aggregates import first_by
-from tallyard.operators.reshape import with_column_once
+from tallyard.operators.evaluation import with_column_once
 from tallyard.products import HOME_STATE, NATION
 
 # The printed layout of a release.

@@ -85,3 +85,10 @@ def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Remove a uniquely named folder that this application just made, when it ends."""
     files, location = _locate(spark, own_folder)
     files.deleteOnExit(location)
+
+
+def discard_early(spark: SparkSession, own_folder: str) -> None:
+    """Remove now a folder that `discard_at_exit` was to remove. Any other path is left alone."""
+    files, location = _locate(spark, own_folder)
+    if files.cancelDeleteOnExit(location):
+        files.delete(location, True)

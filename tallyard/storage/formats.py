@@ -6,7 +6,7 @@ output of an earlier run.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting. Values keep their padding and line breaks, and timestamps their microseconds.
@@ -30,7 +30,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table and return it as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    _writer(rows, partition_by).parquet(path, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
@@ -39,8 +39,7 @@ def write_csv(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:
     """Write CSV with a header in every file."""
-    writer = rows.write.mode(mode).options(header=True, **_CSV_DIALECT)
-    (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
+    _writer(rows, partition_by).options(header=True, **_CSV_DIALECT).csv(path, mode=mode)
 
 
 def read_csv(
@@ -59,3 +58,10 @@ def write_json(rows: DataFrame, path: str) -> None:
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_json` wrote, failing on a damaged record."""
     return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    if not partition_by:
+        return rows.write
+    # A session set to dynamic overwriting would keep an earlier run's other partitions.
+    return rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")

@@ -3,27 +3,33 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.session import MIN_SPLIT_BYTES
 from tallyard.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 _first_use = threading.Lock()
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A local session without one gets a temporary folder. A cluster must name one, because no
-    machine's own disk is visible to all executors or outlives the loss of that machine.
+    A session on one machine that names none gets a temporary folder. A cluster must name one,
+    because no machine's own disk is visible to all executors or outlives that machine.
     """
     context = spark.sparkContext
     with _first_use:
         named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if named:
             return named
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         temporary = tempfile.mkdtemp(prefix="tallyard-")
         folders.discard_at_exit(spark, temporary)
@@ -37,13 +43,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared folder and return them as a plain table scan.
+    """Compute rows once into a new folder in the shared one, and return them as a table scan.
 
     Unlike a cache, the table survives the loss of executors, and it tells the optimizer its
     true size. It is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="error")
     folders.discard_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    _staged_in_block.get([]).append(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    # A summary too small for a scan to split needs no shuffles either.
+    return staged.coalesce(1) if folders.size_in_bytes(spark, path) <= MIN_SPLIT_BYTES else staged
+
+
+@contextmanager
+def short_lived_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block itself stages when it ends. A stream would pile them up."""
+    own_folders: list[str] = []
+    outer = _staged_in_block.set(own_folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+        for own_folder in own_folders:
+            folders.discard_early(spark, own_folder)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.jobs.revisions import CurrentCells
 from tallyard.operators.profiling import FIGURE_FAULTS, fault_counts, fault_free_score
 from tallyard.sources.sheets import OFFENCE_CELLS
 from tallyard.sources.tables import PublishedTables
 from tallyard.storage import folders
 from tallyard.storage.workspace import new_folder
+from tallyard.streaming.ledger import CellLedger
 from tallyard.streaming.running import (
     CATCH_UP,
     Pace,
@@ -30,18 +30,13 @@ def stream_division_totals(
 ) -> DataFrame:
     """Keep `<output>/division_totals` current, a revised cell replacing its earlier figure.
 
-    Every cell ever published must be remembered, which is too much for a state store. The cells
-    are merged into a `CurrentCells` table instead, and the touched years are totalled anew.
+    Each batch is recorded in a `CellLedger`, and the totals of the years it touches are replaced.
     """
     output = output or new_folder(spark, "streams")
     path = folders.join(output, "division_totals")
 
     def update_totals(printed: DataFrame) -> None:
-        cells = CurrentCells(spark, output)
-        touched = cells.read(years=cells.merge(printed))
-        totals = touched.groupBy("year", "offence_division").agg(
-            F.expr("count(*) AS cells"), F.expr("sum(offence_count) AS measure_count")
-        )
+        totals = CellLedger(spark, folders.join(output, "cell_ledger")).record(printed)
         writer = totals.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode="overwrite", partitionBy="year")
 
@@ -57,7 +52,7 @@ def stream_quality_monitor(
     """Keep `<output>/daily_quality`, the faults and scores per day of publication, current."""
     sheet = OFFENCE_CELLS
     printed = read_stream(PublishedTables(spark, folder), sheet.name, pace)
-    cells = sheet.with_common_names(sheet.typed(sheet.without_blank_rows(printed)))
+    cells = sheet.with_common_names(sheet.non_blank(printed))
     late = f"""year(published_at) > year
                OR year(published_at) = year AND month(published_at) > {DUE_MONTH}"""
     daily = cells.groupBy(F.expr("date(published_at) AS published_day")).agg(

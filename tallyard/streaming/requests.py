@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.concurrency import together
 from tallyard.jobs.ingest import open_audit_log
 from tallyard.jobs.requests import SUMMARY_PREFIX, answer_and_log
-from tallyard.plans.requests import ALL_AREAS, answer_index, distinct_forms
+from tallyard.plans.requests import ALL_AREAS, answer_index, answer_rows, distinct_forms
 from tallyard.sources.store import Store
 from tallyard.sources.tables import PublishedTables
 from tallyard.storage.workspace import new_folder, stage
@@ -36,7 +36,7 @@ def stream_request_service(
     store = Store(spark, output or new_folder(spark, "store"))
     index, _ = together(
         spark,
-        lambda: stage(answer_index(published), "answer_index"),
+        lambda: stage(answer_index(answer_rows(published)), "answer_index"),
         lambda: open_audit_log(published, store),
     )
     run_stream(

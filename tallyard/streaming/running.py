@@ -11,6 +11,7 @@ from tallyard.sources.schemas import PUBLISHED, ddl
 from tallyard.sources.tables import PublishedTables
 from tallyard.storage import folders
 from tallyard.storage.formats import empty_table, write_parquet
+from tallyard.storage.workspace import short_lived_staging
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,16 @@ def run_stream(
 
     After a stop, the last batch may be handled again, so handlers must be idempotent.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_staging(batch.sparkSession):
+            handle_batch(batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: handle_batch(batch))
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )
