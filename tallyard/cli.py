@@ -68,7 +68,8 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     for name, _ in args.parameters:
         known = _parameters_of(NAMED[args.command][args.name])
         if name not in known:
-            parser.error(f"{args.name} has no parameter {name}; it has {', '.join(known) or 'none'}")
+            offered = ", ".join(known) or "none"
+            parser.error(f"{args.name} has no parameter {name}; it has {offered}")
     if args.command == "request":
         try:
             args.request = Request(args.type, *args.years, args.area, args.category)
@@ -79,7 +80,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyard", description=__doc__)
-    parser.set_defaults(store=False, parameters=[])
+    parser.set_defaults(name=None, store=False, parameters=[])
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the reports, jobs and streams.")
 

@@ -1,4 +1,4 @@
-"""Classes of trimmed labels: subtotals, areas, zones, sexes and ages."""
+"""Classes of trimmed labels: subtotals, areas, zones, sexes and ages. No test is ever null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,8 +32,13 @@ YOUTH_GROUPS = ("10-11 years", "12-14 years", "15-17 years", "10-17 years", "10
 _SINGLE_YOUTH_AGE = r"\A0*1[0-7]\z"
 
 
+def is_filled(*labels: str) -> Column:
+    """Whether none of the labels is null or empty."""
+    return F.expr(" AND ".join(f"({label} != '') IS TRUE" for label in labels))
+
+
 def is_total(*labels: str) -> Column:
-    """Whether any of the labels is 'total' in any case. Never null."""
+    """Whether any of the labels is 'total' in any case."""
     return F.expr(" OR ".join(f"{_is_word_sql(label, 'total')} IS TRUE" for label in labels))
 
 
@@ -65,7 +70,7 @@ def single_youth_age(label: str = "age_group") -> Column:
 
 
 def is_youth(label: str = "age_group") -> Column:
-    """Whether the label is a youth band or a single youth age. Never null."""
+    """Whether the label is a youth band or a single youth age."""
     groups = ", ".join(f"'{group}'" for group in YOUTH_GROUPS)
     return F.expr(f"({label} IN ({groups}) OR {label} RLIKE r'{_SINGLE_YOUTH_AGE}') IS TRUE")
 

@@ -76,7 +76,8 @@ class NationalRelease:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all sheets."""
-        return read_workbooks(spark, self.workbooks).withColumn("release_id", F.lit(self.release_id))
+        rows = read_workbooks(spark, self.workbooks)
+        return rows.withColumn("release_id", F.lit(self.release_id))
 
 
 Delivery = StateSheet | NationalRelease
@@ -85,7 +86,8 @@ Delivery = StateSheet | NationalRelease
 def parse_manifest(toml: str) -> list[Delivery]:
     """The deliveries that a manifest lists as `[[state]]` and `[[national]]` entries."""
     kinds = {"state": StateSheet, "national": NationalRelease}
-    return [kinds[kind](**entry) for kind, listed in tomllib.loads(toml).items() for entry in listed]
+    manifest = tomllib.loads(toml)
+    return [kinds[kind](**entry) for kind, entries in manifest.items() for entry in entries]
 
 
 def intake_workbooks(spark: SparkSession, deliveries: Sequence[Delivery], folder: str) -> DataFrame:

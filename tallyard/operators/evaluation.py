@@ -15,11 +15,16 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def evaluated_first(rows: DataFrame) -> DataFrame:
+    """`with_column_once` for all columns: later filters see values instead of expressions."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def with_columns_apart(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add many long expressions, each compiled to a method of its own.
+    """Add long expressions, each compiled to a method of its own.
 
-    Spark would put them all into one method, too large for the JVM to optimise in good time. An
-    expression that occurs twice is moved out of it and still evaluated once. Do not filter on
-    these columns: a filter would evaluate both occurrences.
+    Spark would put them all into one method, which the JVM takes seconds to optimise, if it does
+    at all. An expression that occurs twice is moved out of it and still evaluated once. A filter
+    on such a column gets a copy of both occurrences, so it should mention the column only once.
     """
-    return rows.withColumns({name: F.least(value, value) for name, value in columns.items()})
+    return rows.withColumns({name: F.coalesce(value, value) for name, value in columns.items()})

@@ -29,18 +29,20 @@ def in_year(rows: DataFrame, year: int | None = None) -> DataFrame:
     return rows.where(F.col("year") == latest_year(rows, unless=year))
 
 
-def with_latest_year(rows: DataFrame, per: str, among: DataFrame | None = None) -> DataFrame:
-    """Add `latest_year`, the greatest year of the row's group, in the rows or in a superset.
+def in_latest_year(rows: DataFrame, per: str) -> DataFrame:
+    """The rows of each group's own latest year.
 
-    Usually all groups end in the same year. That year is then a constant, so a filter on it
-    reaches the scan and skips the files of all other years.
+    Where groups are few, their years become a plain filter, which lets the scan skip the files
+    of all other years. If they all end in the same year, no join is needed either.
     """
-    groups = (rows if among is None else among).groupBy(per)
-    latest = groups.agg(F.expr("max(year) AS latest_year"))
-    years = {row.latest_year for row in rows_if_few(latest, MAX_FEW_ROWS) or ()}
-    if len(years) == 1:
-        return rows.withColumn("latest_year", F.lit(years.pop()))
-    return lookup(rows, latest, [per])
+    latest = rows.groupBy(per).agg(F.expr("max(year) AS year"))
+    few = rows_if_few(latest, MAX_FEW_ROWS)
+    if few is not None:
+        years = sorted({row.year for row in few})
+        rows = rows.where(F.col("year").isin(years))
+        if len(years) <= 1:
+            return rows
+    return lookup(rows, latest, [per, "year"], "semi")
 
 
 def with_yearly_change(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.classes import is_area
 from tallyard.operators.aggregates import first_by
-from tallyard.operators.periods import latest_year, with_latest_year, with_yearly_change
+from tallyard.operators.periods import in_latest_year, latest_year, with_yearly_change
 from tallyard.operators.ranking import TopList, top_lists
 from tallyard.products import (
     HOME_STATE,
@@ -35,8 +35,7 @@ LEAGUE_TABLES = (
 
 def latest_area_rows(tables: Tables) -> DataFrame:
     """The area rows of each product's latest year. No earlier year stands in for a missing one."""
-    latest = with_latest_year(tables.totals(), per="product").where("year = latest_year")
-    return latest.where(is_area()).drop("latest_year")
+    return in_latest_year(tables.totals(), per="product").where(is_area())
 
 
 def area_latest_snapshot(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.figures import count_figure, rate_figure
 from tallyard.functions.text import trimmed
-from tallyard.operators.evaluation import with_column_once, with_columns_apart
+from tallyard.operators.evaluation import evaluated_first, with_columns_apart
 from tallyard.sources.headers import cells_by_header, with_header_positions
 
 LOCATION_TYPE_SCHEMA = {
@@ -49,13 +49,14 @@ def parse_csv_bodies(
         with_header_positions(split, header, list(schema))
         .selectExpr(file_id, "positions", "posexplode(lines) AS (line_no, line)")
         .where((F.col("line_no") > 0) & ~F.col("line").rlike(_ONLY_EMPTY_FIELDS))
-        .transform(with_column_once, "fields", _fields(F.col("line")))
+        .withColumn("fields", _fields(F.col("line")))
     )
     readers = {name: _READERS[kind](name).try_cast(kind) for name, kind in schema.items()}
     return (
         lines.select(file_id, *cells_by_header("fields", list(schema)))
         .transform(with_columns_apart, {name: _unquoted(name) for name in schema})
         .transform(with_columns_apart, readers)
+        .transform(evaluated_first)
     )
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.classes import is_total, is_youth, zone
@@ -32,30 +32,24 @@ class Sheet:
         return {**PUBLISHED[self.name], self.count: "bigint", self.rate: "double"}
 
     def typed(self, printed: DataFrame) -> DataFrame:
-        """Trim the labels and read the figures, for reports that pick rows and a few columns."""
-        return printed.withColumns(self._readers())
+        """Trim the labels and read the figures. No row is dropped."""
+        labels = [name for name, sql_type in self.typed_schema.items() if sql_type == "string"]
+        readers = {
+            **{label: trimmed(label) for label in labels},
+            self.count: count_figure(self.count_printed_in or self.count),
+            self.rate: rate_figure(self.rate),
+        }
+        return with_columns_apart(printed, readers)
 
     def non_blank(self, printed: DataFrame) -> DataFrame:
-        """`typed` for passes over whole rows, without the rows that have nothing printed in them.
-
-        An unreadable figure is something, so rows are judged before they are typed.
-        """
+        """`typed` without the rows that have nothing printed in them, not even a bad figure."""
         cells = [name for name in printed.columns if name not in BOOKKEEPING]
-        anything_printed = " OR ".join(f"{name} IS NOT NULL" for name in cells)
-        return with_columns_apart(printed.where(anything_printed), self._readers())
+        return self.typed(printed.where(" OR ".join(f"{name} IS NOT NULL" for name in cells)))
 
     def with_common_names(self, typed: DataFrame) -> DataFrame:
         """Call the figures `measure_count` and `rate_per_100000`, as all reports do."""
         return typed.withColumnsRenamed({self.count: "measure_count", self.rate: "rate_per_100000"})
 
-    def _readers(self) -> dict[str, Column]:
-        labels = [name for name, sql_type in self.typed_schema.items() if sql_type == "string"]
-        return {
-            **{label: trimmed(label) for label in labels},
-            self.count: count_figure(self.count_printed_in or self.count),
-            self.rate: rate_figure(self.rate),
-        }
-
 
 OFFENCE_CELLS = Sheet(
     "lga_offences",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.figures import count_figure, rate_figure
 from tallyard.functions.labels import financial_year, heading_label, offence_level, year_end
 from tallyard.operators.aggregates import first_by
-from tallyard.operators.evaluation import with_column_once
+from tallyard.operators.evaluation import with_column_once, with_columns_apart
 from tallyard.products import HOME_STATE, NATION
 
 # The printed layout of a release.
@@ -147,11 +147,16 @@ def printed_records(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         "get(cells, position) AS count_cell",
         "get(cells, position + rate_offset) AS rate_cell",
     )
+    figures = {
+        "offender_count": count_figure("count_cell"),
+        "rate_per_100000_age_10_plus": rate_figure("rate_cell"),
+    }
+    is_record = F.expr(f"NOT in_series OR coalesce({', '.join(figures)}) IS NOT NULL")
     return (
-        records.withColumn("year_end", year_end("financial_year"))
-        .transform(with_column_once, "offender_count", count_figure("count_cell"))
-        .transform(with_column_once, "rate_per_100000_age_10_plus", rate_figure("rate_cell"))
-        .where("NOT in_series OR coalesce(offender_count, rate_per_100000_age_10_plus) IS NOT NULL")
+        with_columns_apart(records, figures)
+        .transform(with_column_once, "is_record", is_record)
+        .where("is_record")
+        .withColumn("year_end", year_end("financial_year"))
         .select(*RECORD_SCHEMA, "row_idx")
     )
 

@@ -172,7 +172,8 @@ def _release(dirt, release_id):
             figures = [dirt.count() if i < len(header) / 2 else dirt.rate() for i in range(40)]
             cells = [dirt.heading(dirt.choice(labels)), *figures]
             if name in sections and dirt.random() < 0.35:
-                cells = [dirt.choice([None, "", "", " "]), dirt.heading(dirt.choice(sections[name]))]
+                stub = dirt.choice([None, "", "", " "])
+                cells = [stub, dirt.heading(dirt.choice(sections[name]))]
             rows[row_idx] = cells[: dirt.choice([12, 41, 41, 41])]
             row_idx += dirt.choice([1, 1, 1, 700])
         if dirt.random() > 0.08:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import classes, labels
 from tallyard.functions.figures import count_figure, rate_figure
+from tallyard.functions.keys import fingerprint
 from tallyard.functions.percentages import percent, percent_change, round_decimal_result
 from tallyard.functions.text import WHITE_SPACE, standard_name, trimmed, without_code
 from tallyard.operators.profiling import fault_free_score
@@ -57,7 +58,12 @@ def test_only_plain_numerals_are_figures(evaluate, reader, pattern, convert):
     [
         (
             labels.heading_label,
-            {"Cor.(d)": "Cor", "DT(e)(f)": "DT", " A\n\xa0b (®a). ": "A b", "A (abcd)": "A (abcd)"},
+            {
+                "Cor.(d)": "Cor",
+                "DT(e)(f)": "DT",
+                " A\n\xa0b (®a). ": "A b",
+                "A (abcd)": "A (abcd)",
+            },
         ),
         (
             labels.offence_level,
@@ -93,7 +99,9 @@ def test_only_plain_numerals_are_figures(evaluate, reader, pattern, convert):
         ),
         (classes.single_youth_age, {"10": 10, "017": 17, "10 - 17 years": None, "110": None}),
         (classes.is_total, {"Total": True, "TOTAL": True, "Totals": False, None: False}),
-        (classes.is_area, {"Alder": True, "total": False, "": False}),
+        (classes.is_area, {"Alder": True, "total": False, "": False, None: False}),
+        (classes.is_filled, {"Total": True, "": False, None: False}),
+        (classes.is_known_sex, {"MALES": True, "females": True, "Males\n": False, None: False}),
         (without_code, {"B Property and fraud": "Property and fraud", "Other": "Other"}),
         (
             lambda cell: standard_name(F.col(cell)),
@@ -124,3 +132,11 @@ def test_percentages(spark):
     ]
     columns, values = zip(*expected)
     assert tuple(spark.range(1).select(*columns).first()) == values
+
+
+def test_fingerprints_tell_apart_keys_that_differ_only_in_nulls_or_boundaries(spark):
+    keys = [dict(zip("abc", key)) for key in product([None, "", "x", "y", "xy"], repeat=3)]
+    table = constant_table(spark, keys * 2, "a string, b string, c string")
+    prints = table.select(*fingerprint("a", "b", "c").values()).collect()
+    assert prints[: len(keys)] == prints[len(keys) :]
+    assert len({half for both in prints for half in both}) == 2 * len(keys)

@@ -1,0 +1,126 @@
+"""Intake of Excel workbooks. The workbooks are made up for the tests."""
+
+from string import ascii_uppercase
+from xml.sax.saxutils import escape
+from zipfile import ZipFile
+
+import pytest
+
+from tallyard import cli
+from tallyard.jobs.intake import StateSheet, intake_workbooks
+from tallyard.plans.national import national_trend_yoy
+from tallyard.sources.spreadsheets import read_workbooks
+from tallyard.sources.tables import PublishedTables, SchemaMismatchError
+from tests.tables import ALIASES, PERIODS, publish
+
+COLUMNS = [*ascii_uppercase, *(f"A{letter}" for letter in ascii_uppercase)]
+NAMESPACES = (
+    'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+    'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+)
+
+
+def write_workbook(path, sheets):
+    """Write sheets, each given as rows of cells or as the XML of its rows."""
+    strings = []
+
+    def cell(address, value):
+        if not isinstance(value, str):
+            return "" if value is None else f'<c r="{address}"><v>{value:.17G}</v></c>'
+        strings.append(f"<si><t>{escape(value)}</t></si>")
+        return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
+
+    def row(number, values):
+        cells = (cell(f"{column}{number}", value) for column, value in zip(COLUMNS, values))
+        return f'<row r="{number}">{"".join(cells)}</row>' if values else ""
+
+    listed, links = [], ['<Relationship Id="strings" Target="/xl/sharedStrings.xml"/>']
+    with ZipFile(path, "w") as archive:
+        for no, (name, rows) in enumerate(sheets.items()):
+            xml = rows if isinstance(rows, str) else "".join(map(row, range(1, 99), rows))
+            content = f"<worksheet {NAMESPACES}><sheetData>{xml}</sheetData></worksheet>"
+            archive.writestr(f"xl/worksheets/{no}.xml", content)
+            listed.append(f'<sheet name="{name}" sheetId="{no + 1}" r:id="r{no}"/>')
+            links.append(f'<Relationship Id="r{no}" Target="worksheets/{no}.xml"/>')
+        for part, root, children in [
+            ("workbook.xml", "workbook", ["<sheets>", *listed, "</sheets>"]),
+            ("_rels/workbook.xml.rels", "Relationships", links),
+            ("sharedStrings.xml", "sst", strings),
+        ]:
+            archive.writestr(f"xl/{part}", f"<{root} {NAMESPACES}>{''.join(children)}</{root}>")
+    return str(path)
+
+
+def test_cells_keep_their_place_and_numbers_become_plain_numerals(spark, tmp_path):
+    unnumbered = """<row><c t="inlineStr"><is><r><t>Total</t></r><r><t>(a)</t></r></is></c><c/>
+                    <c t="str"><f>A1</f><v>np</v></c></row>"""
+    figures = [[" R&D ≤ "], [], [None, 961.6, 1200, 1e-7, -3], [*[None] * 27, "far"]]
+    write_workbook(tmp_path / "a+b c.xlsx", {"Figures": figures, "Notes": unnumbered})
+    rows = read_workbooks(spark, str(tmp_path)).collect()
+    assert {row.workbook for row in rows} == {"a+b c.xlsx"}
+    assert [(row.sheet, row.row_idx, row.cells) for row in rows] == [
+        ("Figures", 0, [" R&D ≤ "]),
+        ("Figures", 2, [None, "961.6", "1200", "0.0000001", "-3"]),
+        ("Figures", 3, figures[3]),
+        ("Notes", 0, ["Total(a)", None, "np"]),
+    ]
+
+
+def test_a_manifest_of_workbooks_becomes_published_tables(spark, tmp_path):
+    state = {
+        "Offences": [["Offence Count", "Year", "Local Government Area"], ["≤ 3", 2026, "Alder "]],
+        "Incidents": [["YEAR", "Incidents Recorded"], [2026, 7], ["A footnote"]],
+    }
+    national = {"Table 1": [*[[]] * 5, ["Offence", *PERIODS], ["Total", *range(17)]]}
+    state_file = write_workbook(tmp_path / "state.xlsx", state)
+    manifest = tmp_path / "manifest.toml"
+    manifest.write_text(f"""
+        [[state]]
+        workbooks = "{state_file}"
+        sheet = "Offences"
+        table = "lga_offences"
+
+        [[state]]
+        workbooks = "{state_file}"
+        sheet = "Offences"
+        table = "lga_totals"
+        product = "Recorded offences"
+
+        [[state]]
+        workbooks = "{state_file}"
+        sheet = "Incidents"
+        table = "lga_totals"
+        product = "Criminal incidents"
+
+        [[national]]
+        workbooks = "{write_workbook(tmp_path / "national.xlsx", national)}"
+        release_id = 4
+    """)
+    folder = publish(tmp_path / "published", label_aliases=ALIASES)
+    assert cli.main(["intake", str(manifest), folder]) == 0
+
+    published = PublishedTables(spark, folder)
+    published.check_columns("lga_offences", "lga_totals", "sheet_rows")
+    [cell] = published.raw("lga_offences").collect()
+    assert (cell.local_government_area, cell.suburb) == ("Alder ", None) and cell.published_at
+    totals = published.raw("lga_totals").select("row_no", "product", "year", "measure_count")
+    assert sorted(totals.collect()) == [
+        (1, "Recorded offences", 2026, "≤ 3"),
+        (2, "Criminal incidents", 2026, "7"),
+        (3, "Criminal incidents", None, None),
+    ]
+    latest = national_trend_yoy(spark, folder).where("is_latest").first()
+    assert (latest.release_id, latest.offender_count, latest.yoy_count) == (4, 16, 1)
+
+
+@pytest.mark.parametrize("sheet", ["Titled", "Absent"])
+def test_a_sheet_without_its_header_is_refused(spark, tmp_path, sheet):
+    file = write_workbook(tmp_path / "a.xlsx", {"Titled": [["A title"], ["Year", "Offence Count"]]})
+    with pytest.raises(SchemaMismatchError, match="offence_count"):
+        intake_workbooks(spark, [StateSheet(file, sheet, "lga_offences")], str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_area_totals_need_a_product():
+    with pytest.raises(ValueError, match="need a product"):
+        StateSheet("a.xlsx", "Table 01", "lga_totals")

@@ -1,16 +1,18 @@
 """The general operators against brute-force versions."""
 
+from collections import defaultdict
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.operators import clustering, panel_index
+from tallyard.operators import clustering, lookups, panel_index, periods
 from tallyard.operators.lookups import lookup
 from tallyard.operators.periods import with_rolling_mean, with_yearly_change
 from tallyard.operators.ranking import with_position
 from tallyard.operators.reshape import side_by_side
+from tallyard.operators.rollup import WORDS_PER_PAGE, rollup_with_places
 from tallyard.operators.statistics import correlate, describe
 from tests.comparison import assert_same_rows
 
@@ -38,9 +40,20 @@ def test_change_is_from_the_previous_year_present(spark):
     )
 
 
-def test_positions_run_on_across_partitions(spark, configured):
+@pytest.mark.parametrize(("last_of_b", "few_rows"), [(2026, 10), (2020, 10), (2026, 1)])
+def test_each_group_has_its_own_latest_year(spark, monkeypatch, last_of_b, few_rows):
+    monkeypatch.setattr(periods, "MAX_FEW_ROWS", few_rows)
+    values = f"('a', 2020), ('a', 2026), ('b', 2019), ('b', {last_of_b}), (NULL, 2026)"
+    latest = periods.in_latest_year(spark.sql(f"VALUES {values} AS t (name, year)"), per="name")
+    assert_same_rows(latest.collect(), [("a", 2026), ("b", last_of_b), (None, 2026)])
+
+
+@pytest.mark.parametrize("few_rows", [lookups.MAX_FEW_ROWS, 1])
+def test_positions_run_on_across_partitions(spark, configured, monkeypatch, few_rows):
     configured(MANY_SMALL_PARTITIONS)
-    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 9, 3), 0) AS part", "hash(id) AS h")
+    monkeypatch.setattr(lookups, "MAX_FEW_ROWS", few_rows)
+    part = "nullif(least(id % 9, 3), 0) AS part"
+    rows = spark.range(3000).selectExpr("id", part, "hash(id) AS h")
     expected = rows.selectExpr(
         "*",
         "row_number() OVER (PARTITION BY part ORDER BY h, id)",
@@ -57,7 +70,8 @@ def test_quartiles_are_exact_with_a_dominant_value_and_nulls(spark, configured):
     rows = spark.createDataFrame(
         [(*figure, number) for number, figure in enumerate(figures)], "g string, v double, id int"
     )
-    statistics = [np.mean(values), np.std(values, ddof=1), *np.percentile(values, range(0, 101, 25))]
+    extremes_and_quartiles = np.percentile(values, [0, 25, 50, 75, 100])
+    statistics = [np.mean(values), np.std(values, ddof=1), *extremes_and_quartiles]
     assert_same_rows(
         describe(rows, ["g"], "v", row_id="id").collect(),
         [
@@ -86,6 +100,30 @@ def test_side_by_side_gives_one_row_even_if_a_frame_is_empty(spark):
     assert side_by_side(frames).collect() == [(1, None)]
 
 
+def test_a_rollup_with_more_lines_than_a_page_counts_places_exactly(spark):
+    random = Random(4)
+
+    def label(kinds):
+        return random.choice([None, "", *map(str, range(kinds))])
+
+    cells = [(no % 2, label(5), label(120), label(9), label(2), 3) for no in range(3000)]
+    behind = defaultdict(list)
+    for year, upper, lower, area, suburb, _ in cells:
+        for line in [(0, None, None), (1, upper, None), (2, upper, lower)]:
+            behind[year, *line].append((area, suburb))
+    expected = [
+        (*line, 3 * len(places), len({a for a, _ in places if a}), len(set(filter(all, places))))
+        for line, places in behind.items()
+    ]
+    assert len(expected) > 4 * 64 * WORDS_PER_PAGE
+
+    schema = "year int, upper string, lower string, area string, suburb string, n int"
+    places = {"areas": "area", "suburbs": "suburb"}
+    rows = spark.createDataFrame(cells, schema)
+    lines = rollup_with_places(rows, "year", ["upper", "lower"], ["n"], places)
+    assert_same_rows(lines.collect(), expected)
+
+
 def scaled_margins_index(cells, base):
     """The index by alternately matching the sums of units and of periods."""
     index = {period: 1.0 for _, period, _ in cells}

@@ -4,12 +4,16 @@ import re
 
 import pytest
 
-from tallyard.plans import areas, offences, requests
+from tallyard.operators import lookups
+from tallyard.plans import areas, offences, quality, requests
 from tallyard.plans.catalogue import FOLDER_REPORTS, REPORTS
 from tallyard.sources import tables as table_sources
 from tallyard.sources.tables import PublishedTables, share_tables
 from tests.tables import area_totals, form, offence, publish
 
+# The JVM only ever interprets a method of this size.
+JVM_HUGE_METHOD_BYTES = 8000
+
 # Settings under which a few thousand rows behave like a table too large to broadcast.
 EVERYTHING_IS_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,6 +73,39 @@ def test_a_scan_reads_only_the_columns_that_the_report_needs(spark, dirty_folder
     assert "PushedFilters: [IsNotNull(year)]" in plan
 
 
+def test_a_common_latest_year_is_pushed_to_the_scan(spark, dirty_folder, plan_of):
+    assert "EqualTo(year,2026)" in plan_of(areas.area_latest_snapshot(spark, dirty_folder))
+
+
+def test_only_a_table_measured_to_be_small_is_broadcast(spark, configured, monkeypatch, plan_of):
+    configured(EVERYTHING_IS_LARGE)
+    monkeypatch.setattr(lookups, "MAX_FEW_ROWS", 5)
+
+    def is_broadcast(size):
+        table = lookups.broadcast_if_few(spark.range(size))
+        return "BroadcastHashJoin" in plan_of(lookups.lookup(spark.range(99), table, ["id"]))
+
+    assert is_broadcast(5) and not is_broadcast(6)
+
+
+def test_the_profile_shuffles_no_labels(spark, dirty_folder, plan_of):
+    plan = plan_of(quality.quality_snapshot(spark, dirty_folder))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("local_government_area" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(
+    "name", ["quality_profile", "youth_single_age", "area_mix_heatmap", "location_type_trends"]
+)
+def test_generated_methods_are_small_enough_to_be_optimised(
+    spark, dirty_folder, configured, capsys, name
+):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    (REPORTS | FOLDER_REPORTS)[name](spark, dirty_folder).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) < JVM_HUGE_METHOD_BYTES for size in sizes)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, dirty_folder, plan_of):
     assert "row_number(), 20, Partial" in plan_of(areas.area_league_tables(spark, dirty_folder))
 

@@ -1,10 +1,12 @@
-"""Merging of publications into the table of current cells."""
+"""Merging of publications into the table of current cells, and into the ledger."""
 
 from datetime import datetime
 
 from tallyard.jobs.revisions import CurrentCells
 from tallyard.sources.tables import PublishedTables
 from tallyard.sql_definitions import sql_definition
+from tallyard.storage.instalments import Instalments
+from tallyard.streaming.ledger import CellLedger
 from tests.comparison import assert_matches_sql
 from tests.tables import offence, publish
 
@@ -33,3 +35,15 @@ def test_a_merge_rewrites_only_the_years_that_it_touches(spark, tmp_path):
     assert {row.year: row.offence_count for row in cells.read().collect()} == {2025: 5, 2026: None}
     [superseded] = cells.superseded_folders()
     assert superseded.endswith("instalment=000001/year=2026")
+
+
+def test_the_ledger_gives_the_same_totals_in_any_order_and_after_a_replay(
+    spark, dirty_folder, tmp_path
+):
+    printed = PublishedTables(spark, dirty_folder).raw("lga_offences")
+    for part in (2, 0, 1, 0):
+        batch = printed.where(f"pmod(hash(offence_count, published_at), 3) = {part}")
+        CellLedger(spark, str(tmp_path)).record(batch)
+    totals = CellLedger(spark, str(tmp_path)).totals()
+    assert_matches_sql(totals, sql_definition("stream_division_totals"), dirty_folder)
+    assert Instalments.open(spark, str(tmp_path)).numbers == (1, 2, 3)

@@ -2,11 +2,13 @@
 
 import csv
 import re
+from collections import defaultdict
 
 import pytest
 
 from tallyard.functions.text import WHITE_SPACE
 from tallyard.jobs.ingest import ingest_csv_sheets, ingest_offence_detail
+from tallyard.plans.locations import location_type_trends
 from tallyard.sources.csv_sheets import LOCATION_TYPE_SCHEMA
 from tallyard.sources.tables import PublishedTables, SchemaMismatchError
 from tallyard.sources.workbooks import BLOCK_ROWS
@@ -87,11 +89,48 @@ def test_csv_bodies_are_read_as_python_reads_them(spark, sample_folder, tmp_path
     sample = PublishedTables(spark, sample_folder).raw("source_files").collect()
     bodies = dict(enumerate([*odd, None, *(row.body for row in sample)]))
     files = [fetch(number, "a.csv", body, day=1) for number, body in bodies.items()]
-    expected = [row for number, body in bodies.items() for row in rows_by_python(number, body or "")]
+    expected = [row for no, body in bodies.items() for row in rows_by_python(no, body or "")]
     stored = ingest_csv_sheets(spark, publish(tmp_path, source_files=files))
     assert_same_rows(stored.collect(), expected)
 
 
+def test_location_trends_count_each_source_once(spark, sample_folder):
+    fetches = PublishedTables(spark, sample_folder).raw("source_files").where("body IS NOT NULL")
+    kept = {}
+    for row in fetches.orderBy("fetched_at", "fetch_id").collect():
+        if len(kept.get(row.source_key, "").encode()) <= 1000:
+            kept[row.source_key] = row.body
+    counts = defaultdict(list)
+    for body in kept.values():
+        for _, year, _, area, place, count, _ in rows_by_python(None, body):
+            if year is not None and area and area.lower() != "total":
+                counts[year, place] += [] if count is None else [count]
+
+    def expected(year, place):
+        whole = sum(sum(figures) for (other, _), figures in counts.items() if other == year)
+        part = sum(counts[year, place])
+        return (part, 100 * part / whole) if counts[year, place] else (None, None)
+
+    trends = location_type_trends(spark, sample_folder).collect()
+    assert_same_rows(trends, [(*key, *expected(*key)) for key in counts])
+
+
+def test_location_trends_leave_out_refetches_subtotals_and_undated_lines(spark, tmp_path):
+    header = "Year,Local Government Area,Location Type,Offence Count\n"
+    whole = header + "2026,Alder,Shop,1\n" * 75 + "2026,TOTAL,Shop,75\n,Alder,Shop,9\n"
+    files = [
+        fetch(1, "a.csv", header + "2026,Alder,Shop,500"),
+        fetch(2, "a.csv", whole),
+        fetch(3, "a.csv", whole),
+        fetch(4, "b.csv", header + "2026,Birch,,25\n2026,Birch,Park,np"),
+        fetch(5, "b.csv", None),
+    ]
+    assert_same_rows(
+        location_type_trends(spark, publish(tmp_path, source_files=files)).collect(),
+        [(2026, "Shop", 75, 75.0), (2026, None, 25, 25.0), (2026, "Park", None, None)],
+    )
+
+
 def test_a_sheet_without_its_declared_columns_is_not_loaded(spark, tmp_path):
     spark.sql("SELECT '2026' AS year").write.parquet(str(tmp_path / "lga_offences.parquet"))
     with pytest.raises(SchemaMismatchError, match="year is string.*suburb is missing"):

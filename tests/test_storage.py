@@ -10,9 +10,10 @@ import pytest
 
 from tallyard.concurrency import together
 from tallyard.jobs.exports import measure_exports
-from tallyard.storage.formats import read_csv, write_csv, write_json
+from tallyard.storage import folders
+from tallyard.storage.formats import read_csv, write_csv, write_json, write_parquet
 from tallyard.storage.instalments import Instalments
-from tallyard.storage.workspace import shared_folder, stage
+from tallyard.storage.workspace import shared_folder, short_lived_staging, stage
 
 AWKWARD_TEXTS = ["a,b", 'say "x"', "a\nb", "a\r\nb", "a\rb", "Île ≤", " pad ", "\\", "#x", "", None]
 
@@ -62,6 +63,24 @@ def test_staging_uses_the_sessions_checkpoint_folder(spark):
     assert all(file.startswith(named) for file in stage(spark.range(3), "test").inputFiles())
 
 
+def test_short_lived_staging_removes_only_what_the_block_staged(spark, tmp_path):
+    lasting = stage(spark.range(3), "test")
+    with short_lived_staging(spark):
+        passing = stage(lasting, "test").inputFiles()
+    assert passing and not any(folders.exists(spark, file) for file in passing)
+    assert lasting.count() == 3
+
+    folders.discard_early(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_replacing_a_table_leaves_no_earlier_partition(spark, configured, tmp_path):
+    configured({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    for part in (1, 2):
+        stored = write_parquet(spark.sql(f"SELECT 0 AS n, {part} AS part"), str(tmp_path), ["part"])
+    assert stored.collect() == [(0, 2)]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

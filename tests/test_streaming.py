@@ -70,6 +70,13 @@ def test_a_revision_replaces_its_cell_but_an_older_row_does_not(run):
     ]
 
 
+def test_a_total_is_null_once_its_only_count_is_withheld(run):
+    assert run(stream_division_totals, lga_offences=[offence(None, "9")]) == []
+    run(stream_division_totals, lga_offences=[offence(2026, "5")])
+    withheld = offence(2026, "≤ 3", published_at=datetime(2026, 9, 1))
+    assert run(stream_division_totals, lga_offences=[withheld]) == [(2026, "A Harm", 1, None)]
+
+
 def test_the_quality_monitor_adds_to_earlier_days(run):
     run(stream_quality_monitor, lga_offences=[offence(2026, "5"), offence(2026, "np")])
     expected = [(date(2026, 6, 1), 4, 1, 1, 0, 1, 75.0, 75.0)]
