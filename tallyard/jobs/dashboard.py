@@ -80,7 +80,7 @@ def dashboard_json_payload(
     folder = output or new_folder(spark, "payload")
     reports = {**sql_reports(PAYLOAD), "product_caveats": _product_caveats, "about": _about}
     tables = share_tables(spark, source)
-    views = [quality.profile_view, *COMMON_VIEWS]
+    views = [partial(quality.quality_profile, spark), *COMMON_VIEWS]
     tables.while_staging(views, lambda: write_reports(tables, reports, folder, write_json))
 
     lines = spark.read.text([folders.join(folder, name) for name in reports])

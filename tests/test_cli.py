@@ -1,5 +1,8 @@
 """The command line: listing, parameters and slips."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyard import cli
@@ -33,3 +36,9 @@ def test_slips_are_reported_before_anything_runs(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         cli.main(arguments.split())
     assert complaint in capsys.readouterr().err
+
+
+def test_everything_that_can_be_run_is_documented():
+    catalogue = Path(__file__).parents[1].joinpath("docs", "catalogue.md").read_text("utf-8")
+    documented = set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE))
+    assert documented == set().union(*cli.NAMED.values())
