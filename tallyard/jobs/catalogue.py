@@ -18,6 +18,7 @@ FOLDER_JOBS = by_name(
     landing.land_raw_files,
     landing.source_catalogue,
     ingest.store_rebuild,
+    ingest.national_refresh,
     ingest.ingest_offence_detail,
     ingest.ingest_area_totals,
     ingest.ingest_age_tables,

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.concurrency import together
 from tallyard.jobs.exports import FOLDER_OF_FILE, measure_exports, write_reports
 from tallyard.operators.reshape import constant_table, stack
 from tallyard.plans import areas, mart, national, offences, offenders, outcomes, quality, trends
@@ -52,11 +53,18 @@ def extract_reports(
     )
 
 
+def write_mart(rows: DataFrame, table: str, csv_copy: str) -> DataFrame:
+    """Replace the mart and its CSV copy with `mart_rows`, and return the mart as stored."""
+    stored, _ = together(
+        rows.sparkSession, lambda: write_parquet(rows, table), lambda: write_csv(rows, csv_copy)
+    )
+    return stored
+
+
 def long_mart(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the mart and its CSV copy; return rows and a control total per dataset and product."""
-    folder = output or new_folder(spark, "dashboard")
-    stored = write_parquet(mart.mart_rows(spark, source), folders.join(folder, "long_mart"))
-    write_csv(stored, folders.join(folder, "long_mart_csv"))
+    table = folders.join(output or new_folder(spark, "dashboard"), "long_mart")
+    stored = write_mart(mart.mart_rows(spark, source), table, csv_copy=f"{table}_csv")
     return stored.groupBy("dataset", "product").agg(
         F.expr("count(*) AS row_count"), F.expr("sum(measure_count) AS count_sum")
     )

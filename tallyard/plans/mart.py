@@ -4,6 +4,7 @@ Every row names its `dataset` and `product`, and no dataset's rows are meant to
 products. The national datasets never share a name with the state's.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,7 @@ from tallyard.sources.workbooks import (
     TREND,
     YOUTH,
 )
+from tallyard.storage.workspace import stage
 
 MART_SCHEMA = {
     "dataset": "string",
@@ -201,7 +203,11 @@ def mart_national_datasets(spark: SparkSession, source: Source) -> DataFrame:
 def mart_rows(
     spark: SparkSession, source: Source, expected_year: int = quality.EXPECTED_YEAR
 ) -> DataFrame:
-    """All 24 datasets under `MART_SCHEMA`."""
+    """All 24 datasets under `MART_SCHEMA`.
+
+    Their families are staged side by side first. A dataset that cannot be built thus raises its
+    error here, before anything has replaced an earlier mart.
+    """
     tables = share_tables(spark, source)
     families = (
         partial(_quality_dataset, expected_year=expected_year),
@@ -211,8 +217,11 @@ def mart_rows(
         mart_national_datasets,
         _product_note_dataset,
     )
-    datasets = together(spark, *(partial(family, spark, tables) for family in families))
-    return conform(stack(datasets), MART_SCHEMA)
+
+    def staged(family: Callable[[SparkSession, Source], DataFrame]) -> DataFrame:
+        return conform(stage(family(spark, tables), "datasets"), MART_SCHEMA)
+
+    return stack(together(spark, *(partial(staged, family) for family in families)))
 
 
 def _quality_dataset(spark: SparkSession, source: Source, expected_year: int) -> DataFrame:

@@ -228,7 +228,8 @@ def _record_rows(rows: DataFrame, outline: DataFrame) -> DataFrame:
     return (
         with_column_once(labelled, "offence_level", level)
         .where("offence_level IS NOT NULL")
-        .join(outline, ["release_id", "sheet", "block"])
+        # Were the rows broadcast, all of a sheet would be read by the task that outlines it.
+        .join(outline.hint("merge"), ["release_id", "sheet", "block"])
         .withColumn("section", F.expr(section))
         .where(
             f"""CASE sheet
