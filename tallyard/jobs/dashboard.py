@@ -14,7 +14,8 @@ from tallyard.plans import areas, mart, national, offences, offenders, outcomes,
 from tallyard.plans.catalogue import Report, by_name, sql_reports
 from tallyard.plans.charts import PAYLOAD
 from tallyard.products import HOME_STATE, OFFENCES, PRODUCTS
-from tallyard.sources.tables import COMMON_VIEWS, Source, open_tables, share_tables
+from tallyard.sources.shared import COMMON_VIEWS, share_tables
+from tallyard.sources.tables import Source, open_tables
 from tallyard.storage import folders
 from tallyard.storage.formats import read_json, write_csv, write_json, write_parquet
 from tallyard.storage.workspace import new_folder

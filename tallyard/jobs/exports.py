@@ -12,7 +12,8 @@ from tallyard.operators.reshape import constant_table
 from tallyard.plans import areas, national, offences, offenders, outcomes, quality, suite, trends
 from tallyard.plans.catalogue import Report, by_name, sql_reports
 from tallyard.plans.charts import CHARTS
-from tallyard.sources.tables import COMMON_VIEWS, Source, Tables, share_tables
+from tallyard.sources.shared import COMMON_VIEWS, share_tables
+from tallyard.sources.tables import Source, Tables
 from tallyard.storage import folders
 from tallyard.storage.formats import read_csv, write_csv
 from tallyard.storage.workspace import new_folder

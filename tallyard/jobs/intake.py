@@ -22,7 +22,6 @@ from tallyard.sources.schemas import PUBLISHED
 from tallyard.sources.sheets import AREA_TOTALS, BOOKKEEPING, SHEETS
 from tallyard.sources.spreadsheets import read_workbooks
 from tallyard.sources.tables import PublishedTables, SchemaMismatchError
-from tallyard.storage.formats import write_parquet
 from tallyard.storage.workspace import stage
 
 # Area totals print their count under the same header as their product's detail sheet.
@@ -91,7 +90,10 @@ def parse_manifest(toml: str) -> list[Delivery]:
 
 
 def intake_workbooks(spark: SparkSession, deliveries: Sequence[Delivery], folder: str) -> DataFrame:
-    """Replace the published tables that the deliveries fill, and count their rows."""
+    """Write the published tables that the deliveries fill, and count their rows.
+
+    Everything else can be rebuilt from these tables, so an existing one is never overwritten.
+    """
     published = PublishedTables(spark, folder)
 
     def write(table: str) -> DataFrame:
@@ -103,8 +105,8 @@ def intake_workbooks(spark: SparkSession, deliveries: Sequence[Delivery], folder
         if table == AREA_TOTALS.name:
             in_load_order = with_position(rows, order=["delivery_no", "path", "row_idx"])
             rows = in_load_order.withColumnRenamed("position_no", "row_no")
-        stored = write_parquet(conform(rows, PUBLISHED[table]), published.path(table))
-        return stored.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
+        conform(rows, PUBLISHED[table]).write.parquet(published.path(table), mode="error")
+        return published.raw(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
 
     tables = dict.fromkeys(delivery.table for delivery in deliveries)
     return stack(together(spark, *(partial(write, table) for table in tables)))

@@ -23,7 +23,8 @@ from tallyard.products import (
     UNIQUE_OFFENDERS,
     Product,
 )
-from tallyard.sources.tables import FIGURES, STATEWIDE_VIEWS, Source, open_tables, share_tables
+from tallyard.sources.shared import STATEWIDE_VIEWS, share_tables
+from tallyard.sources.tables import FIGURES, Source, open_tables
 from tallyard.sources.workbooks import (
     HOME_SHEET,
     PERSONS,

@@ -15,6 +15,8 @@ SETTINGS = {
     # Hot join keys, such as the capital area, are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task can then write to the folders of all years without first sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches are kept per year and category. Beyond 128 groups a task would sort its whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column operation doubles the time to build a plan.

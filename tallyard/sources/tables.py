@@ -5,32 +5,27 @@ The same report thus runs straight on the published sheets, on the analytical st
 summaries that a job shares between many reports.
 """
 
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import partial
-from operator import methodcaller
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.concurrency import together
 from tallyard.functions.classes import is_area
-from tallyard.operators.aggregates import sum_by
-from tallyard.products import OFFENCES, STATE_PRODUCTS, StateProduct
+from tallyard.products import OFFENCES, StateProduct
 from tallyard.session import allow_small_splits
 from tallyard.sources import workbooks
 from tallyard.sources.schemas import AREA, PUBLISHED, ddl
 from tallyard.sources.sheets import AGE_SEX, AREA_TOTALS, SHEETS, YOUTH_METRICS, Sheet
 from tallyard.storage import folders
-from tallyard.storage.workspace import stage
 
 FIGURES = ("measure_count", "rate_per_100000")
 
 # A lookup table up to this size on disk is broadcast; a larger one is joined by shuffle.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-MAX_DEALT_OUT_BYTES = 4 * 1024 * 1024
+
+# A table up to this size on disk may be a single row group, which only one task can read.
+MAX_DEALT_OUT_BYTES = 128 * 1024 * 1024
 
 
 class SchemaMismatchError(ValueError):
@@ -118,13 +113,10 @@ class Tables(ABC):
         labels: Sequence[str],
         measures: Sequence[str] = ("measure_count",),
     ) -> DataFrame:
+        """Here the rows themselves, so that each report scans only the labels that it uses."""
         return rows().select(*labels, *measures)
 
 
-View = Callable[[Tables], DataFrame]
-Result = TypeVar("Result")
-
-
 class PublishedTables(Tables):
     """A folder of published tables, `<name>.parquet` each, cleaned while they are read."""
 
@@ -136,6 +128,10 @@ class PublishedTables(Tables):
         """Where a published table lies; a single file or a folder of files."""
         return folders.join(self.folder, f"{name}.parquet")
 
+    def size_in_bytes(self, name: str) -> int:
+        """The size of a published table's files."""
+        return folders.size_in_bytes(self.spark, self.path(name))
+
     def raw(self, name: str) -> DataFrame:
         """A table as published, read with its declared schema."""
         return self.spark.read.schema(ddl(PUBLISHED[name])).parquet(self.path(name))
@@ -147,7 +143,7 @@ class PublishedTables(Tables):
         larger one is parsed where it is read, without a shuffle.
         """
         rows = self.raw(name)
-        if folders.size_in_bytes(self.spark, self.path(name)) > MAX_DEALT_OUT_BYTES:
+        if self.size_in_bytes(name) > MAX_DEALT_OUT_BYTES:
             return rows
         return rows.repartition(self.spark.sparkContext.defaultParallelism, by)
 
@@ -183,81 +179,14 @@ class PublishedTables(Tables):
         return workbooks.printed_records(self.raw("sheet_rows"), self.aliases())
 
 
-class SharedTables(Tables):
-    """Tables that stage each common view on first use, summed where only sums are needed.
-
-    A job that builds dozens of reports then scans a large sheet once per view, not once per
-    report, and all reports of a view see the same figures. Safe to use from several threads.
-    """
-
-    def __init__(self, source: Tables):
-        super().__init__(source.spark)
-        self._source = source
-        self._staged: dict[str, DataFrame] = {}
-        self._locks: dict[str, threading.Lock] = {}
-
-    def typed(self, sheet: Sheet) -> DataFrame:
-        return self._source.typed(sheet)
-
-    def non_blank(self, sheet: Sheet) -> DataFrame:
-        return self._source.non_blank(sheet)
-
-    def places(self) -> DataFrame:
-        return self._source.places()
-
-    def national_printed(self) -> DataFrame:
-        return self._source.national_printed()
-
-    def national(self) -> DataFrame:
-        return self._cleaned_once("national", self._source.national)
-
-    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._staged:
-                self._staged[name] = stage(build(), name)
-            return self._staged[name]
-
-    def stage_views(self, *views: View) -> None:
-        """Stage views side by side. Left to their first use, they would wait for one another."""
-        together(self.spark, *(partial(view, self) for view in views))
-
-    def while_staging(self, views: Sequence[View], work: Callable[[], Result]) -> Result:
-        """Do work that reads the views, waiting for each only when it gets to it."""
-        return together(self.spark, work, lambda: self.stage_views(*views))[0]
-
-    def _all_totals(self) -> DataFrame:
-        return self._cleaned_once("totals", self._source.totals)
-
-    def _cleaned_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return build() if self._source.is_stored else self.once(name, build)
-
-    def _summable(
-        self,
-        name: str,
-        rows: Callable[[], DataFrame],
-        labels: Sequence[str],
-        measures: Sequence[str] = ("measure_count",),
-    ) -> DataFrame:
-        return self.once(name, lambda: sum_by(rows(), labels, measures))
-
-
 Source = str | Tables
 
-STATEWIDE_VIEWS = tuple(methodcaller("statewide", product) for product in STATE_PRODUCTS)
-COMMON_VIEWS = (*STATEWIDE_VIEWS, *map(methodcaller, ["national", "totals", "ages"]))
-
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a source; a path is taken as a folder of published tables."""
     return source if isinstance(source, Tables) else PublishedTables(spark, source)
 
 
-def share_tables(spark: SparkSession, source: Source) -> SharedTables:
-    """The tables of a source for a job of many reports."""
-    tables = open_tables(spark, source)
-    return tables if isinstance(tables, SharedTables) else SharedTables(tables)
-
-
 def broadcast_if_small(table: DataFrame, path: str) -> DataFrame:
     """Mark a lookup table for broadcast if its files are within `MAX_BROADCAST_BYTES`."""
     is_small = folders.size_in_bytes(table.sparkSession, path) <= MAX_BROADCAST_BYTES

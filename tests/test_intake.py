@@ -5,9 +5,10 @@ from xml.sax.saxutils import escape
 from zipfile import ZipFile
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyard import cli
-from tallyard.jobs.intake import StateSheet, intake_workbooks
+from tallyard.jobs.intake import NationalRelease, StateSheet, intake_workbooks
 from tallyard.plans.national import national_trend_yoy
 from tallyard.sources.spreadsheets import read_workbooks
 from tallyard.sources.tables import PublishedTables, SchemaMismatchError
@@ -121,6 +122,13 @@ def test_a_sheet_without_its_header_is_refused(spark, tmp_path, sheet):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_published_table_is_not_overwritten(spark, tmp_path):
+    folder = publish(tmp_path / "published", sheet_rows=[])
+    release = NationalRelease(write_workbook(tmp_path / "a.xlsx", {"Table 1": [["Total"]]}), 1)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        intake_workbooks(spark, [release], folder)
+
+
 def test_area_totals_need_a_product():
     with pytest.raises(ValueError, match="need a product"):
         StateSheet("a.xlsx", "Table 01", "lga_totals")

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyard.operators import clustering, lookups, panel_index, periods
 from tallyard.operators.lookups import lookup
@@ -171,8 +170,7 @@ def test_panel_index_follows_a_thin_chain_between_huge_totals(spark):
 
 def clusters_of(spark, vectors, partitions=1):
     rows = spark.createDataFrame(list(enumerate(vectors)), "id int, v map<string, double>")
-    ordered = rows.withColumn("v", F.map_from_entries(F.sort_array(F.map_entries("v"))))
-    return sorted(clustering.with_clusters(ordered.repartition(partitions), "v", 5).collect())
+    return sorted(clustering.with_clusters(rows.repartition(partitions), "v", 5).collect())
 
 
 def assert_settled(rows):

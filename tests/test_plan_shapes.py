@@ -8,7 +8,8 @@ from tallyard.operators import lookups
 from tallyard.plans import areas, offences, quality, requests
 from tallyard.plans.catalogue import FOLDER_REPORTS, REPORTS
 from tallyard.sources import tables as table_sources
-from tallyard.sources.tables import PublishedTables, share_tables
+from tallyard.sources.shared import share_tables
+from tallyard.sources.tables import PublishedTables
 from tests.tables import area_totals, form, offence, publish
 
 # The JVM only ever interprets a method of this size.
@@ -73,8 +74,9 @@ def test_a_scan_reads_only_the_columns_that_the_report_needs(spark, dirty_folder
     assert "PushedFilters: [IsNotNull(year)]" in plan
 
 
-def test_a_common_latest_year_is_pushed_to_the_scan(spark, dirty_folder, plan_of):
-    assert "EqualTo(year,2026)" in plan_of(areas.area_latest_snapshot(spark, dirty_folder))
+def test_the_latest_years_are_pushed_to_the_scan(spark, sample_folder, dirty_folder, plan_of):
+    assert "EqualTo(year,2026)" in plan_of(areas.area_latest_snapshot(spark, sample_folder))
+    assert "In(year, [2020,2024,2026])" in plan_of(areas.area_latest_snapshot(spark, dirty_folder))
 
 
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, configured, monkeypatch, plan_of):

@@ -56,6 +56,7 @@ def test_an_overtaken_writer_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.add(spark.range(5))
     assert Instalments.open(spark, str(tmp_path)).read("id bigint").count() == 1
+    assert not list((tmp_path / "_pending").iterdir())
 
 
 def test_staging_uses_the_sessions_checkpoint_folder(spark):
