@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 # The sheets compress to a few bytes per row, so this much of a file is already worth a task.
 MIN_SPLIT_BYTES = 512 * 1024
-_MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,10 +34,22 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tallyard").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_on_one_machine(spark):
+        _set_if_unset(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def allow_small_splits(spark: SparkSession) -> None:
     """Let scans split files down to `MIN_SPLIT_BYTES`, unless the session has its own minimum."""
-    if spark.conf.get(_MIN_SPLIT_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLIT_SETTING, MIN_SPLIT_BYTES)
+    _set_if_unset(spark, "spark.sql.files.openCostInBytes", MIN_SPLIT_BYTES)
+
+
+def _set_if_unset(spark: SparkSession, name: str, value: int) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.session import MIN_SPLIT_BYTES
+from tallyard.session import MIN_SPLIT_BYTES, is_on_one_machine
 from tallyard.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if named:
             return named
-        if not context.master.startswith("local"):
+        if not is_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         temporary = tempfile.mkdtemp(prefix="tallyard-")
         folders.discard_at_exit(spark, temporary)
