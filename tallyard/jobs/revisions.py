@@ -1,11 +1,10 @@
 """The current figure of every offence cell, kept up to date as publications revise them."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.concurrency import together
 from tallyard.operators.aggregates import greatest_by
 from tallyard.operators.periods import years_of
 from tallyard.sources.sheets import OFFENCE_CELLS
@@ -22,6 +21,9 @@ _COLUMNS = (*OFFENCE_CELLS.key, "offence_count", "rate_per_100000", "published_a
 _TYPES = {**OFFENCE_CELLS.typed_schema, "rate_per_100000": "double"}
 _SCHEMA = ", ".join(f"{name} {_TYPES[name]}" for name in _COLUMNS)
 
+# How Spark names the folder of a null partition value.
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
 
 class CurrentCells:
     """A table with one row per cell, into which publications are merged.
@@ -33,57 +35,50 @@ class CurrentCells:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._cells = Instalments.open(spark, folders.join(folder, "current_cells"))
-        self._undated = Instalments.open(spark, folders.join(folder, "undated_cells"))
-
-    def read(self, years: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all years or only some."""
-        paths = [
-            versions[-1]
-            for year, versions in self._versions().items()
-            if years is None or year in years
-        ]
-        if not paths:
-            return empty_table(self.spark, _SCHEMA)
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self._cells.folder)
-        return reader.parquet(*paths).select(*_COLUMNS)
+        self._table = Instalments.open(spark, folders.join(folder, "current_cells"))
+
+    def merge(self, printed: DataFrame) -> None:
+        """Merge a load of rows as published. Rows without a year go to a side output."""
+        typed = OFFENCE_CELLS.non_blank(printed)
+        rows = typed.withColumnRenamed(OFFENCE_CELLS.rate, "rate_per_100000").select(*_COLUMNS)
+        if stored := dict(self._versions()):
+            touched = years_of(rows) & stored.keys()
+            rows = rows.union(self._read(stored[year] for year in touched))
+        # A row without a year belongs to no cell, so only its exact copies are merged with it.
+        undated = F.when(F.isnull("year"), F.struct(*PRECEDENCE))
+        key = [*OFFENCE_CELLS.key, "undated"]
+        winners = greatest_by(rows.withColumn("undated", undated), key, PRECEDENCE)
+        self._table = self._table.add(winners.select(*_COLUMNS), partition_by=["year"])
+
+    def read(self, merges_ago: int = 0) -> DataFrame:
+        """The cells as they are now, or as they were some merges ago."""
+        stored = dict(self._versions(merges_ago))
+        return self._read(path for year, path in stored.items() if year is not None)
 
     def set_aside(self) -> DataFrame:
-        """The distinct rows that could not be merged because they have no year."""
-        return self._undated.read(_SCHEMA)
+        """The side output: the distinct rows that could not be merged because they have no year."""
+        return self._read(path for year, path in dict(self._versions()).items() if year is None)
 
     def superseded_folders(self) -> list[str]:
-        """The earlier versions of years, which may be deleted once nothing is reading them."""
-        return [path for versions in self._versions().values() for path in versions[:-1]]
+        """The earlier versions of years, which may be deleted once nobody needs to read them."""
+        versions = self._versions()
+        newest = dict(versions)
+        return [path for year, path in versions if path != newest[year]]
+
+    def _versions(self, merges_ago: int = 0) -> list[tuple[int | None, str]]:
+        """Every year's folders, oldest first, so that a dictionary of them keeps the newest."""
+        return [
+            (None if year == _NO_YEAR else int(year), folders.join(merge, f"year={year}"))
+            for merge in self._table.paths[: -merges_ago or None]
+            for year in folders.partition_values(self.spark, merge, "year")
+        ]
 
-    def merge(self, printed: DataFrame) -> list[int]:
-        """Merge a load of rows as published, and return the years that it touched."""
-        typed = OFFENCE_CELLS.non_blank(printed)
-        load = typed.withColumnRenamed(OFFENCE_CELLS.rate, "rate_per_100000").select(*_COLUMNS)
-        years, _ = together(
-            self.spark,
-            lambda: self._merge_dated(load.where("year IS NOT NULL")),
-            lambda: self._keep_aside(load.where("year IS NULL")),
-        )
-        return years
-
-    def _merge_dated(self, load: DataFrame) -> list[int]:
-        years = years_of(load)
-        if years:
-            winners = greatest_by(self.read(years).union(load), OFFENCE_CELLS.key, PRECEDENCE)
-            self._cells = self._cells.add(winners, partition_by=["year"])
-        return years
-
-    def _keep_aside(self, undated: DataFrame) -> None:
-        self._undated = self._undated.add(undated.subtract(self.set_aside()))
-
-    def _versions(self) -> dict[int, list[str]]:
-        """The folders of each year, oldest first."""
-        versions: dict[int, list[str]] = {}
-        for path in self._cells.paths:
-            for year in folders.partition_values(self.spark, path, "year"):
-                versions.setdefault(int(year), []).append(folders.join(path, f"year={year}"))
-        return versions
+    def _read(self, versions: Iterable[str]) -> DataFrame:
+        paths = list(versions)
+        if not paths:
+            return empty_table(self.spark, _SCHEMA)
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", self._table.folder)
+        return reader.parquet(*paths).select(*_COLUMNS)
 
 
 def offence_revision_upsert(
@@ -91,7 +86,8 @@ def offence_revision_upsert(
 ) -> DataFrame:
     """Merge the folder's publications into the cells in `output`, and return the current ones.
 
-    The back series is merged first, then the newest quarter's publications on top of it.
+    The newest quarter's publications are merged last and on their own, so that the figures that
+    they revised can still be read as `CurrentCells.read(merges_ago=1)`.
     """
     printed = PublishedTables(spark, folder).raw(OFFENCE_CELLS.name)
     newest_quarter = printed.selectExpr("trunc(date(max(published_at)), 'quarter')").first()[0]

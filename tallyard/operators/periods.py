@@ -19,9 +19,9 @@ def earliest_year(rows: DataFrame, unless: int | None = None) -> Column:
     return rows.selectExpr("min(year)").scalar() if unless is None else F.lit(unless)
 
 
-def years_of(rows: DataFrame) -> list[int]:
-    """The distinct years of dated rows, in order, for choosing the folders of a table."""
-    return sorted(row.year for row in rows.select("year").distinct().collect())
+def years_of(rows: DataFrame) -> set[int | None]:
+    """The distinct years of the rows, for choosing among the folders of a table."""
+    return {row.year for row in rows.select("year").distinct().collect()}
 
 
 def in_year(rows: DataFrame, year: int | None = None) -> DataFrame:

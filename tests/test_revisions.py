@@ -31,8 +31,10 @@ def test_a_merge_rewrites_only_the_years_that_it_touches(spark, tmp_path):
     cells = CurrentCells(spark, str(tmp_path / "cells"))
     cells.merge(load("first", offence(2025, "5"), offence(2026, "6")))
     withheld = offence(2026, "np", published_at=datetime(2026, 9, 1))
-    assert cells.merge(load("revision", withheld)) == [2026]
-    assert {row.year: row.offence_count for row in cells.read().collect()} == {2025: 5, 2026: None}
+    cells.merge(load("revision", withheld, offence(None, "1"), offence(None, "2")))
+    now, before = (dict(cells.read(n).select("year", "offence_count").collect()) for n in (0, 1))
+    assert (now, before) == ({2025: 5, 2026: None}, {2025: 5, 2026: 6})
+    assert sorted(row.offence_count for row in cells.set_aside().collect()) == [1, 2]
     [superseded] = cells.superseded_folders()
     assert superseded.endswith("instalment=000001/year=2026")
 
