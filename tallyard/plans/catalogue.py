@@ -129,6 +129,8 @@ def run_sql(
 
     On shared tables, the reports named in `reused` are computed once for all statements.
     """
+    if unknown := _reports_in(statement) - SQL_TABLES.keys():
+        raise ValueError(f"SQL cannot read a report called {', '.join(sorted(unknown))}.")
     tables = open_tables(spark, source)
     frames = {}
     for name in _reports_in(statement):

@@ -128,6 +128,10 @@ class PublishedTables(Tables):
         """Where a published table lies; a single file or a folder of files."""
         return folders.join(self.folder, f"{name}.parquet")
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has a table."""
+        return folders.exists(self.spark, self.path(name))
+
     def size_in_bytes(self, name: str) -> int:
         """The size of a published table's files."""
         return folders.size_in_bytes(self.spark, self.path(name))

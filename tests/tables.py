@@ -40,7 +40,10 @@ def publish(folder: Path, **tables: Sequence[Mapping]) -> str:
         table = Path(folder, f"{name}.parquet")
         table.mkdir(parents=True, exist_ok=True)
         file = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+        # A running stream must not see the file before it is whole.
+        hidden = table / f".{file.name}"
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+        hidden.rename(file)
     return str(folder)
 
 

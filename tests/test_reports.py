@@ -10,6 +10,7 @@ from tallyard.plans.area_statistics import (
     like_for_like_index,
     rate_quartiles_approx,
 )
+from tallyard.plans.catalogue import run_sql
 from tallyard.plans.inventory import table_inventory
 from tallyard.plans.offences import subdivision_change, subdivision_movers, top_subgroups
 from tallyard.plans.quality import coverage_approx
@@ -36,6 +37,11 @@ def test_products_of_different_classes_cannot_be_combined(spark):
         product_ratio(UNIQUE_OFFENDERS, OFFENCES)
 
 
+def test_sql_names_the_reports_that_it_cannot_read(spark):
+    with pytest.raises(ValueError, match="called convictions"):
+        run_sql(spark, "not read", "SELECT * FROM {zone_trends} JOIN {convictions} USING (year)")
+
+
 def test_years_and_lengths_can_be_chosen(spark, tmp_path):
     rows = [offence(2024, "10"), offence(2025, "15"), offence(2026, "99")]
     folder = publish(tmp_path, lga_offences=[*rows, offence(2025, "1", offence_subgroup="A12")])

@@ -1,5 +1,7 @@
 """Streams resume from their checkpoints, and late or repeated rows count once."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -11,6 +13,7 @@ from tallyard.streaming.running import Pace
 from tests.tables import area_totals, form, logged_request, offence, publish
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+EVERY_SECOND = Pace(interval="1 second")
 
 
 @pytest.fixture
@@ -89,3 +92,21 @@ def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_folder):
     activity = requests.stream_request_activity(spark, sample_folder).collect()
     forms = spark.read.parquet(f"{sample_folder}/request_forms.parquet").distinct()
     assert sum(row.forms for row in activity) == forms.count()
+
+
+def test_a_stream_with_an_interval_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    folder = publish(tmp_path / "published", request_forms=[form(1)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(requests.stream_request_activity, spark, folder, pace=EVERY_SECOND)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            publish(folder, request_forms=[form(1), form(2)])
+            # The first wait can be ended by a look at the folder that began before the new file.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().first().forms == 2
