@@ -81,7 +81,7 @@ def measure_exports(
 def export_analysis_tables(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Export the `ANALYSIS_TABLES`, and report the rows and columns written."""
+    """Export the fifteen standard analysis tables as CSV, and report the rows and columns written."""
     return _export(spark, source, ANALYSIS_TABLES, output or new_folder(spark, "exports"))
 
 
@@ -91,7 +91,7 @@ def chart_datasets(spark: SparkSession, source: Source, output: str | None = Non
 
 
 def named_query_suite(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export each titled statement's result under its number and title, and report its size."""
+    """Export the answers to the 32 standing questions by number and title, and measure them."""
     contents = [
         {"statement_no": number, "title": title, "export_name": suite.export_name(number, title)}
         for number, title in enumerate(suite.STATEMENTS, start=1)

@@ -46,7 +46,10 @@ def area_latest_snapshot(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def area_league_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """The `LEAGUE_TABLES` of the latest year. Ties go to the row loaded first."""
+    """The areas with the highest counts, and the highest and lowest rates, in the latest year.
+
+    Counts favour large, busy places, so both are listed. Ties go to the row loaded first.
+    """
     tables = open_tables(spark, source)
     ranked = top_lists(latest_area_rows(tables), LEAGUE_TABLES, ties=["row_no"])
     zoned = with_zone(ranked, tables.places())
@@ -54,7 +57,11 @@ def area_league_tables(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def area_yoy(spark: SparkSession, source: Source) -> DataFrame:
-    """Change in each area's recorded offences and rate since its previous year present."""
+    """Change in each area's recorded offences and rate since its previous year present.
+
+    Of an area's repeated rows in a year, the one loaded first counts. A year whose previous count
+    is missing or withheld is left out.
+    """
     tables = open_tables(spark, source)
     previous_rate = f"lag(rate_per_100000) OVER (PARTITION BY {AREA} ORDER BY year)"
     changes = (

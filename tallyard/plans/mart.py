@@ -204,7 +204,7 @@ def mart_national_datasets(spark: SparkSession, source: Source) -> DataFrame:
 def mart_rows(
     spark: SparkSession, source: Source, expected_year: int = quality.EXPECTED_YEAR
 ) -> DataFrame:
-    """All 24 datasets under `MART_SCHEMA`.
+    """The whole mart: 24 datasets in one sparse table with a fixed schema.
 
     Their families are staged side by side first. A dataset that cannot be built thus raises its
     error here, before anything has replaced an earlier mart.

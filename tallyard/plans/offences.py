@@ -128,7 +128,11 @@ def fastest_growing_subgroups(
 
 
 def offence_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """The statewide table with subtotals at every offence level and the places behind each."""
+    """The statewide table with subtotals at every offence level and the places behind each.
+
+    `offence_level` tells the nulls of a subtotal from labels that are null in the sheet. Counts
+    add up from level to level; the distinct `areas` and `suburbs` do not.
+    """
     cells = open_tables(spark, source).cells(OFFENCES)
     places = {"areas": AREA, "suburbs": "suburb"}
     lines = rollup_with_places(cells, "year", OFFENCE_LEVELS, FIGURES, places)

@@ -38,14 +38,14 @@ def by_sex_wide(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def principal_offence_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Incidents per year and principal offence subdivision, marking the latest year."""
+    """Alleged offender incidents per year and principal offence, marking the latest year."""
     incidents = open_tables(spark, source).statewide(OFFENDER_INCIDENTS)
     sums = sum_by(incidents, ["year", "offence_division", "offence_subdivision"])
     return sums.withColumn("is_latest", F.col("year") == latest_year(incidents))
 
 
 def offender_outcome_trends(spark: SparkSession, source: Source) -> DataFrame:
-    """Incidents per year and police outcome."""
+    """Alleged offender incidents per year and police outcome."""
     return sum_by(open_tables(spark, source).statewide(OFFENDER_INCIDENTS), ["year", "outcome"])
 
 

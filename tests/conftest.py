@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         # Generated code that is too large to compile must fail a test, not just run slowly.
         "spark.sql.codegen.fallback": "false",
         # The tests run many tiny jobs, on which the JVM's optimising compiler only wastes time.
