@@ -81,7 +81,7 @@ def measure_exports(
 def export_analysis_tables(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Export the fifteen standard analysis tables as CSV, and report the rows and columns written."""
+    """Export the fifteen standard analysis tables, and report the rows and columns written."""
     return _export(spark, source, ANALYSIS_TABLES, output or new_folder(spark, "exports"))
 
 

@@ -38,8 +38,14 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     Spark takes an aggregate of a large table to be large, and finds out otherwise only after it
     has shuffled the other side of the join. So the aggregate is computed and measured first.
     """
-    rows = rows_if_few(table, MAX_FEW_ROWS)
+    few = table_if_few(table, MAX_FEW_ROWS)
+    return table if few is None else few
+
+
+def table_if_few(table: DataFrame, limit: int) -> DataFrame | None:
+    """`rows_if_few` as a table marked for broadcast. It can hold text and numbers."""
+    rows = rows_if_few(table, limit)
     if rows is None:
-        return table
-    records = [row.asDict(recursive=True) for row in rows]
+        return None
+    records = [row.asDict() for row in rows]
     return F.broadcast(constant_table(table.sparkSession, records, table.schema))

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tallyard.jobs import requests
 from tallyard.jobs.requests import read_extract, request_audit_append, request_extracts
 from tallyard.products import OFFENCES
 from tests.tables import area_totals, form, logged_request, offence, publish
@@ -19,7 +20,10 @@ def folder(tmp_path):
     )
 
 
-def test_ids_continue_and_no_form_is_logged_twice(spark, folder, tmp_path):
+@pytest.mark.parametrize("few_forms", [requests.MAX_FEW_FORMS, 0])
+def test_ids_continue_and_no_form_is_logged_twice(spark, folder, tmp_path, monkeypatch, few_forms):
+    monkeypatch.setattr(requests, "MAX_FEW_FORMS", few_forms)
+
     def logged():
         log = request_audit_append(spark, folder, str(tmp_path / "store"))
         return sorted((row.request_id, row.summary) for row in log.collect() if row.status)
