@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.session import MIN_SPLIT_BYTES, is_on_one_machine
+from tallyard.session import is_on_one_machine
 from tallyard.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,20 +42,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folders.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Compute rows once into a new folder in the shared one, and return them as a table scan.
 
     Unlike a cache, the table survives the loss of executors, and it tells the optimizer its
-    true size. It is removed when the application ends.
+    true size. It is removed when the application ends, or with the `short_lived_staging` block
+    around it unless it is `lasting`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path, mode="error")
     folders.discard_at_exit(spark, path)
-    _staged_in_block.get([]).append(path)
-    staged = spark.read.schema(rows.schema).parquet(path)
-    # A summary too small for a scan to split needs no shuffles either.
-    return staged.coalesce(1) if folders.size_in_bytes(spark, path) <= MIN_SPLIT_BYTES else staged
+    if not lasting:
+        _staged_in_block.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
