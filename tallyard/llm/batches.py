@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from tallyard.llm.arrays import portions, run_offsets
 from tallyard.llm.corpus import whole_text
+from tallyard.llm.texts import as_arrow
 
 # Arrays derived from this much text stay in the processor's cache.
 BLOCK_SIZE = 256 * 1024
 
-Columns = Mapping[str, np.ndarray | pa.Array | list]
+Columns = Mapping[str, np.ndarray | pa.Array | list] | pa.RecordBatch
 
 
 def with_computed(
@@ -28,16 +29,16 @@ def with_computed(
 ) -> DataFrame:
     """Add the `fields`, given as DDL, that `compute` returns for each block of texts.
 
-    `of` names another input than the text, and may be a list. Only that column goes to Python.
-    A block has at most `block_size` bytes or list items, unless a single value is larger.
+    `of` names another input than the text: a list, or a struct that begins with a text. Only that
+    column goes to Python. A block has at most `block_size` bytes or list items, unless a single
+    value is larger.
     """
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
     def computed(values: pa.Array) -> pa.Array:
-        size_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        blocks = portions(size_of(values).to_numpy() + 1, block_size)
+        blocks = portions(_sizes(values) + 1, block_size)
         results = [_batch(compute(values[block]), arrow_schema) for block in blocks]
         return pa.concat_arrays([result.to_struct_array() for result in results])
 
@@ -46,6 +47,13 @@ def with_computed(
     return rows.drop(*schema.names).select("*", result)
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
+    size_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return size_of(values).fill_null(0).to_numpy()
+
+
 def map_batches(
     rows: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], Iterable[Columns]]
 ) -> DataFrame:
@@ -101,5 +109,5 @@ def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    arrays = [pa.array(columns[field.name]).cast(field.type) for field in schema]
+    arrays = [as_arrow(columns[field.name]).cast(field.type) for field in schema]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)

@@ -4,25 +4,70 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars) and, for toxi
 (doc_id, toxic). Every function returns one row per document.
 """
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyard.llm.batches import Columns, with_computed
+from tallyard.llm.bpe import Vocabulary, decode_tokens, encode_texts, load_vocabulary
 from tallyard.llm.corpus import read_table
 from tallyard.llm.exact_dedup import find_exact_duplicates
+from tallyard.llm.language_id import identify_languages, train_language_model
 from tallyard.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from tallyard.llm.licenses import scan_licenses
+from tallyard.llm.line_dedup import remove_duplicate_lines
 from tallyard.llm.mixing import curriculum, source_sizes, with_targets, with_word_sizes
+from tallyard.llm.near_dedup import find_near_duplicates
+from tallyard.llm.quality import apply_cascade, plan_cascade
+from tallyard.llm.quality_rules import MEASURES
+from tallyard.llm.suffix_dedup import remove_repeated_substrings
+from tallyard.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyard.storage.workspace import stage
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOXIC_FROM_SCORE = 0.3
+
 # The weights and schedules that sources take in turn: the heaviest fade, the lightest grow.
 MIX_CYCLE = ((5, (1.5, 1.0, 0.5)), (2, (1.0, 1.0, 1.0)), (1, (0.25, 0.75, 2.0)))
 MIX_TOTAL_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter that no classifier learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
+def default_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
+    """`TOKENIZER_FILE` in the given folder, or in the one that `TOKENIZER_DIR` names."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    return load_vocabulary(os.path.join(folder, TOKENIZER_FILE))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, from a network that has not seen the held-out ones."""
+    docs = read_table(spark, folder, "documents")
+    model = train_language_model(docs.where(~is_held_out()))
+    return identify_languages(docs, model).select("doc_id", is_held_out(), "lang_pred", "score")
+
+
+def repeated_substring_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is cut from each document because 100 bytes or more of it stand earlier as well."""
+    return remove_repeated_substrings(_texts(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licences named in each document; the `base` columns cover the family names alone."""
-    scanned = scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    scanned = scan_licenses(_texts(spark, folder))
     found = F.col("licenses")
     families = [TEMPLATES.index(template) for template in FAMILY_NAMES]
     base = F.filter(found, lambda match: match["template"].isin(families))
@@ -42,9 +87,56 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_digests(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
+    vocabulary = default_vocabulary(tokenizer_folder)
+    decoded = decode_tokens(encode_texts(_texts(spark, folder), vocabulary), vocabulary)
+
+    def digest(lists: pa.Array) -> Columns:
+        ids = (own.values.to_numpy().astype("<u4") for own in lists)
+        return {"ids_sha256": [hashlib.sha256(own).hexdigest() for own in ids]}
+
+    rows = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return with_computed(rows, "ids_sha256 string", digest, of=F.col("token_ids")).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256"
+    )
+
+
+def duplicate_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line."""
+    return remove_duplicate_lines(_texts(spark, folder)).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, from a model that has not seen the held-out labels."""
+    docs = _texts(spark, folder)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out(),
+        "score",
+        (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+        F.size("toxic_passages").cast("long").alias("n_passages"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy stays of the texts that are equal but for the case of A-Z."""
-    return find_exact_duplicates(read_table(spark, folder, "documents"))
+    return find_exact_duplicates(_texts(spark, folder))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document among texts whose five-word shingles are at least 0.8 alike."""
+    return find_near_duplicates(_texts(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether it passes the base test and all quality rules."""
+    docs = _texts(spark, folder)
+    judged = apply_cascade(docs, plan_cascade(docs))
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept")
 
 
 def mix_plan(sized: DataFrame) -> DataFrame:
@@ -78,3 +170,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "first_position",
         "last_position",
     )
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -99,7 +99,12 @@ def lower_case_words(texts: pa.Array) -> Words:
     )
 
 
+def as_arrow(values: np.ndarray | pa.Array | list) -> pa.Array:
+    """The values as an Arrow array."""
+    return values if isinstance(values, pa.Array) else pa.array(values)
+
+
 def list_of_structs(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
     """A list of records for each text, from the records' columns and the offsets of the lists."""
-    records = pa.StructArray.from_arrays([pa.array(v) for v in fields.values()], list(fields))
+    records = pa.StructArray.from_arrays([as_arrow(v) for v in fields.values()], list(fields))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), records)
