@@ -1,7 +1,14 @@
 """A bidirectional gated recurrent network that labels every byte, and its training.
 
 Arrays are laid out as (time, direction, unit, lane). A lane is one window of text, so each step is
-a few matrix operations for thousands of windows, and both directions advance together.
+a few matrix operations for thousands of windows, and both directions advance together. The gates use
+the hard sigmoid and the candidate the hard tanh, because exponentials would be most of the cost:
+
+    reset, update = clip(G [state, input, 1], 0, 1)
+    candidate = clip(D [state, input, 1] + reset * R [state, input, 1], -1, 1)
+    state = update * state + (1 - update) * candidate
+
+D does not see the state and R does not see the input, as in the usual cell (Cho et al., 2014).
 """
 
 import numpy as np
@@ -13,24 +20,55 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(n_hidden: int, n_labels: int, random: np.random.Generator) -> Weights:
-    """Random weights. The rows of a gate matrix are reset gate, update gate and candidate."""
-
-    def normal(*shape: int) -> np.ndarray:
-        return random.normal(0, n_hidden**-0.5, shape).astype(np.float32)
-
-    return {
-        "embedding": random.normal(0, 0.3, (PADDING + 1, n_hidden)).astype(np.float32),
-        "input": normal(2, 3 * n_hidden, n_hidden),
-        "recurrent": normal(2, 3 * n_hidden, n_hidden),
-        "gate_bias": np.zeros((2, 3 * n_hidden, 1), np.float32),
-        "output": normal(2, n_labels, n_hidden),
-        "output_bias": np.zeros((n_labels, 1), np.float32),
+    """Random weights. `cell` stacks the matrices G, R and D of each direction."""
+    cell = random.normal(0, 0.5 * n_hidden**-0.5, (2, 4 * n_hidden, 2 * n_hidden + 1))
+    cell[:, : 2 * n_hidden] /= 2
+    cell[:, :, -1] = np.repeat([0.5, 0.7, 0, 0], n_hidden)
+    weights = {
+        "embedding": random.normal(0, 0.2, (PADDING + 1, n_hidden)),
+        "cell": cell * _connections(n_hidden),
+        "output": random.normal(0, n_hidden**-0.5, (2, n_labels, n_hidden)),
+        "output_bias": np.zeros((n_labels, 1)),
     }
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def label_probabilities(
+    weights: Weights, symbols: np.ndarray, tape: list | None = None
+) -> np.ndarray:
+    """For symbols of shape (time, lane), the probabilities of shape (time, label, lane).
+
+    `tape` gets each step's cell input, activations and new state, for training.
+    """
+    embedding, cell, output = weights["embedding"], weights["cell"], weights["output"]
+    n_hidden, (n_steps, n_lanes) = output.shape[2], symbols.shape
+    joined = np.ones((2, 2 * n_hidden + 1, n_lanes), cell.dtype)
+    active = np.empty((2, 4 * n_hidden, n_lanes), cell.dtype)
+    state, embedded = joined[:, :n_hidden], joined[:, n_hidden:-1]
+    gates, (reset, update, recalled, candidate) = active[:, : 2 * n_hidden], np.split(active, 4, 1)
+    logits = np.zeros((n_steps, output.shape[1], n_lanes), cell.dtype) + weights["output_bias"]
+    state[:] = 0
+    for time, inputs in enumerate(_both_ways(symbols)):
+        embedded[:] = embedding.take(inputs, axis=0).mT
+        before = joined.copy() if tape is not None else None
+        np.matmul(cell, joined, out=active)
+        gates.clip(0, 1, out=gates)
+        candidate += reset * recalled
+        candidate.clip(-1, 1, out=candidate)
+        state -= candidate
+        state *= update
+        state += candidate
+        state *= (inputs != PADDING)[:, None].astype(cell.dtype)
+        forward, backward = output @ state
+        logits[time] += forward
+        logits[-1 - time] += backward
+        if tape is not None:
+            tape.append((before, active.copy(), state.copy()))
 
-
-def label_probabilities(weights: Weights, symbols: np.ndarray) -> np.ndarray:
-    """For symbols of shape (time, lane), the probabilities of shape (time, label, lane)."""
-    return _probabilities(weights, _states(weights, _both_ways(symbols)))
+    logits -= logits.max(1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(1, keepdims=True)
+    return logits
 
 
 def loss_and_gradients(
@@ -38,38 +76,34 @@ def loss_and_gradients(
 ) -> tuple[float, Weights]:
     """The mean cross-entropy of all bytes, and its gradient by backpropagation through time."""
     inputs, tape = _both_ways(symbols), []
-    states = _states(weights, inputs, tape)
-    d_logits = _probabilities(weights, states)
+    d_logits = label_probabilities(weights, symbols, tape)
     counted = (symbols != PADDING) / np.count_nonzero(symbols != PADDING)
     lanes = np.arange(len(labels))
     loss = -float((np.log(d_logits[:, labels, lanes] + 1e-12) * counted).sum())
     d_logits[:, labels, lanes] -= 1
     d_logits *= counted[:, None].astype(d_logits.dtype)
-
     d_outputs = _both_ways(d_logits)
-    d_states = weights["output"].mT @ d_outputs
-    previous = np.concatenate([np.zeros_like(states[:1]), states[:-1]])
-    reset, update, candidate, recalled = map(np.stack, zip(*tape))
-    to_candidate = (1 - update) * (1 - candidate**2)
-    to_reset = to_candidate * recalled * reset * (1 - reset)
-    to_update = (previous - candidate) * update * (1 - update)
-    d_recurrent = np.concatenate([to_reset, to_update, to_candidate * reset], axis=2)
 
+    # First how each new state depends on the cell's sums, then the chain back through the states.
+    joined, active, states = map(np.stack, zip(*tape))
+    n_hidden = states.shape[2]
+    reset, update, recalled, candidate = np.split(active, 4, 2)
+    to_candidate = (1 - update) * (abs(candidate) < 1)
+    to_reset = to_candidate * recalled * (abs(reset - 0.5) < 0.5)
+    to_update = (joined[:, :, :n_hidden] - candidate) * (abs(update - 0.5) < 0.5)
+    d_sums = np.concatenate([to_reset, to_update, to_candidate * reset, to_candidate], axis=2)
+    d_states, recurrent = weights["output"].mT @ d_outputs, weights["cell"][:, :, :n_hidden].mT
     carried = 0
     for time in reversed(range(len(symbols))):
-        d_states[time] = (d_states[time] + carried) * (inputs[time] != PADDING)[:, None]
-        d_recurrent[time] *= np.concatenate([d_states[time]] * 3, axis=1)
-        carried = d_states[time] * update[time] + weights["recurrent"].mT @ d_recurrent[time]
+        d_state = (d_states[time] + carried) * (inputs[time] != PADDING)[:, None]
+        d_sums[time] *= np.concatenate([d_state] * 4, axis=1)
+        carried = d_state * update[time] + recurrent @ d_sums[time]
 
-    n_hidden = states.shape[2]
-    d_driven = np.concatenate([d_recurrent[:, :, : 2 * n_hidden], d_states * to_candidate], axis=2)
-    d_embedded = np.moveaxis(weights["input"].mT @ d_driven, 2, 0)
+    d_embedded = np.moveaxis(weights["cell"][:, :, n_hidden:-1].mT @ d_sums, 2, 0)
     d_embedding = [np.bincount(inputs.ravel(), unit.ravel(), PADDING + 1) for unit in d_embedded]
     return loss, {
         "embedding": np.stack(d_embedding, axis=1).astype(states.dtype),
-        "input": (d_driven @ weights["embedding"].take(inputs, axis=0)).sum(0),
-        "recurrent": (d_recurrent @ previous.mT).sum(0),
-        "gate_bias": d_driven.sum(0).sum(2, keepdims=True),
+        "cell": (d_sums @ joined.mT).sum(0) * _connections(n_hidden),
         "output": (d_outputs @ states.mT).sum(0),
         "output_bias": d_logits.sum((0, 2))[:, None],
     }
@@ -100,41 +134,8 @@ def _both_ways(sequence: np.ndarray) -> np.ndarray:
     return np.stack([sequence, sequence[::-1]], axis=1)
 
 
-def _states(weights: Weights, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:
-    """The hidden states in each direction's own time. `tape` gets what training needs."""
-    n_hidden = weights["recurrent"].shape[2]
-    states = np.empty((len(inputs), 2, n_hidden, inputs.shape[2]), weights["input"].dtype)
-    state = np.zeros_like(states[0])
-    for time, symbols in enumerate(inputs):
-        driven = weights["input"] @ weights["embedding"].take(symbols, axis=0).mT
-        driven += weights["gate_bias"]
-        recurrent = weights["recurrent"] @ state
-        gates = _sigmoid(driven[:, : 2 * n_hidden] + recurrent[:, : 2 * n_hidden])
-        reset, update = gates[:, :n_hidden], gates[:, n_hidden:]
-        recalled = recurrent[:, 2 * n_hidden :]
-        candidate = np.tanh(driven[:, 2 * n_hidden :] + reset * recalled)
-        state = np.subtract(state, candidate, out=states[time])
-        state *= update
-        state += candidate
-        state *= (symbols != PADDING)[:, None].astype(state.dtype)
-        if tape is not None:
-            tape.append((reset, update, candidate, recalled))
-    return states
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, in place."""
-    with np.errstate(over="ignore"):
-        np.exp(np.negative(values, out=values), out=values)
-    values += 1
-    return np.reciprocal(values, out=values)
-
-
-def _probabilities(weights: Weights, states: np.ndarray) -> np.ndarray:
-    outputs = weights["output"] @ states
-    logits = outputs[:, 0] + outputs[::-1, 1]
-    logits += weights["output_bias"]
-    logits -= logits.max(1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
-    return logits
+def _connections(n_hidden: int) -> np.ndarray:
+    """Which entries of a direction's `cell` matrix are in use."""
+    used = np.ones((4 * n_hidden, 2 * n_hidden + 1), bool)
+    used[2 * n_hidden : 3 * n_hidden, n_hidden:-1] = used[3 * n_hidden :, :n_hidden] = False
+    return used

@@ -32,12 +32,12 @@ UNDETERMINED = "und"
 
 WINDOW = 256
 CONTEXT = 12
-LANES = 768
+LANES = 2000
 
 EXCERPT_BYTES = 1024
 TRAINING_WINDOW = 48
 TRAINING_LANES = 64
-LEARNING_RATE = 0.04
+LEARNING_RATE = 0.02
 
 
 class LanguageModel(NamedTuple):
@@ -51,7 +51,7 @@ def train_language_model(
     docs: DataFrame,
     docs_per_language: int = 500,
     n_hidden: int = 8,
-    n_steps: int = 200,
+    n_steps: int = 150,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from `text` and non-null `lang`. Raise `n_hidden` and `n_steps` for many languages.
@@ -69,11 +69,14 @@ def train_language_model(
         F.substring(content, start + 1, EXCERPT_BYTES).alias("excerpt"),
     )
     sampled = sample_per_label(excerpts, F.col("lang"), F.col("draw"), docs_per_language)
-    sample = sorted(row for row in sampled.collect() if row.excerpt)
-    if not sample:
-        return LanguageModel([], {})
-    languages, counts = np.unique([row.lang for row in sample], return_counts=True)
-    data, offsets = utf8_bytes(pa.array([bytes(row.excerpt) for row in sample]))
+    examples = [(row.lang, bytes(row.excerpt)) for row in sampled.collect() if row.excerpt]
+    return _fit(sorted(examples), n_hidden, n_steps, seed) if examples else LanguageModel([], {})
+
+
+def _fit(examples: list[tuple[str, bytes]], n_hidden: int, n_steps: int, seed: int) -> LanguageModel:
+    """Train on random windows of excerpts that are sorted by their language."""
+    languages, counts = np.unique([lang for lang, _ in examples], return_counts=True)
+    data, offsets = utf8_bytes(pa.array([excerpt for _, excerpt in examples]))
 
     random = np.random.default_rng(seed)
     optimiser = Adam(initial_weights(n_hidden, len(languages), random))

@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyard.llm.arrays import GOLDEN_GAMMA, offsets_of, scramble
+from tallyard.llm.arrays import GOLDEN_GAMMA, offsets_of, ranges, scramble
+
+_UNMET = 0xFFFF
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,17 +36,17 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class CharacterTable:
-    """A whole number for every character, worked out when the character is first met."""
+    """A 16-bit number for every character, worked out when the character is first met."""
 
     def __init__(self, value_of: Callable[[str], int]):
         self.value_of = value_of
-        self.values = np.empty(0, np.int32)
+        self.values = np.empty(0, np.uint16)
 
     def __call__(self, characters: np.ndarray) -> np.ndarray:
         if not len(self.values):
-            self.values = np.full(sys.maxunicode + 1, -1, np.int32)
+            self.values = np.full(sys.maxunicode + 1, _UNMET, np.uint16)
         found = self.values.take(characters)
-        unmet = np.unique(characters[found < 0])
+        unmet = np.unique(characters[found == _UNMET])
         if not len(unmet):
             return found
         self.values[unmet] = [self.value_of(chr(code)) for code in unmet]
@@ -62,12 +64,17 @@ class Words(NamedTuple):
 
 
 def _in_word(character: str) -> int:
-    return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else 0
+    """The code of the lower case, or 0 outside words. Codes over 16 bits share the unused ones."""
+    if unicodedata.category(character)[0] not in "LMN":
+        return 0
+    code = ord(character.lower()[0])
+    return code if code < _UNMET else 0xD800 + code % 0x800
 
 
 _WORD_CHARACTERS = CharacterTable(_in_word)
 
 STEM_CHARACTERS = 4
+_LAST_PART_MASKS = np.array([(1 << 16 * n) - 1 for n in (1, 2, 3, 4)], np.uint64)
 
 
 def lower_case_words(texts: pa.Array) -> Words:
@@ -81,18 +88,20 @@ def lower_case_words(texts: pa.Array) -> Words:
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
 
-    # A word's hash is the sum of one random number for each letter and its place in the word.
-    steps = np.full(len(letters), GOLDEN_GAMMA)
-    steps[starts] -= np.diff(starts, prepend=0).astype(np.uint64) * GOLDEN_GAMMA
-    running = np.zeros(len(letters) + 1, np.uint64)
-    np.cumsum(scramble(np.cumsum(steps) + letters.astype(np.uint64)), out=running[1:])
+    # Words are read four letters at a time. The hash sums one random number per part and place.
+    n_parts = (ends - starts + STEM_CHARACTERS - 1) // STEM_CHARACTERS
+    part_offsets, places = offsets_of(n_parts), ranges(0, n_parts)
+    padded = np.append(letters, np.zeros(STEM_CHARACTERS, np.uint16)).astype("<u2", copy=False)
+    from_every_letter = np.ndarray(len(letters), "<u8", padded, strides=(2,))
+    parts = from_every_letter[np.repeat(starts, n_parts) + STEM_CHARACTERS * places]
+    parts[part_offsets[1:] - 1] &= _LAST_PART_MASKS[(ends - starts - 1) % STEM_CHARACTERS]
+    parts = scramble(parts + places.view(np.uint64) * GOLDEN_GAMMA)
 
     offsets = np.searchsorted(starts, text_offsets)
     origins = np.repeat(text_offsets[:-1], np.diff(offsets))
-    before = running[starts]
     return Words(
-        hashes=running[ends] - before,
-        stems=~(running[np.minimum(starts + STEM_CHARACTERS, ends)] - before),
+        hashes=np.diff(np.cumsum(parts)[part_offsets[1:] - 1], prepend=np.uint64(0)),
+        stems=~parts[part_offsets[:-1]],
         starts=starts - origins,
         ends=ends - origins,
         offsets=offsets,
