@@ -26,7 +26,7 @@ def initial_weights(n_hidden: int, n_labels: int, random: np.random.Generator) -
     cell[:, :, -1] = np.repeat([0.5, 0.7, 0, 0], n_hidden)
     weights = {
         "embedding": random.normal(0, 0.2, (PADDING + 1, n_hidden)),
-        "cell": cell * _connections(n_hidden),
+        "cell": cell,
         "output": random.normal(0, n_hidden**-0.5, (2, n_labels, n_hidden)),
         "output_bias": np.zeros((n_labels, 1)),
     }
@@ -40,8 +40,9 @@ def label_probabilities(
 
     `tape` gets each step's cell input, activations and new state, for training.
     """
-    embedding, cell, output = weights["embedding"], weights["cell"], weights["output"]
+    embedding, output = weights["embedding"], weights["output"]
     n_hidden, (n_steps, n_lanes) = output.shape[2], symbols.shape
+    cell = weights["cell"] * _connections(n_hidden)
     joined = np.ones((2, 2 * n_hidden + 1, n_lanes), cell.dtype)
     active = np.empty((2, 4 * n_hidden, n_lanes), cell.dtype)
     state, embedded = joined[:, :n_hidden], joined[:, n_hidden:-1]
