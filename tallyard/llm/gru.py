@@ -88,19 +88,20 @@ def loss_and_gradients(
     # First how each new state depends on the cell's sums, then the chain back through the states.
     joined, active, states = map(np.stack, zip(*tape))
     n_hidden = states.shape[2]
+    cell = weights["cell"] * _connections(n_hidden)
     reset, update, recalled, candidate = np.split(active, 4, 2)
     to_candidate = (1 - update) * (abs(candidate) < 1)
     to_reset = to_candidate * recalled * (abs(reset - 0.5) < 0.5)
     to_update = (joined[:, :, :n_hidden] - candidate) * (abs(update - 0.5) < 0.5)
     d_sums = np.concatenate([to_reset, to_update, to_candidate * reset, to_candidate], axis=2)
-    d_states, recurrent = weights["output"].mT @ d_outputs, weights["cell"][:, :, :n_hidden].mT
+    d_states, recurrent = weights["output"].mT @ d_outputs, cell[:, :, :n_hidden].mT
     carried = 0
     for time in reversed(range(len(symbols))):
         d_state = (d_states[time] + carried) * (inputs[time] != PADDING)[:, None]
         d_sums[time] *= np.concatenate([d_state] * 4, axis=1)
         carried = d_state * update[time] + recurrent @ d_sums[time]
 
-    d_embedded = np.moveaxis(weights["cell"][:, :, n_hidden:-1].mT @ d_sums, 2, 0)
+    d_embedded = np.moveaxis(cell[:, :, n_hidden:-1].mT @ d_sums, 2, 0)
     d_embedding = [np.bincount(inputs.ravel(), unit.ravel(), PADDING + 1) for unit in d_embedded]
     return loss, {
         "embedding": np.stack(d_embedding, axis=1).astype(states.dtype),
