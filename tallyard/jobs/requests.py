@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.jobs.ingest import open_audit_log
-from tallyard.operators.lookups import lookup, table_if_few
+from tallyard.operators.lookups import lookup
 from tallyard.operators.reshape import constant_table
 from tallyard.plans.requests import (
     METHODOLOGY_NOTES,
@@ -33,10 +33,6 @@ from tallyard.storage.workspace import new_folder, stage
 # of tiny files.
 EXTRACT_SHELVES = 16
 
-# Up to this many forms, as in a live stream's batch, pick their part of the log and the index while
-# these are scanned. Neither has to be shuffled for them then.
-MAX_FEW_FORMS = 1000
-
 SUMMARY_PREFIX = "total="
 
 _EXTRACT_SCHEMA = """form_id bigint, year int, local_government_area string,
@@ -44,13 +40,14 @@ _EXTRACT_SCHEMA = """form_id bigint, year int, local_government_area string,
 
 
 def answer_and_log(forms: DataFrame, index: DataFrame, log: AuditLog) -> None:
-    """Answer from an `answer_index` the forms that the log does not hold yet, and log them."""
-    answered = log.answered_forms()
-    few = table_if_few(with_question(forms).select("form_id", *QUESTION), MAX_FEW_FORMS)
-    if few is not None:
-        answered = lookup(answered, few, ["form_id"], "semi")
-        index = lookup(index, few, QUESTION, "semi")
-    answers = with_summary(distinct_forms(forms).join(answered, "form_id", "anti"), index)
+    """Answer from an `answer_index` the forms that the log does not hold yet, and log them.
+
+    Staging tells Spark how few the forms are, so that it picks their part of the log and of the
+    index during the scan, without shuffling either.
+    """
+    forms = stage(distinct_forms(forms), "forms")
+    asked = lookup(index, with_question(forms).select(*QUESTION), QUESTION, "semi")
+    answers = with_summary(forms.join(log.answered_among(forms), "form_id", "anti"), asked)
     log.append(
         answers.selectExpr(
             "* EXCEPT (total, years, yoy_pct)",

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyard.operators.reshape import constant_table
-
-# A derived table of up to this many rows may be fetched or broadcast.
+# A derived table of up to this many rows may be broadcast.
 MAX_FEW_ROWS = 50_000
 
 _KEY = "_lookup_key"
@@ -26,26 +24,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn(_KEY, key).join(keyed_table, _KEY, how).drop(_KEY)
 
 
-def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
-    """All rows of a table that has at most `limit`; None for a larger one."""
+def few_rows(table: DataFrame, limit: int) -> list[Row]:
+    """All rows of a table that should be small. More than `limit` raise `ValueError`."""
     head = table.limit(limit + 1).collect()
-    return head if len(head) <= limit else None
+    if len(head) > limit:
+        raise ValueError(f"Expected at most {limit} values of {', '.join(table.columns)}.")
+    return head
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it has at most `MAX_FEW_ROWS`; a larger one stays as it is.
 
     Spark takes an aggregate of a large table to be large, and finds out otherwise only after it
-    has shuffled the other side of the join. So the aggregate is computed and measured first.
+    has shuffled the other side of the join. So the aggregate is counted first.
     """
-    few = table_if_few(table, MAX_FEW_ROWS)
-    return table if few is None else few
-
-
-def table_if_few(table: DataFrame, limit: int) -> DataFrame | None:
-    """`rows_if_few` as a table marked for broadcast. It can hold text and numbers."""
-    rows = rows_if_few(table, limit)
-    if rows is None:
-        return None
-    records = [row.asDict() for row in rows]
-    return F.broadcast(constant_table(table.sparkSession, records, table.schema))
+    is_few = table.limit(MAX_FEW_ROWS + 1).count() <= MAX_FEW_ROWS
+    return F.broadcast(table) if is_few else table

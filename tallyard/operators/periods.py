@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.percentages import percent_change
-from tallyard.operators.lookups import MAX_FEW_ROWS, lookup, rows_if_few
+from tallyard.operators.lookups import few_rows, lookup
+
+# Years have four digits, so a list of them is short.
+MAX_YEARS = 10_000
 
 
 def latest_year(rows: DataFrame, unless: int | None = None) -> Column:
@@ -21,7 +24,7 @@ def earliest_year(rows: DataFrame, unless: int | None = None) -> Column:
 
 def years_of(rows: DataFrame) -> set[int | None]:
     """The distinct years of the rows, for choosing among the folders of a table."""
-    return {row.year for row in rows.select("year").distinct().collect()}
+    return {row.year for row in few_rows(rows.select("year").distinct(), MAX_YEARS)}
 
 
 def in_year(rows: DataFrame, year: int | None = None) -> DataFrame:
@@ -32,17 +35,12 @@ def in_year(rows: DataFrame, year: int | None = None) -> DataFrame:
 def in_latest_year(rows: DataFrame, per: str) -> DataFrame:
     """The rows of each group's own latest year.
 
-    Where groups are few, their years become a plain filter, which lets the scan skip the files
-    of all other years. If they all end in the same year, no join is needed either.
+    Those years are also a plain filter, which lets the scan skip the files of all others.
     """
     latest = rows.groupBy(per).agg(F.expr("max(year) AS year"))
-    few = rows_if_few(latest, MAX_FEW_ROWS)
-    if few is not None:
-        years = sorted({row.year for row in few})
-        rows = rows.where(F.col("year").isin(years))
-        if len(years) <= 1:
-            return rows
-    return lookup(rows, latest, [per, "year"], "semi")
+    years = sorted(years_of(latest) - {None})
+    rows = rows.where(F.col("year").isin(years))
+    return lookup(rows, rows.groupBy(per).agg(F.expr("max(year) AS year")), [per, "year"], "semi")
 
 
 def with_yearly_change(

@@ -1,16 +1,18 @@
 """A Spark session with the settings that the jobs are written for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The sheets compress to a few bytes per row, so this much of a file is already worth a task.
-MIN_SPLIT_BYTES = 512 * 1024
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The sheets compress to a few bytes per row, so this much of a file is already worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
     # Hot join keys, such as the capital area, are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,21 +37,20 @@ def build_session(
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tallyard").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_on_one_machine(spark):
-        _set_if_unset(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
-def is_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
-
-
-def allow_small_splits(spark: SparkSession) -> None:
-    """Let scans split files down to `MIN_SPLIT_BYTES`, unless the session has its own minimum."""
-    _set_if_unset(spark, "spark.sql.files.openCostInBytes", MIN_SPLIT_BYTES)
-
-
-def _set_if_unset(spark: SparkSession, name: str, value: int) -> None:
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

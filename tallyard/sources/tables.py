@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.classes import is_area
 from tallyard.products import OFFENCES, StateProduct
-from tallyard.session import allow_small_splits
 from tallyard.sources import workbooks
 from tallyard.sources.schemas import AREA, PUBLISHED, ddl
 from tallyard.sources.sheets import AGE_SEX, AREA_TOTALS, SHEETS, YOUTH_METRICS, Sheet
@@ -24,9 +23,6 @@ FIGURES = ("measure_count", "rate_per_100000")
 # A lookup table up to this size on disk is broadcast; a larger one is joined by shuffle.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
-# A table up to this size on disk may be a single row group, which only one task can read.
-MAX_DEALT_OUT_BYTES = 128 * 1024 * 1024
-
 
 class SchemaMismatchError(ValueError):
     """A published table lacks a declared column or holds it in another type."""
@@ -40,7 +36,6 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        allow_small_splits(spark)
 
     @abstractmethod
     def typed(self, sheet: Sheet) -> DataFrame:
@@ -132,25 +127,10 @@ class PublishedTables(Tables):
         """Whether the folder has a table."""
         return folders.exists(self.spark, self.path(name))
 
-    def size_in_bytes(self, name: str) -> int:
-        """The size of a published table's files."""
-        return folders.size_in_bytes(self.spark, self.path(name))
-
     def raw(self, name: str) -> DataFrame:
         """A table as published, read with its declared schema."""
         return self.spark.read.schema(ddl(PUBLISHED[name])).parquet(self.path(name))
 
-    def dealt_out(self, name: str, by: str) -> DataFrame:
-        """`raw` for a table whose rows are costly to parse.
-
-        One too small for its scan to occupy the cores is dealt out to them by a column first. A
-        larger one is parsed where it is read, without a shuffle.
-        """
-        rows = self.raw(name)
-        if self.size_in_bytes(name) > MAX_DEALT_OUT_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, by)
-
     def check_columns(self, *names: str) -> None:
         """Raise `SchemaMismatchError` if a table does not hold its declared columns.
 

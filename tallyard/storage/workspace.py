@@ -1,7 +1,5 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,32 +7,20 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.session import is_on_one_machine
 from tallyard.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_first_use = threading.Lock()
 _staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A session on one machine that names none gets a temporary folder. A cluster must name one,
-    because no machine's own disk is visible to all executors or outlives that machine.
+    Where it names none, a folder in its warehouse serves, which all executors share as well.
     """
-    context = spark.sparkContext
-    with _first_use:
-        named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if named:
-            return named
-        if not is_on_one_machine(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        temporary = tempfile.mkdtemp(prefix="tallyard-")
-        folders.discard_at_exit(spark, temporary)
-        context.setCheckpointDir(temporary)
-        return context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return named or folders.join(spark.conf.get("spark.sql.warehouse.dir"), "tallyard-work")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

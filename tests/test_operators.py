@@ -39,9 +39,8 @@ def test_change_is_from_the_previous_year_present(spark):
     )
 
 
-@pytest.mark.parametrize(("last_of_b", "few_rows"), [(2026, 10), (2020, 10), (2026, 1)])
-def test_each_group_has_its_own_latest_year(spark, monkeypatch, last_of_b, few_rows):
-    monkeypatch.setattr(periods, "MAX_FEW_ROWS", few_rows)
+@pytest.mark.parametrize("last_of_b", [2026, 2020])
+def test_each_group_has_its_own_latest_year(spark, last_of_b):
     values = f"('a', 2020), ('a', 2026), ('b', 2019), ('b', {last_of_b}), (NULL, 2026)"
     latest = periods.in_latest_year(spark.sql(f"VALUES {values} AS t (name, year)"), per="name")
     assert_same_rows(latest.collect(), [("a", 2026), ("b", last_of_b), (None, 2026)])
@@ -146,9 +145,7 @@ def fitted_index(spark, cells):
     return {row.period: row["index"] for row in result.collect()}
 
 
-@pytest.mark.parametrize("fetched_patterns", [4096, 0])
-def test_panel_index_matches_the_sums_of_units_and_periods(spark, monkeypatch, fetched_patterns):
-    monkeypatch.setattr(panel_index, "MAX_FETCHED_PATTERNS", fetched_patterns)
+def test_panel_index_matches_the_sums_of_units_and_periods(spark):
     random = Random(5)
     cells = [
         (unit, year, random.randint(1, 10 ** (unit % 4 + 1)))
@@ -188,21 +185,28 @@ def random_vectors(count):
     return [{name: random.random() for name in random.sample("abc", 2)} for _ in range(count)]
 
 
-def test_clusters_settle_from_a_small_sample_whatever_the_partitions(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_VECTORS", 60)
-    rows = clusters_of(spark, random_vectors(200))
+def test_a_small_distant_group_is_found_among_many_whatever_the_partitions(spark):
+    vectors = [*random_vectors(2500), {"a": 9.0}, {"a": 9.1}]
+    rows = clusters_of(spark, vectors)
     assert_settled(rows)
-    assert clusters_of(spark, random_vectors(200), partitions=5) == rows
+    assert [row.id for row in rows if row.cluster == rows[-1].cluster] == [2500, 2501]
+    assert clusters_of(spark, vectors, partitions=5) == rows
 
 
 def test_an_empty_cluster_gets_a_new_centre(spark, monkeypatch):
-    fit = clustering._fit_sample
+    seed = clustering._seed_centres
     monkeypatch.setattr(
-        clustering, "_fit_sample", lambda points, k: np.vstack([fit(points, k - 1), [9, 9, 9]])
+        clustering, "_seed_centres", lambda points, k: np.vstack([seed(points, k - 1), [9, 9, 9]])
     )
     assert_settled(clusters_of(spark, random_vectors(30)))
 
 
+def test_a_list_that_should_be_short_is_refused_rather_than_cut(spark):
+    assert len(lookups.few_rows(spark.range(3), 3)) == 3
+    with pytest.raises(ValueError, match="at most 2"):
+        lookups.few_rows(spark.range(3), 2)
+
+
 def test_few_distinct_vectors_give_few_clusters(spark):
     rows = clusters_of(spark, [{"a": 1.0}, {"b": 1.0}, {"a": 1.0}])
     assert rows[0].cluster == rows[2].cluster == 1 - rows[1].cluster

@@ -82,10 +82,10 @@ def test_replacing_a_table_leaves_no_earlier_partition(spark, configured, tmp_pa
     assert stored.collect() == [(0, 2)]
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_warehouse_serves():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///w"})
+    assert shared_folder(session) == "hdfs:///w/tallyard-work"
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
