@@ -5,8 +5,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-
 # The syllables of three made-up languages.
 SYLLABLES = {
     "aa": "th er on an re he in ed nd ha at en es".split(),
