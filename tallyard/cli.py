@@ -4,13 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Collection, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.jobs.briefing import QualityGateError
 from tallyard.jobs.catalogue import FOLDER_JOBS, JOBS
-from tallyard.jobs.intake import intake_workbooks, parse_manifest
 from tallyard.jobs.refresh import Mode, full_refresh_run
 from tallyard.jobs.requests import answer_request
 from tallyard.plans.catalogue import FOLDER_REPORTS, REPORTS, run_sql
@@ -97,8 +95,6 @@ def _parser() -> argparse.ArgumentParser:
 
     source, store, output = "the published tables", "the store's folder", "the folder to write to"
 
-    command("intake", _intake, manifest="a TOML file that lists the workbooks", output=output)
-
     refresh = command("refresh", _refresh, source=source, output=output)
     refresh.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.FULL)
     refresh.add_argument("--expected-year", type=int, default=EXPECTED_YEAR)
@@ -135,12 +131,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Turn Excel workbooks into published tables."""
-    deliveries = parse_manifest(Path(args.manifest).read_text(encoding="utf-8"))
-    return intake_workbooks(spark, deliveries, args.output)
-
-
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the store and publish a whole release."""
     gate = args.expected_year, args.threshold, args.enforce_gate
