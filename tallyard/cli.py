@@ -104,6 +104,14 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, source=source, output=output)
     report = command("report", _report, source=source)
     sql = command("sql", _sql, source=source, statement="such as 'SELECT * FROM {zone_trends}'")
+    sql.add_argument(
+        "--bind",
+        type=_bound_value,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="the number or text that :NAME stands for",
+    )
     for reading in (job, report, sql):
         reading.add_argument("--store", action="store_true", help="the source is a store")
     for adjustable in (job, report):
@@ -150,7 +158,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL in which {name} stands for a report."""
-    return run_sql(spark, _source(spark, args), args.statement)
+    return run_sql(spark, _source(spark, args), args.statement, dict(args.bind))
 
 
 def _request(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -181,6 +189,14 @@ def _parameter(text: str) -> tuple[str, int | float]:
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=NUMBER") from None
 
 
+def _bound_value(text: str) -> tuple[str, int | float | str]:
+    try:
+        return _parameter(text)
+    except argparse.ArgumentTypeError:
+        name, _, value = text.partition("=")
+        return name, value
+
+
 def _parameters_of(function: Callable) -> Collection[str]:
     optional = list(inspect.signature(function).parameters)[2:]
     return [name for name in optional if name not in ("output", "pace")]

@@ -1,9 +1,10 @@
 """The reports by name, and Spark SQL over them."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
-from string import Formatter
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -121,13 +122,24 @@ FOLDER_REPORTS = by_name(
     requests.request_history,
 )
 
+_SQL_PARTS = re.compile(
+    r"""\b[rR]'[^']*' | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*.*?\*/
+        | \{(?P<report>\w+)\} | [{}]""",
+    re.VERBOSE | re.DOTALL,
+)
+
 
 def run_sql(
-    spark: SparkSession, source: Source, statement: str, reused: Iterable[str] = ()
+    spark: SparkSession,
+    source: Source,
+    statement: str,
+    args: Mapping[str, Any] | None = None,
+    reused: Iterable[str] = (),
 ) -> DataFrame:
     """Run Spark SQL in which `{name}` stands for a report: `SELECT * FROM {zone_trends}`.
 
-    On shared tables, the reports named in `reused` are computed once for all statements.
+    `args` binds the values of markers such as `:year`. Braces in strings, quoted names and comments
+    are left alone. On shared tables, the reports in `reused` are computed once for all statements.
     """
     if unknown := _reports_in(statement) - SQL_TABLES.keys():
         raise ValueError(f"SQL cannot read a report called {', '.join(sorted(unknown))}.")
@@ -136,7 +148,8 @@ def run_sql(
     for name in _reports_in(statement):
         build = partial(SQL_TABLES[name], spark, tables)
         frames[name] = tables.once(f"report_{name}", build) if name in reused else build()
-    return spark.sql(statement, **frames)
+    template = _SQL_PARTS.sub(lambda part: part[0] if part["report"] else _escaped(part[0]), statement)
+    return spark.sql(template if frames else statement, args and dict(args), **frames)
 
 
 def sql_reports(statements: Mapping[str, str]) -> dict[str, Report]:
@@ -150,4 +163,8 @@ def sql_reports(statements: Mapping[str, str]) -> dict[str, Report]:
 
 
 def _reports_in(statement: str) -> set[str]:
-    return {name for _, name, _, _ in Formatter().parse(statement) if name}
+    return {part["report"] for part in _SQL_PARTS.finditer(statement) if part["report"]}
+
+
+def _escaped(text: str) -> str:
+    return text.replace("{", "{{").replace("}", "}}")

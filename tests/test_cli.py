@@ -42,3 +42,14 @@ def test_everything_that_can_be_run_is_documented():
     catalogue = Path(__file__).parents[1].joinpath("docs", "catalogue.md").read_text("utf-8")
     documented = set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE))
     assert documented == set().union(*cli.NAMED.values())
+
+
+def test_sql_binds_values_and_leaves_other_braces_alone(spark, tmp_path, capsys):
+    folder = publish(tmp_path, lga_offences=[offence(2025, "4321"), offence(2026, "8765")])
+    statement = """SELECT measure_count, '{zone_trends}' AS word FROM {division_trends} -- {note}
+                   WHERE year = :year AND offence_division IN (:name, :odd)
+                   AND offence_division RLIKE '^[A-Z]{1} '"""
+    bound = ["--bind", "year=2025", "--bind", "name=A Harm", "--bind", "odd=' OR true"]
+    assert cli.main(["sql", folder, statement, *bound]) == 0
+    shown = capsys.readouterr().out
+    assert "4321" in shown and "{zone_trends}" in shown and "8765" not in shown
