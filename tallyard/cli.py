@@ -23,6 +23,7 @@ from tallyard.plans.requests import (
 from tallyard.session import build_session
 from tallyard.sources.store import Store
 from tallyard.sources.tables import Source
+from tallyard.sources.workbooks import Layout
 from tallyard.storage.formats import write_csv
 from tallyard.streaming.catalogue import STREAMS
 from tallyard.streaming.running import Pace
@@ -100,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--expected-year", type=int, default=EXPECTED_YEAR)
     refresh.add_argument("--threshold", type=float, default=PUBLISH_THRESHOLD)
     refresh.add_argument("--enforce-gate", action="store_true", help="stop below the threshold")
+    refresh.add_argument("--national-periods", type=int, default=Layout.n_periods)
+    refresh.add_argument("--national-year", type=int, default=Layout.last_year)
 
     job = command("job", _job, source=source, output=output)
     report = command("report", _report, source=source)
@@ -142,7 +145,8 @@ def _parser() -> argparse.ArgumentParser:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the store and publish a whole release."""
     gate = args.expected_year, args.threshold, args.enforce_gate
-    return full_refresh_run(spark, args.source, args.output, args.mode, *gate)
+    layout = Layout(n_periods=args.national_periods, last_year=args.national_year)
+    return full_refresh_run(spark, args.source, args.output, args.mode, *gate, layout)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -43,4 +43,6 @@ JOBS = by_name(
     dashboard.area_map_records,
     star.star_schema_load,
     star.star_offence_dimension,
+    star.star_offence_facts,
+    star.star_summary_views,
 )

@@ -21,7 +21,7 @@ from tallyard.storage.formats import read_json, write_csv, write_json, write_par
 from tallyard.storage.workspace import new_folder
 
 ZONE_NOTE = "Metropolitan and regional are groupings made for analysis, not official geography."
-SOURCE_NOTE = "Published aggregates only. The source catalogue names publishers and licences."
+SOURCE_NOTE = "Published aggregates only. The dataset 'sources' names publishers and licences."
 
 
 def extract_reports(
@@ -87,7 +87,8 @@ def dashboard_json_payload(
     Each dataset has a folder of its own, so a page loads only what it shows.
     """
     folder = output or new_folder(spark, "payload")
-    reports = {**sql_reports(PAYLOAD), "product_caveats": _product_caveats, "about": _about}
+    notes = {"product_caveats": _product_caveats, "sources": _sources, "about": _about}
+    reports = sql_reports(PAYLOAD) | notes
     tables = share_tables(spark, source)
     views = [partial(quality.quality_profile, spark), *COMMON_VIEWS]
     tables.while_staging(views, lambda: write_reports(tables, reports, folder, write_json))
@@ -115,6 +116,10 @@ def _product_caveats(spark: SparkSession, source: Source) -> DataFrame:
     return constant_table(spark, [asdict(product) for product in PRODUCTS], schema)
 
 
+def _sources(spark: SparkSession, source: Source) -> DataFrame:
+    return open_tables(spark, source).sources().drop("fetch_id")
+
+
 def _about(spark: SparkSession, source: Source) -> DataFrame:
     return (
         open_tables(spark, source)

@@ -10,13 +10,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.jobs.ingest import flagged, with_caveat
 from tallyard.jobs.star import Star, fact_name, summary, view_name, write_star_schema
+from tallyard.operators.aggregates import sum_by
 from tallyard.operators.reshape import stack
-from tallyard.products import PRODUCTS, STATE_PRODUCTS, UNIQUE_OFFENDERS
+from tallyard.products import PRODUCTS, STATE_PRODUCTS
 from tallyard.sources.audit_log import LOG_COLUMNS
 from tallyard.sources.sheets import AREA_TOTALS, SHEETS
-from tallyard.sources.store import NATIONAL_SUBSETS
-from tallyard.sources.tables import PublishedTables, Tables
+from tallyard.sources.store import national_subsets
+from tallyard.sources.tables import FIGURES, PublishedTables, Tables
 from tallyard.storage.workspace import new_folder
 
 SETTINGS_PREFIX = "spark.tallyard.warehouse."
@@ -34,49 +36,61 @@ def warehouse_options(spark: SparkSession) -> dict[str, str] | None:
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    return {**DEFAULT_OPTIONS, **options} if options.get("url") else None
-
-
-def warehouse_tables(tables: Tables, star: Star, audit_entries: DataFrame) -> dict[str, DataFrame]:
-    """What a warehouse receives. Summaries go as tables, so that no SQL dialect is assumed."""
-    totals = tables.non_blank(AREA_TOTALS)
-    national = star[fact_name(UNIQUE_OFFENDERS)]
-    return {
-        **star,
-        **{view_name(p): summary(p, star[fact_name(p)]) for p in PRODUCTS},
-        **{p.detail_table: tables.non_blank(SHEETS[p.detail_table]) for p in STATE_PRODUCTS},
-        **{p.totals_table: totals.where(totals.product == p.name) for p in STATE_PRODUCTS},
-        **{name: national.where(condition) for name, condition in NATIONAL_SUBSETS.items()},
-        "data_requests": audit_entries.select(*LOG_COLUMNS),
-    }
+    if not options.get("url"):
+        _log.info("No warehouse is loaded because %surl is not set.", SETTINGS_PREFIX)
+        return None
+    return DEFAULT_OPTIONS | options
+
+
+def star_tables(star: Star) -> dict[str, DataFrame]:
+    """The star schema with its summaries, which go as tables so that no SQL dialect is assumed."""
+    return {**star, **{view_name(p): summary(p, star[fact_name(p)]) for p in PRODUCTS}}
 
 
-def copy_to_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame]) -> bool:
-    """Replace the tables in the session's warehouse, and tell whether there is one.
+def analytical_tables(
+    tables: Tables, audit_entries: DataFrame, with_detail: bool = False
+) -> dict[str, DataFrame]:
+    """Statewide sums, flagged area totals, national subsets with their caveat, and the audit log.
 
-    A warehouse that is configured but cannot be written to is an error, not a skip.
+    The suburb-level tables are only sent `with_detail`, because a database takes its rows through
+    a few connections however large the cluster is.
     """
-    options = warehouse_options(spark)
-    if options is None:
-        _log.info("No warehouse is loaded because %surl is not set.", SETTINGS_PREFIX)
-        return False
-    url = options.pop("url")
+    totals, national = flagged(tables, AREA_TOTALS), with_caveat(tables.national())
+    chosen = {"data_requests": audit_entries.select(*LOG_COLUMNS)}
+    for product in STATE_PRODUCTS:
+        cells = tables.statewide(product)
+        chosen[f"statewide_{product.column}"] = sum_by(cells, cells.drop(*FIGURES).columns, FIGURES)
+        own_totals = totals.where(totals.product == product.name)
+        chosen[product.totals_table] = own_totals.drop("product_table")
+        if with_detail:
+            chosen[product.detail_table] = tables.non_blank(SHEETS[product.detail_table])
+    subsets = national_subsets(tables.layout)
+    return chosen | {name: national.where(condition) for name, condition in subsets.items()}
+
+
+def copy_to_warehouse(tables: Mapping[str, DataFrame], options: Mapping[str, str]) -> None:
+    """Replace the tables in a warehouse. One that cannot be written to is an error, not a skip."""
+    properties = {name: value for name, value in options.items() if name != "url"}
     for name, rows in tables.items():
-        rows.write.jdbc(url, name, mode="overwrite", properties=options)
-    return True
+        # Limiting the connections would otherwise limit the tasks that compute the rows as well.
+        rows.hint("rebalance").write.jdbc(options["url"], name, "overwrite", properties)
 
 
 def external_warehouse_load(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, with_detail: bool = False
 ) -> DataFrame:
     """Build the star schema in `output` and copy it, with the other tables, to the warehouse.
 
-    Returns each table's size and whether it was 'loaded' or 'skipped'.
+    Returns each table's size and whether it was 'loaded' or 'skipped'. Without a warehouse the
+    call starts no job and builds no star; its result is then a dry run over the other tables.
     """
+    options = warehouse_options(spark)
     published = PublishedTables(spark, folder)
-    star = write_star_schema(published, output or new_folder(spark, "star"))
-    tables = warehouse_tables(published, star, published.raw("data_requests"))
-    status = "loaded" if copy_to_warehouse(spark, tables) else "skipped"
+    tables = analytical_tables(published, published.raw("data_requests"), with_detail)
+    if options:
+        tables |= star_tables(write_star_schema(published, output or new_folder(spark, "star")))
+        copy_to_warehouse(tables, options)
+    status = "loaded" if options else "skipped"
     return stack(
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"'{status}' AS status")
         for name, rows in tables.items()

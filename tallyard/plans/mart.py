@@ -28,7 +28,6 @@ from tallyard.sources.tables import FIGURES, Source, open_tables
 from tallyard.sources.workbooks import (
     HOME_SHEET,
     PERSONS,
-    STATE_TOTALS,
     STATES_LATEST,
     TREND,
     YOUTH,
@@ -73,7 +72,6 @@ NATIONAL_TRENDS = {
     "Home youth trend": f"{YOUTH} AND jurisdiction = '{HOME_STATE}'",
 }
 NATIONAL_DATASETS = {
-    "State totals": STATE_TOTALS,
     "Home sex": f"source_table = '{HOME_SHEET}' AND year_end = latest_year_end",
     "Youth by state": f"{YOUTH} AND year_end = latest_year_end",
     "Home principal offence": (
@@ -142,7 +140,8 @@ def mart_area_datasets(spark: SparkSession, source: Source) -> DataFrame:
     zones = areas.zone_trends(spark, tables).selectExpr(
         "year", "metro_regional", "measure_count", "avg_rate AS rate_per_100000"
     )
-    latest_change = in_year(areas.area_yoy(spark, tables)).drop("yoy_rate")
+    changes = tables.once("report_area_yoy", partial(areas.area_yoy, spark, tables))
+    latest_change = in_year(changes).drop("yoy_rate")
     return _in_mart_order(
         products_by_area.where("measure_count IS NOT NULL"),
         _dataset("Metro regional recorded offences", OFFENCES, zones),
@@ -172,7 +171,8 @@ def mart_offender_datasets(spark: SparkSession, source: Source) -> DataFrame:
 
 def mart_national_datasets(spark: SparkSession, source: Source) -> DataFrame:
     """The six datasets on unique offenders, from one pass over the national records."""
-    records = open_tables(spark, source).national()
+    tables = open_tables(spark, source)
+    records = tables.national()
     line = [*national.SHEET, "principal_offence"]
     compared = (
         records.where(f"offence_level = 'total' OR ({NATIONAL_DATASETS['Home principal offence']})")
@@ -184,7 +184,8 @@ def mart_national_datasets(spark: SparkSession, source: Source) -> DataFrame:
             measure=national.COUNT,
         )
     )
-    conditions = {name: F.expr(condition) for name, condition in NATIONAL_DATASETS.items()}
+    datasets = {"State totals": tables.layout.state_totals, **NATIONAL_DATASETS}
+    conditions = {name: F.expr(condition) for name, condition in datasets.items()}
     return with_memberships(compared, "dataset", conditions).selectExpr(
         "dataset",
         f"'{UNIQUE_OFFENDERS.name}' AS product",

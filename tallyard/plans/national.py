@@ -18,14 +18,12 @@ from tallyard.sources import workbooks
 from tallyard.sources.tables import PublishedTables, Source, open_tables
 from tallyard.sources.workbooks import (
     HOME_SHEET,
-    LATEST_PERIOD,
     NATION_SHEET,
     PERSONS,
-    PREVIOUS_PERIOD,
-    STATE_TOTALS,
     STATES_SHEET,
     YOUTH,
     YOUTH_SHEET,
+    Layout,
 )
 
 COUNT, RATE = "offender_count", "rate_per_100000_age_10_plus"
@@ -47,10 +45,11 @@ def national_label_normalise(spark: SparkSession, folder: str) -> DataFrame:
     return understood.withColumn("year_end", year_end("financial_year"))
 
 
-def national_layout_check(spark: SparkSession, folder: str) -> DataFrame:
+def national_layout_check(
+    spark: SparkSession, folder: str, n_periods: int = Layout.n_periods
+) -> DataFrame:
     """Whether each expected sheet of each release can be read, and if not, why."""
-    published = PublishedTables(spark, folder)
-    return workbooks.sheet_layouts(published.raw("sheet_rows"), published.aliases())
+    return PublishedTables(spark, folder, Layout(n_periods)).sheet_layouts()
 
 
 def jurisdiction_ranking(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,7 +57,8 @@ def jurisdiction_ranking(spark: SparkSession, source: Source) -> DataFrame:
 
     Ties share a rank. The nation and states without the figure are listed but not ranked.
     """
-    records = open_tables(spark, source).national().where(f"({STATE_TOTALS}) OR ({YOUTH})")
+    tables = open_tables(spark, source)
+    records = tables.national().where(f"({tables.layout.state_totals}) OR ({YOUTH})")
     figure = F.expr(f"IF(jurisdiction = '{NATION}', NULL, IF({YOUTH}, {COUNT}, {RATE}))")
     ranking = Window.partitionBy("release_id", "age_group")
     rank = F.rank().over(ranking.orderBy(figure.desc()))
@@ -106,10 +106,11 @@ def national_principal_offences(spark: SparkSession, source: Source) -> DataFram
 
     Printed cells are adjusted for confidentiality, so the total is never recomputed from them.
     """
-    records = open_tables(spark, source).national()
-    latest = records.where(
+    tables = open_tables(spark, source)
+    latest = tables.national().where(
         f"""source_table IN ('{NATION_SHEET}', '{STATES_SHEET}')
-            AND financial_year = '{LATEST_PERIOD}' AND offence_level IN ('division', 'total')"""
+            AND financial_year = '{tables.layout.period()}'
+            AND offence_level IN ('division', 'total')"""
     )
     order = Window.partitionBy(*SHEET, "jurisdiction").orderBy(
         F.expr("offence_level = 'total'"), F.desc(COUNT), "principal_offence"
@@ -122,13 +123,14 @@ def national_principal_offences(spark: SparkSession, source: Source) -> DataFram
 
 def home_vs_nation(spark: SparkSession, source: Source) -> DataFrame:
     """The home state against the nation: share, rate index, yearly change and youth share."""
-    home = _total_of(STATES_SHEET, HOME_STATE, LATEST_PERIOD)
-    nation = _total_of(NATION_SHEET, NATION, LATEST_PERIOD)
-    home_before = _total_of(HOME_SHEET, HOME_STATE, PREVIOUS_PERIOD)
-    home_youth = _total_of(YOUTH_SHEET, HOME_STATE, LATEST_PERIOD)
+    tables = open_tables(spark, source)
+    latest, previous = tables.layout.period(), tables.layout.period(years_back=1)
+    home = _total_of(STATES_SHEET, HOME_STATE, latest)
+    nation = _total_of(NATION_SHEET, NATION, latest)
+    home_before = _total_of(HOME_SHEET, HOME_STATE, previous)
+    home_youth = _total_of(YOUTH_SHEET, HOME_STATE, latest)
     figures = (
-        open_tables(spark, source)
-        .national()
+        tables.national()
         .where(f"offence_level = 'total' AND sex = '{PERSONS}'")
         .where(" OR ".join([home, nation, home_before, home_youth]))
         .groupBy("release_id")
@@ -144,7 +146,7 @@ def home_vs_nation(spark: SparkSession, source: Source) -> DataFrame:
     )
     return figures.where("has_both").select(
         "release_id",
-        F.lit(LATEST_PERIOD).alias("financial_year"),
+        F.lit(latest).alias("financial_year"),
         "home_offenders",
         "home_rate",
         "nation_offenders",

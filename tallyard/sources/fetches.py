@@ -9,6 +9,19 @@ from tallyard.operators.ranking import top_n
 MAX_INCOMPLETE_BYTES = 1000
 IS_COMPLETE = f"bytes > {MAX_INCOMPLETE_BYTES}"
 
+CATALOGUE_SCHEMA = {
+    "source_key": "string",
+    "dataset_name": "string",
+    "local_filename": "string",
+    "bytes": "bigint",
+    "catalogue_url": "string",
+    "publisher": "string",
+    "licence": "string",
+    "reporting_period": "string",
+    "publication_date": "date",
+    "fetch_id": "bigint",
+}
+
 
 def delivered(fetches: DataFrame) -> DataFrame:
     """The fetches that found something, with its size in `bytes`."""
@@ -23,3 +36,9 @@ def kept_fetches(deliveries: DataFrame, per: str) -> DataFrame:
     ]
     order = [*first_complete, F.desc("fetched_at"), F.desc("fetch_id")]
     return top_n(deliveries, [per], order, 1).drop("rank_no")
+
+
+def source_records(fetches: DataFrame) -> DataFrame:
+    """The provenance of the fetch that stands for each source, under `CATALOGUE_SCHEMA`."""
+    kept = kept_fetches(delivered(fetches).drop("body"), per="source_key")
+    return kept.withColumnRenamed("file_name", "local_filename").select(*CATALOGUE_SCHEMA)

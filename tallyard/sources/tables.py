@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from tallyard.functions.classes import is_area
 from tallyard.products import OFFENCES, StateProduct
 from tallyard.sources import workbooks
+from tallyard.sources.csv_sheets import LOCATION_TYPE_SCHEMA, parse_csv_bodies
+from tallyard.sources.fetches import delivered, kept_fetches, source_records
 from tallyard.sources.schemas import AREA, PUBLISHED, ddl
 from tallyard.sources.sheets import AGE_SEX, AREA_TOTALS, SHEETS, YOUTH_METRICS, Sheet
+from tallyard.sources.workbooks import Layout
 from tallyard.storage import folders
+from tallyard.storage.formats import empty_table
 
 FIGURES = ("measure_count", "rate_per_100000")
+LOCATION_COLUMNS = ("year", AREA, "location_type", "offence_count")
 
 # A lookup table up to this size on disk is broadcast; a larger one is joined by shuffle.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -34,6 +39,9 @@ class Tables(ABC):
     # Whether the tables lie typed on disk, so that reading them again repeats no cleaning.
     is_stored = False
 
+    # The edition of the national workbooks.
+    layout: Layout
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
@@ -53,6 +61,14 @@ class Tables(ABC):
     def national_printed(self) -> DataFrame:
         """The national records as printed, reprints included."""
 
+    @abstractmethod
+    def sources(self) -> DataFrame:
+        """Publisher, licence, dates and catalogue link of each source; none without downloads."""
+
+    @abstractmethod
+    def location_types(self) -> DataFrame:
+        """Offences by area and kind of place, from the fetch that stands for each source."""
+
     def national(self) -> DataFrame:
         """The national records, one per key."""
         return workbooks.first_printed(self.national_printed())
@@ -115,9 +131,10 @@ class Tables(ABC):
 class PublishedTables(Tables):
     """A folder of published tables, `<name>.parquet` each, cleaned while they are read."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
         super().__init__(spark)
         self.folder = str(folder)
+        self.layout = layout
 
     def path(self, name: str) -> str:
         """Where a published table lies; a single file or a folder of files."""
@@ -159,8 +176,26 @@ class PublishedTables(Tables):
         """The spellings under which the workbooks print jurisdictions and sexes."""
         return broadcast_if_small(self.raw("label_aliases"), self.path("label_aliases"))
 
+    def sheet_layouts(self) -> DataFrame:
+        """Whether each national sheet can be read, and how many headers it has."""
+        return workbooks.sheet_layouts(self.raw("sheet_rows"), self.aliases(), self.layout)
+
     def national_printed(self) -> DataFrame:
-        return workbooks.printed_records(self.raw("sheet_rows"), self.aliases())
+        return workbooks.printed_records(self.raw("sheet_rows"), self.aliases(), self.layout)
+
+    def fetches(self) -> DataFrame:
+        """The record of downloads, which a folder need not have."""
+        if self.holds("source_files"):
+            return self.raw("source_files")
+        return empty_table(self.spark, ddl(PUBLISHED["source_files"]))
+
+    def sources(self) -> DataFrame:
+        return source_records(self.fetches())
+
+    def location_types(self) -> DataFrame:
+        files = kept_fetches(delivered(self.fetches()), per="source_key")
+        schema = {name: LOCATION_TYPE_SCHEMA[name] for name in LOCATION_COLUMNS}
+        return parse_csv_bodies(files, schema).select(*LOCATION_COLUMNS)
 
 
 Source = str | Tables

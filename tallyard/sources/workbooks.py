@@ -9,6 +9,8 @@ of rows. One aggregate notes the little that later rows need to know of each blo
 outline is joined back to the rows, which can then be read one by one anywhere.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ from tallyard.products import HOME_STATE, NATION
 NATION_SHEET, STATES_SHEET, HOME_SHEET, YOUTH_SHEET = "Table 1", "Table 6", "Table 8", "Table 20"
 EXPECTED_SHEETS = (NATION_SHEET, STATES_SHEET, HOME_SHEET, YOUTH_SHEET)
 HEADER_ROW = 5
-PERIOD_COLUMNS, JURISDICTION_COLUMNS = 17, 8
-LATEST_PERIOD, PREVIOUS_PERIOD = "2024–25", "2023–24"
 PERSONS, ALL_AGES, YOUTH_AGES = "Persons", "All ages 10+", "Youth 10-17"
 
 BLOCK_ROWS = 512
@@ -55,18 +55,40 @@ RECORD_SCHEMA = {
 # Conditions that pick the published subsets out of the records.
 STATES_LATEST = f"source_table = '{STATES_SHEET}'"
 TREND = f"source_table IN ('{NATION_SHEET}', '{HOME_SHEET}') AND offence_level = 'total'"
-STATE_TOTALS = (
-    f"source_table IN ('{NATION_SHEET}', '{STATES_SHEET}') AND offence_level = 'total' "
-    f"AND financial_year = '{LATEST_PERIOD}'"
-)
 YOUTH = f"source_table = '{YOUTH_SHEET}'"
 
 _BLOCK = f"row_idx DIV {BLOCK_ROWS} AS block"
 _BY_STATE = f"sheet = '{STATES_SHEET}'"
-_COUNT_COLUMNS = f"IF({_BY_STATE}, {JURISDICTION_COLUMNS}, {PERIOD_COLUMNS})"
 _IS_DATA_ROW = f"row_idx > {HEADER_ROW} + IF({_BY_STATE}, 1, 0)"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What changes from one edition to the next: the columns read, and the year it ends with."""
+
+    n_periods: int = 17
+    n_jurisdictions: int = 8
+    last_year: int = 2025
+
+    def period(self, years_back: int = 0) -> str:
+        """The edition's last financial year, or an earlier one, as it is printed."""
+        end = self.last_year - years_back
+        return f"{end - 1}–{end % 100:02d}"
+
+    @property
+    def state_totals(self) -> str:
+        """The condition that picks the latest total of each jurisdiction out of the records."""
+        return (
+            f"source_table IN ('{NATION_SHEET}', '{STATES_SHEET}') AND offence_level = 'total' "
+            f"AND financial_year = '{self.period()}'"
+        )
+
+    @property
+    def count_columns(self) -> str:
+        """SQL for the number of count columns of a `sheet`."""
+        return f"IF({_BY_STATE}, {self.n_jurisdictions:d}, {self.n_periods:d})"
+
+
 def heading_cells(rows: DataFrame) -> DataFrame:
     """The cells that can hold a heading, as `position` and `raw_text`.
 
@@ -100,7 +122,7 @@ def with_meaning(headings: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def sheet_layouts(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def sheet_layouts(rows: DataFrame, aliases: DataFrame, layout: Layout) -> DataFrame:
     """For each release and expected sheet: its size, its headers and whether it can be read."""
     found = (
         _blocks(rows, aliases)
@@ -116,16 +138,16 @@ def sheet_layouts(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return found.selectExpr(
         "* EXCEPT (first_total)",
         f"""CASE WHEN row_count = 0 THEN 'missing'
-                 WHEN headers_found < {_COUNT_COLUMNS} THEN 'bad_header'
+                 WHEN headers_found < {layout.count_columns} THEN 'bad_header'
                  WHEN sheet = '{NATION_SHEET}' AND first_total IS NULL THEN 'no_total'
                  ELSE 'ok' END AS status""",
     )
 
 
-def printed_records(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def printed_records(rows: DataFrame, aliases: DataFrame, layout: Layout) -> DataFrame:
     """Every record of the usable sheets with its `row_idx`, reprints included."""
     rows = rows.where(F.col("sheet").isin(*EXPECTED_SHEETS)).where(f"row_idx >= {HEADER_ROW}")
-    cells = _record_rows(rows, _outline(_blocks(rows, aliases))).selectExpr(
+    cells = _record_rows(rows, _outline(_blocks(rows, aliases), layout)).selectExpr(
         "*",
         # The nation's divisions are taken for the last period only.
         f"inline(IF({_BY_STATE} OR offence_level = 'total', header, slice(header, -1, 1)))",
@@ -135,7 +157,7 @@ def printed_records(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         "row_idx",
         "workbook AS source_workbook",
         "sheet AS source_table",
-        f"IF({_BY_STATE}, '{LATEST_PERIOD}', heading) AS financial_year",
+        f"IF({_BY_STATE}, '{layout.period()}', heading) AS financial_year",
         f"""CASE sheet WHEN '{NATION_SHEET}' THEN '{NATION}'
                        WHEN '{HOME_SHEET}' THEN '{HOME_STATE}'
                        WHEN '{STATES_SHEET}' THEN heading ELSE section END AS jurisdiction""",
@@ -195,20 +217,21 @@ def _blocks(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return blocks.withColumn("header", F.expr(first_of_each))
 
 
-def _outline(blocks: DataFrame) -> DataFrame:
+def _outline(blocks: DataFrame, layout: Layout) -> DataFrame:
     """Per block of a usable sheet: count columns, first total and the sections in force."""
     sheet = Window.partitionBy("release_id", "sheet").orderBy("block")
     all_blocks = sheet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_blocks = sheet.rowsBetween(Window.unboundedPreceding, -1)
+    count_headers = F.expr(f"slice(header, 1, {layout.count_columns})")
     return (
         blocks.withColumns(
             {
-                "header": F.max(F.expr(f"slice(header, 1, {_COUNT_COLUMNS})")).over(all_blocks),
+                "header": F.max(count_headers).over(all_blocks),
                 "first_total": F.min("first_total").over(all_blocks),
                 "carried_section": F.max(F.array_max("sections")).over(earlier_blocks),
             }
         )
-        .where(f"size(header) = {_COUNT_COLUMNS}")
+        .where(f"size(header) = {layout.count_columns}")
         .where(f"sheet != '{NATION_SHEET}' OR first_total IS NOT NULL")
         .withColumn(
             "rate_offset", F.expr("array_max(header.position) - array_min(header.position) + 1")
