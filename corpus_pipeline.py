@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.bpe import encode_texts
-from tallyard.llm.corpus import packed, read_table
+from tallyard.llm.corpus import packed, read_table, unpacked
 from tallyard.llm.language_id import identify_languages, train_language_model
 from tallyard.llm.line_dedup import remove_duplicate_lines
 from tallyard.llm.mixing import curriculum, with_word_sizes
@@ -32,15 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     identified = identify_languages(packed(docs, [], F.col("text")), model)
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return accepted.select(filled.alias("row")).select("row.*")
+    return unpacked(accepted.withColumn("row", filled))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated and nearly repeated lines, and drop the documents that have no others."""
-    cut = remove_duplicate_lines(packed(docs, ["text"], F.col("doc_id"), F.col("text")))
+    cut = remove_duplicate_lines(packed(docs, [], F.col("doc_id"), F.col("text")))
     was_emptied = (F.col("n_exact") + F.col("n_near") > 0) & ~F.col("kept_text").rlike(r"\S")
-    rows = cut.where(~was_emptied).select("row.*", F.col("kept_text").alias("text"))
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    shortened = F.col("row").withField("text", F.col("kept_text"))
+    rows = unpacked(cut.where(~was_emptied).withColumn("row", shortened))
+    return rows.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     sized = with_word_sizes(packed(docs, [], F.col("doc_id"), F.col("source"), F.col("text")))
     draws = curriculum(sized.drop("text"), mix_plan(sized))
-    return draws.where(2 * F.col("taken") >= F.col("size")).select("row.*")
+    return unpacked(draws.where(2 * F.col("taken") >= F.col("size")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

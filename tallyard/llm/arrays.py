@@ -29,8 +29,8 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence, 0 for an empty one. The sequences must fill `values`."""
-    kind = np.int64 if values.dtype == bool else values.dtype
-    totals = np.zeros((len(offsets) - 1, *values.shape[1:]), kind)
+    kind = np.result_type(values, np.int64)
+    totals = np.zeros(len(offsets) - 1, kind)
     filled = np.flatnonzero(np.diff(offsets))
     if len(filled):
         totals[filled] = np.add.reduceat(values, offsets[filled], dtype=kind)

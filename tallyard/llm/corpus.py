@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyard.session import with_setting
 from tallyard.storage import folders
 from tallyard.storage.workspace import short_lived_staging
 
@@ -47,11 +48,17 @@ def document_key() -> list[Column]:
 def packed(docs: DataFrame, replaced: list[str], *columns: Column) -> DataFrame:
     """The `columns` beside a struct `row` of all input columns but the `replaced` ones.
 
-    An operator can then name its working columns freely, and unpack `row.*` at the end.
+    An operator can then name its working columns freely, and call `unpacked` at the end.
     """
     return docs.drop(*replaced).select(F.struct("*").alias("row"), *columns)
 
 
+def unpacked(rows: DataFrame, *results: Column | str) -> DataFrame:
+    """The columns in `row`, then the results, which are worked out first so as not to see those."""
+    computed = rows.select("row", *results)
+    return computed.select("row.*", *computed.columns[1:])
+
+
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[None]:
     """A block that leaves nothing on disk but the tables that it stages as `lasting`.
@@ -59,13 +66,8 @@ def working_space(spark: SparkSession) -> Iterator[None]:
     Shuffle files go as soon as the table that they were written for is staged. Otherwise they
     would stay until a garbage collection, and a job's shuffles would need disk all at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with short_lived_staging(spark):
-            yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    with with_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"), short_lived_staging(spark):
+        yield
 
 
 def sample_per_label(rows: DataFrame, label: Column, draw: Column, quota: int) -> DataFrame:
@@ -82,4 +84,4 @@ def sample_per_label(rows: DataFrame, label: Column, draw: Column, quota: int) -
     shares = F.create_map(*(F.lit(x) for name, n in counts for x in (name, (2 * quota + 30) / n)))
     thinned = rows.where(draw / 2.0**64 + 0.5 <= shares[label])
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    return packed(thinned, [], place.alias("place")).where(F.col("place") <= quota).select("row.*")
+    return unpacked(packed(thinned, [], place.alias("place")).where(F.col("place") <= quota))

@@ -7,7 +7,6 @@ template's key phrases. All this happens within a row, in Spark's own functions:
 shuffled, and no document waits for another.
 """
 
-import json
 import math
 import re
 from collections import defaultdict
@@ -16,9 +15,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import ascii_lower, packed, whole_text
+from tallyard.llm.corpus import ascii_lower, packed, unpacked, whole_text
 from tallyard.llm.license_templates import TEMPLATES, Template
 from tallyard.operators.evaluation import with_column_once
+from tallyard.operators.reshape import constant
 
 # Words are divided by all ASCII characters but digits and small letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -71,13 +71,13 @@ def scan_licenses(
         lambda vote: _verified(F.col("words"), vote, entry_of(vote), min_coverage),
     )
     rows = with_column_once(rows, "licenses", F.sort_array(F.array_compact(matches)))
-    return rows.select("row.*", F.size("words").cast("long").alias("n_words"), "licenses")
+    return unpacked(rows, F.size("words").cast("long").alias("n_words"), "licenses")
 
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """The smoothed inverse document frequency of each given word, over all documents."""
     # The empty string is no word, so it can stand for the document itself.
-    known = _constant(sorted(vocabulary), "array<string>")
+    known = constant(sorted(vocabulary), "array<string>")
     present = F.array_append(F.array_intersect(_words(whole_text()), known), "")
     counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
     n_docs = counts.get("", 0)
@@ -119,12 +119,12 @@ def _index(
                 "shares": {word: rarity[word] / total for word in distinct},
             }
         )
-    return _constant(entries, f"array<{_ENTRY}>"), postings
+    return constant(entries, f"array<{_ENTRY}>"), postings
 
 
 def _votes(words: Column, postings: Mapping[str, list[int]]) -> Column:
     """The votes of all indexed words, sorted so that those that agree are neighbours."""
-    lookup = _constant(postings, "map<string, array<bigint>>")
+    lookup = constant(postings, "map<string, array<bigint>>")
 
     def cast_by(word: Column, place: Column) -> Column:
         return F.when(word.isin(*postings), F.transform(lookup[word], lambda vote: vote + place))
@@ -155,8 +155,3 @@ def _verified(words: Column, vote: Column, entry: Column, min_coverage: float) -
     )
     has_key_phrases = F.forall(entry["key_phrases"], lambda phrase: spaced.contains(phrase))
     return F.when(has_key_phrases & (F.round(coverage, 9) >= min_coverage), match)
-
-
-def _constant(value: list | Mapping, sql_type: str) -> Column:
-    """A nested literal. The optimizer parses it once, before any task starts."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import portions, ranges, run_offsets
 from tallyard.llm.batches import Columns, map_groups, numbers
-from tallyard.llm.corpus import DOCUMENT_KEY, document_key, packed, whole_text, working_space
+from tallyard.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    packed,
+    unpacked,
+    whole_text,
+    working_space,
+)
 from tallyard.llm.edit_distance import MAX_EDITS, bigram_parities, within_edits
 from tallyard.llm.texts import code_points
 from tallyard.operators.evaluation import with_column_once
@@ -230,8 +237,8 @@ def _rebuilt(docs: DataFrame, by_document: DataFrame) -> DataFrame:
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
     staying = F.sort_array(F.concat(F.array_except(first, near), blank))
     kept_text = F.array_join(F.transform(staying, lambda at: lines[at]), "\n")
-    return rows.select(
-        "row.*",
+    return unpacked(
+        rows,
         F.when(F.col("text").isNotNull(), kept_text).alias("kept_text"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(first) - F.size(blank)).cast("long").alias("n_exact"),

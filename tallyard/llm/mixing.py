@@ -9,7 +9,7 @@ Sorting all draws by that time interleaves the sources as their schedules ask.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import SPACED_WORD, packed, whole_text
+from tallyard.llm.corpus import SPACED_WORD, packed, unpacked, whole_text
 from tallyard.storage.workspace import stage
 
 DRAW_COLUMNS = ["epoch", "taken", "position"]
@@ -51,7 +51,7 @@ def with_targets(sources: DataFrame, total_share: float, max_epochs: float) -> D
         sources, ["target"], weight.alias("weight"), ceiling.alias("ceiling"), bound.alias("bound")
     )
     level = F.coalesce(F.max("bound").over(everyone), F.lit(0.0))
-    return bounded.select("row.*", F.least("ceiling", level * F.col("weight")).alias("target"))
+    return unpacked(bounded, F.least("ceiling", level * F.col("weight")).alias("target"))
 
 
 def curriculum(sized: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
@@ -87,7 +87,7 @@ def curriculum(sized: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
         .withColumns({"taken": taken, "position": _time_of((start + taken / 2) / F.col("demand"))})
     )
     ordered = draws.orderBy("position", "source_key", "epoch", "doc_id")
-    return ordered.select("row.*", *DRAW_COLUMNS)
+    return unpacked(ordered, *DRAW_COLUMNS)
 
 
 def _size() -> Column:

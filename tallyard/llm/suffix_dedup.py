@@ -31,7 +31,7 @@ from tallyard.llm.batches import (
     numbers,
     with_computed,
 )
-from tallyard.llm.corpus import DOCUMENT_KEY, document_key, packed, working_space
+from tallyard.llm.corpus import DOCUMENT_KEY, document_key, packed, unpacked, working_space
 from tallyard.llm.suffix_sort import rank_suffixes, words_at_every_byte
 from tallyard.llm.texts import binary_array, list_of_structs, utf8_bytes
 from tallyard.storage.workspace import stage
@@ -86,7 +86,7 @@ def remove_repeated_substrings(
     rows = packed(docs, _RESULT_NAMES, *document_key(), content)
     rows = rows.join(by_document.hint("shuffle_hash"), DOCUMENT_KEY, "left")
     cut = with_computed(rows, _RESULT, _cut, of=F.struct("content", "marks"))
-    return cut.select("row.*", *_RESULT_NAMES)
+    return unpacked(cut, *_RESULT_NAMES)
 
 
 def _shared_stretches(contents: DataFrame, width: int, bucket_windows: int) -> DataFrame:
