@@ -1,98 +1,85 @@
 """The current figure of every offence cell, kept up to date as publications revise them."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.keys import place_bucket
 from tallyard.operators.aggregates import greatest_by
-from tallyard.operators.periods import years_of
+from tallyard.operators.lookups import lookup
+from tallyard.operators.revisions import superseding
 from tallyard.sources.sheets import OFFENCE_CELLS
 from tallyard.sources.tables import PublishedTables
-from tallyard.storage import folders
-from tallyard.storage.formats import empty_table
-from tallyard.storage.instalments import Instalments
-from tallyard.storage.workspace import new_folder
+from tallyard.storage.parts import Partitioned, PartitionedTables
+from tallyard.storage.workspace import new_folder, short_lived_staging, stage
 
 # What decides between the rows of a cell, in order: the greatest wins and null is lowest.
 PRECEDENCE = ("published_at", "offence_count", "rate_per_100000")
 
-_COLUMNS = (*OFFENCE_CELLS.key, "offence_count", "rate_per_100000", "published_at")
-_TYPES = {**OFFENCE_CELLS.typed_schema, "rate_per_100000": "double"}
-_SCHEMA = ", ".join(f"{name} {_TYPES[name]}" for name in _COLUMNS)
+# The parts of each year. Choose so many that one is a few hundred megabytes.
+DEFAULT_BUCKETS = 8
 
-# How Spark names the folder of a null partition value.
-_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
+_TABLE = "current_cells"
+_COLUMNS = (*OFFENCE_CELLS.key, "offence_count", "rate_per_100000", "published_at")
+_TYPES = {**OFFENCE_CELLS.typed_schema, "rate_per_100000": "double", "bucket": "int"}
+_SCHEMA = ", ".join(f"{name} {_TYPES[name]}" for name in (*_COLUMNS, "bucket"))
+_KEY = (*OFFENCE_CELLS.key, "bucket", "undated")
 
 
 class CurrentCells:
     """A table with one row per cell, into which publications are merged.
 
-    Merging takes a maximum, so loads can come in any order, in any split, and more than once. A
-    merge rewrites only the years that its load touches, beside their earlier versions, and the
-    new versions take effect together. A merge that stops halfway thus changes nothing.
+    Merging takes a maximum, so loads can come in any order, in any split, and more than once. The
+    table is stored by year and by a bucket of places, and a merge rewrites only the parts in which
+    a figure really changes. The number of buckets is fixed by the first use of a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
-        self._table = Instalments.open(spark, folders.join(folder, "current_cells"))
+        layout = Partitioned(_SCHEMA, by=["year", "bucket"])
+        self._stored = PartitionedTables(spark, folder, {_TABLE: layout})
+        self._n_buckets = self._stored.fixed_number("buckets", n_buckets)
 
     def merge(self, printed: DataFrame) -> None:
         """Merge a load of rows as published. Rows without a year go to a side output."""
         typed = OFFENCE_CELLS.non_blank(printed)
-        rows = typed.withColumnRenamed(OFFENCE_CELLS.rate, "rate_per_100000").select(*_COLUMNS)
-        if stored := dict(self._versions()):
-            touched = years_of(rows) & stored.keys()
-            rows = rows.union(self._read(stored[year] for year in touched))
-        # A row without a year belongs to no cell, so only its exact copies are merged with it.
-        undated = F.when(F.isnull("year"), F.struct(*PRECEDENCE))
-        key = [*OFFENCE_CELLS.key, "undated"]
-        winners = greatest_by(rows.withColumn("undated", undated), key, PRECEDENCE)
-        self._table = self._table.add(winners.select(*_COLUMNS), partition_by=["year"])
-
-    def read(self, merges_ago: int = 0) -> DataFrame:
-        """The cells as they are now, or as they were some merges ago."""
-        stored = dict(self._versions(merges_ago))
-        return self._read(path for year, path in stored.items() if year is not None)
+        rows = typed.withColumnRenamed(OFFENCE_CELLS.rate, "rate_per_100000")
+        rows = _keyed(rows.select(*_COLUMNS, place_bucket(self._n_buckets)))
+        with short_lived_staging(self.spark):
+            arrived = stage(greatest_by(rows, _KEY, PRECEDENCE), "load")
+            changes = superseding(arrived, self._parts_of(arrived), _KEY, PRECEDENCE)
+            changes = stage(changes.drop("held"), "changes")
+            if not changes.isEmpty():
+                others = lookup(self._parts_of(changes), changes, _KEY, "anti")
+                self._stored.replace_parts({_TABLE: others.unionByName(changes).drop("undated")})
+
+    def read(self) -> DataFrame:
+        """The cells as they are now."""
+        return self._stored.read(_TABLE).where("year IS NOT NULL").select(*_COLUMNS)
 
     def set_aside(self) -> DataFrame:
         """The side output: the distinct rows that could not be merged because they have no year."""
-        return self._read(path for year, path in dict(self._versions()).items() if year is None)
-
-    def superseded_folders(self) -> list[str]:
-        """The earlier versions of years, which may be deleted once nobody needs to read them."""
-        versions = self._versions()
-        newest = dict(versions)
-        return [path for year, path in versions if path != newest[year]]
-
-    def _versions(self, merges_ago: int = 0) -> list[tuple[int | None, str]]:
-        """Every year's folders, oldest first, so that a dictionary of them keeps the newest."""
-        return [
-            (None if year == _NO_YEAR else int(year), folders.join(merge, f"year={year}"))
-            for merge in self._table.paths[: -merges_ago or None]
-            for year in folders.partition_values(self.spark, merge, "year")
-        ]
-
-    def _read(self, versions: Iterable[str]) -> DataFrame:
-        paths = list(versions)
-        if not paths:
-            return empty_table(self.spark, _SCHEMA)
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self._table.folder)
-        return reader.parquet(*paths).select(*_COLUMNS)
+        return self._stored.read(_TABLE).where("year IS NULL").select(*_COLUMNS)
+
+    def _parts_of(self, rows: DataFrame) -> DataFrame:
+        return _keyed(self._stored.read_parts(_TABLE, of=rows))
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """A row without a year belongs to no cell, so only its exact copies are merged with it."""
+    return rows.withColumn("undated", F.when(F.isnull("year"), F.struct(*PRECEDENCE)))
 
 
 def offence_revision_upsert(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Merge the folder's publications into the cells in `output`, and return the current ones.
 
-    The newest quarter's publications are merged last and on their own, so that the figures that
-    they revised can still be read as `CurrentCells.read(merges_ago=1)`.
+    The newest quarter is merged after the others and on its own, as it would be on its arrival.
     """
     printed = PublishedTables(spark, folder).raw(OFFENCE_CELLS.name)
     newest_quarter = printed.selectExpr("trunc(date(max(published_at)), 'quarter')").first()[0]
-    is_newest = F.col("published_at") >= F.lit(newest_quarter)
-    cells = CurrentCells(spark, output or new_folder(spark, "revisions"))
+    is_newest = (F.col("published_at") >= F.lit(newest_quarter)).eqNullSafe(True)
+    cells = CurrentCells(spark, output or new_folder(spark, "revisions"), buckets)
     cells.merge(printed.where(~is_newest))
     cells.merge(printed.where(is_newest))
     return cells.read()

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyard.storage import folders
+
 # RFC 4180 quoting. Values keep their padding and line breaks, and timestamps their microseconds.
 _CSV_DIALECT = {
     "escape": '"',
@@ -35,6 +37,13 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table that is empty until it has first been written."""
+    if not folders.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_csv(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:

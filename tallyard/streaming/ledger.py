@@ -1,82 +1,79 @@
-"""A ledger of the changes that publications make to the current counts of offence cells.
+"""The current count of every offence cell, and the division totals that follow from them.
 
 Any cell ever published can be revised, so all must be remembered. The ledger keeps a fingerprint
-and a count for each and is only appended to: a batch writes no more than its own changes, and
-looks up earlier ones only in the years that it touches.
+and a count for each, by year and by a bucket of places. A batch reads only the parts that its cells
+are in, rewrites those in which a count changes, and adds the differences to the stored totals.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyard.functions.keys import FINGERPRINT, fingerprint
-from tallyard.operators.aggregates import greatest_by
+from tallyard.functions.keys import FINGERPRINT, fingerprint, place_bucket
+from tallyard.jobs.revisions import DEFAULT_BUCKETS
+from tallyard.operators.aggregates import greatest_by, sum_by
 from tallyard.operators.evaluation import with_columns_apart
-from tallyard.operators.periods import years_of
+from tallyard.operators.revisions import superseding
 from tallyard.sources.sheets import OFFENCE_CELLS
-from tallyard.storage.instalments import Instalments
+from tallyard.storage.parts import Partitioned, PartitionedTables
 from tallyard.storage.workspace import stage
 
 _GROUP = ("year", "offence_division")
+_SUMS = ("cells", "readable_cells", "count_sum")
 
 # What decides between the rows of a cell, in order: the greatest wins and null is lowest.
 _PRECEDENCE = ("published_at", "offence_count")
 
-# The last three columns are what an entry adds to the totals of its year and division.
-_ENTRY_SCHEMA = """year int, offence_division string, key_high bigint, key_low bigint,
-    published_at timestamp_ntz, offence_count bigint,
-    cells_added int, readable_cells_added int, count_added bigint"""
+_CELLS, _TOTALS = "cell_ledger", "division_totals"
+_TABLES = {
+    _CELLS: Partitioned(
+        """year int, bucket int, offence_division string, key_high bigint, key_low bigint,
+           published_at timestamp_ntz, offence_count bigint""",
+        by=["year", "bucket"],
+    ),
+    _TOTALS: Partitioned(
+        """year int, offence_division string, cells bigint, readable_cells bigint,
+           measure_count bigint""",
+        by=["year"],
+    ),
+}
 
 
 class CellLedger:
-    """The ledger in a folder. Recording a batch for a second time changes nothing."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = Instalments.open(spark, folder)
-
-    def record(self, printed: DataFrame) -> DataFrame:
-        """Record a batch of rows as published, and return the totals of the years it touches."""
-        arrived, years = _newest_of_each_cell(printed), None
-        if self._table.numbers:
-            arrived = stage(arrived, "cells")
-            years = years_of(arrived)
-        self._table = self._table.add(_changes(arrived, self._entries(years)), ["year"])
-        return self.totals(years)
-
-    def totals(self, years: Collection[int] | None = None) -> DataFrame:
+    """The ledger in a folder. Cells and totals change together, so a replay changes nothing."""
+
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS):
+        self._stored = PartitionedTables(spark, folder, _TABLES)
+        self._n_buckets = self._stored.fixed_number("buckets", n_buckets)
+
+    def record(self, printed: DataFrame) -> None:
+        """Record a batch of rows as published."""
+        arrived = stage(self._newest_of_each_cell(printed), "cells")
+        current = self._stored.read_parts(_CELLS, of=arrived)
+        changes = stage(superseding(arrived, current, FINGERPRINT, _PRECEDENCE), "changes")
+        if changes.isEmpty():
+            return
+        others = self._stored.read_parts(_CELLS, of=changes).join(changes, [*FINGERPRINT], "anti")
+        totals = _moved(self._stored.read_parts(_TOTALS, of=changes), changes)
+        cells = others.unionByName(changes.drop("held"))
+        self._stored.replace_parts({_CELLS: cells, _TOTALS: totals})
+
+    def totals(self) -> DataFrame:
         """Per year and division, the number of `cells` and the sum of their current counts."""
-        count = "IF(sum(readable_cells_added) > 0, sum(count_added), NULL) AS measure_count"
-        groups = self._entries(years).groupBy(*_GROUP)
-        return groups.agg(F.expr("sum(cells_added) AS cells"), F.expr(count))
-
-    def _entries(self, years: Collection[int] | None) -> DataFrame:
-        entries = self._table.read(_ENTRY_SCHEMA)
-        return entries if years is None else entries.where(F.col("year").isin(list(years)))
-
+        return self._stored.read(_TOTALS).select(*_GROUP, "cells", "measure_count")
 
-def _newest_of_each_cell(printed: DataFrame) -> DataFrame:
-    cells = OFFENCE_CELLS.non_blank(printed).where("year IS NOT NULL")
-    keyed = with_columns_apart(cells, fingerprint(*OFFENCE_CELLS.key))
-    return greatest_by(keyed, [*FINGERPRINT, *_GROUP], _PRECEDENCE)
+    def _newest_of_each_cell(self, printed: DataFrame) -> DataFrame:
+        cells = OFFENCE_CELLS.non_blank(printed).where("year IS NOT NULL")
+        keys = {**fingerprint(*OFFENCE_CELLS.key), "bucket": place_bucket(self._n_buckets)}
+        return greatest_by(with_columns_apart(cells, keys), [*keys, *_GROUP], _PRECEDENCE)
 
 
-def _changes(arrived: DataFrame, entries: DataFrame) -> DataFrame:
-    """The entries for those arrived rows that are new or take precedence over the current one."""
-    key = list(FINGERPRINT)
-    current = (
-        entries.join(arrived, key, "semi")
-        .groupBy(*key)
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("held"))
+def _moved(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    before = totals.selectExpr(*_GROUP, *_SUMS[:2], "zeroifnull(measure_count) AS count_sum")
+    differences = changes.selectExpr(
+        *_GROUP,
+        "int(held IS NULL) AS cells",
+        "int(offence_count IS NOT NULL) - int(held.offence_count IS NOT NULL) AS readable_cells",
+        "zeroifnull(offence_count) - zeroifnull(held.offence_count) AS count_sum",
     )
-    return (
-        arrived.join(current, key, "left")
-        .where(F.isnull("held") | (F.struct(*_PRECEDENCE) > F.col("held")))
-        .selectExpr(
-            *arrived.columns,
-            "int(held IS NULL) AS cells_added",
-            """int(offence_count IS NOT NULL) - int(held.offence_count IS NOT NULL)
-               AS readable_cells_added""",
-            "zeroifnull(offence_count) - zeroifnull(held.offence_count) AS count_added",
-        )
+    return sum_by(before.unionByName(differences), _GROUP, _SUMS).selectExpr(
+        "* EXCEPT (count_sum)", "IF(readable_cells > 0, count_sum, NULL) AS measure_count"
     )

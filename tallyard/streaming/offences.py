@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.jobs.revisions import DEFAULT_BUCKETS
 from tallyard.operators.profiling import FIGURE_FAULTS, fault_counts, fault_free_score
 from tallyard.sources.sheets import OFFENCE_CELLS
 from tallyard.sources.tables import PublishedTables
-from tallyard.storage import folders
 from tallyard.storage.workspace import new_folder
 from tallyard.streaming.ledger import CellLedger
 from tallyard.streaming.running import (
@@ -14,7 +14,6 @@ from tallyard.streaming.running import (
     Pace,
     checkpoint_folder,
     maintain_aggregate,
-    read_if_written,
     read_stream,
     run_stream,
 )
@@ -22,28 +21,23 @@ from tallyard.streaming.running import (
 # A year's figures are due by the end of this month of the same year.
 DUE_MONTH = 6
 
-_TOTALS_SCHEMA = "offence_division string, cells bigint, measure_count bigint, year int"
-
 
 def stream_division_totals(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep `<output>/division_totals` current, a revised cell replacing its earlier figure.
 
-    Each batch is recorded in a `CellLedger`, and the totals of the years it touches are replaced.
+    Each batch is recorded in a `CellLedger`, which moves the totals by the batch's differences.
     """
     output = output or new_folder(spark, "streams")
-    path = folders.join(output, "division_totals")
-
-    def update_totals(printed: DataFrame) -> None:
-        totals = CellLedger(spark, folders.join(output, "cell_ledger")).record(printed)
-        writer = totals.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy="year")
-
+    ledger = CellLedger(spark, output, buckets)
     stream = read_stream(PublishedTables(spark, folder), OFFENCE_CELLS.name, pace)
-    run_stream(stream, update_totals, checkpoint_folder(output, "division_totals"), pace)
-    totals = read_if_written(spark, path, _TOTALS_SCHEMA)
-    return totals.select("year", "offence_division", "cells", "measure_count")
+    run_stream(stream, ledger.record, checkpoint_folder(output, "division_totals"), pace)
+    return ledger.totals()
 
 
 def stream_quality_monitor(
@@ -64,4 +58,5 @@ def stream_quality_monitor(
             "validity": fault_free_score("negative_count + negative_rate", "row_count"),
         }
     )
-    return maintain_aggregate(scored, output or new_folder(spark, "streams"), "daily_quality", pace)
+    output = output or new_folder(spark, "streams")
+    return maintain_aggregate(scored, ["published_day"], output, "daily_quality", pace)

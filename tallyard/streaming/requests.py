@@ -61,4 +61,5 @@ def stream_request_activity(
         F.expr(f"count_if(lga = '{ALL_AREAS}') AS all_area_forms"),
     )
     output = output or new_folder(spark, "streams")
-    return maintain_aggregate(daily, output, "request_activity", pace)
+    keys = ["request_day", "request_type"]
+    return maintain_aggregate(daily, keys, output, "request_activity", pace)

@@ -1,17 +1,21 @@
 """Reading published tables as streams, and running streams so that they can be resumed."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
+from tallyard.operators.lookups import lookup
+from tallyard.session import with_setting
 from tallyard.sources.schemas import PUBLISHED, ddl
 from tallyard.sources.tables import PublishedTables
 from tallyard.storage import folders
-from tallyard.storage.formats import empty_table, write_parquet
-from tallyard.storage.workspace import short_lived_staging
+from tallyard.storage.parts import Partitioned, PartitionedTables
+from tallyard.storage.workspace import short_lived_staging, stage
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,8 @@ def run_stream(
 ) -> None:
     """Feed the stream's batches to a handler, resuming from the checkpoint folder.
 
-    After a stop, the last batch may be handled again, so handlers must be idempotent.
+    After a stop, the last batch may be handled again, so handlers must be idempotent. State never
+    expires, so it is kept on disk in RocksDB unless the session names another store.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -56,13 +61,10 @@ def run_stream(
             handle_batch(batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    spark = stream.sparkSession
+    with with_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, None) or ROCKSDB):
+        query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -74,16 +76,21 @@ def checkpoint_folder(output: str, stream_name: str) -> str:
     return folders.join(output, "checkpoints", stream_name)
 
 
-def maintain_aggregate(aggregate: DataFrame, output: str, name: str, pace: Pace) -> DataFrame:
-    """Keep the table `<output>/<name>` equal to a small streaming aggregate, and return it."""
-    spark, path = aggregate.sparkSession, folders.join(output, name)
-    checkpoint = checkpoint_folder(output, name)
-    run_stream(aggregate, lambda rows: write_parquet(rows, path), checkpoint, pace, "complete")
-    return read_if_written(spark, path, aggregate.schema)
+def maintain_aggregate(
+    aggregate: DataFrame, keys: Sequence[str], output: str, name: str, pace: Pace
+) -> DataFrame:
+    """Keep the table `<output>/<name>` equal to a streaming aggregate, and return it.
+
+    The table has a folder for each value of the first key, and a batch rewrites only those in
+    which a row has changed.
+    """
+    layout = {name: Partitioned(aggregate.schema, by=keys[:1])}
 
+    def update(rows: DataFrame) -> None:
+        stored, changed = PartitionedTables(rows.sparkSession, output, layout), stage(rows, name)
+        others = lookup(stored.read_parts(name, of=changed), changed, keys, "anti")
+        stored.replace_parts({name: others.unionByName(changed)})
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A stream's output table, which is empty until a first batch has arrived."""
-    if not folders.exists(spark, path):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    run_stream(aggregate, update, checkpoint_folder(output, name), pace, "update")
+    stored = PartitionedTables(aggregate.sparkSession, output, layout)
+    return stored.read(name).select(*aggregate.columns)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyard.jobs.requests import read_extract, request_audit_append, request_extracts
 from tallyard.products import OFFENCES
+from tallyard.sources import audit_log
 from tests.tables import area_totals, form, logged_request, offence, publish
 
 
@@ -40,3 +41,18 @@ def test_an_extract_is_found_by_its_form_and_carries_its_note(spark, folder, tmp
     rows = read_extract(spark, output, form_id=-3).collect()
     assert sorted(row.measure_count for row in rows) == [1, 10, 15]
     assert all(row.methodology_note.startswith(OFFENCES.caveat) for row in rows)
+
+
+def test_a_log_of_many_appends_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(audit_log, "BUNDLE_SIZE", 2)
+    log = audit_log.AuditLog(spark, str(tmp_path))
+    log.create_if_missing()
+    with monkeypatch.context() as patch:
+        patch.setattr(log, "entries", lambda: pytest.fail("Ids must not need a scan of the log."))
+        for form_id in range(1, 6):
+            log.append(spark.sql(f"SELECT {form_id} AS form_id, timestamp_ntz'2026' AS submitted_at"))
+    entries = audit_log.AuditLog(spark, str(tmp_path)).entries()
+    assert len({file.rpartition("/")[0] for file in entries.inputFiles()}) == 2
+    logged = sorted(entries.select("form_id", "request_id").collect())
+    assert logged == [(n, f"DR-2026-000{n}") for n in range(1, 6)]
+    assert spark.read.parquet(str(tmp_path)).count() == 5

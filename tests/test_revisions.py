@@ -1,14 +1,18 @@
 """Merging of publications into the table of current cells, and into the ledger."""
 
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyard.jobs.revisions import CurrentCells
 from tallyard.sources.tables import PublishedTables
 from tallyard.sql_definitions import sql_definition
-from tallyard.storage.instalments import Instalments
 from tallyard.streaming.ledger import CellLedger
 from tests.comparison import assert_matches_sql
-from tests.tables import offence, publish
+from tests.tables import files_below, offence, publish
 
 
 def test_the_split_and_order_of_loads_do_not_matter(spark, dirty_folder, tmp_path):
@@ -23,20 +27,36 @@ def test_the_split_and_order_of_loads_do_not_matter(spark, dirty_folder, tmp_pat
     assert {row.year for row in undated} == {None}
 
 
-def test_a_merge_rewrites_only_the_years_that_it_touches(spark, tmp_path):
-    def load(name, *rows):
-        folder = publish(tmp_path / name, lga_offences=rows)
+@pytest.fixture
+def load(spark, tmp_path_factory):
+    def published(*rows):
+        folder = publish(tmp_path_factory.mktemp("load"), lga_offences=rows)
         return PublishedTables(spark, folder).raw("lga_offences")
 
-    cells = CurrentCells(spark, str(tmp_path / "cells"))
-    cells.merge(load("first", offence(2025, "5"), offence(2026, "6")))
-    withheld = offence(2026, "np", published_at=datetime(2026, 9, 1))
-    cells.merge(load("revision", withheld, offence(None, "1"), offence(None, "2")))
-    now, before = (dict(cells.read(n).select("year", "offence_count").collect()) for n in (0, 1))
-    assert (now, before) == ({2025: 5, 2026: None}, {2025: 5, 2026: 6})
-    assert sorted(row.offence_count for row in cells.set_aside().collect()) == [1, 2]
-    [superseded] = cells.superseded_folders()
-    assert superseded.endswith("instalment=000001/year=2026")
+    return published
+
+
+def changed_parts(before, after):
+    changed = {path for path, _ in before.items() ^ after.items() if path.endswith(".parquet")}
+    return {Path(path).parent for path in changed}
+
+
+def test_a_revision_rewrites_only_its_bucket_and_a_rerun_nothing(spark, load, tmp_path):
+    cells = CurrentCells(spark, str(tmp_path))
+    first = load(*(offence(y, "5", suburb=str(n)) for y in (2025, 2026) for n in range(40)))
+    cells.merge(first)
+    before = files_below(tmp_path / "current_cells")
+
+    withheld = offence(2026, "np", suburb="3", published_at=datetime(2026, 9, 1))
+    CurrentCells(spark, str(tmp_path), n_buckets=99).merge(first.union(load(withheld)))
+    after = files_below(tmp_path / "current_cells")
+    [part] = changed_parts(before, after)
+    assert part.parent.name == "year=2026" and len(after) == len(before)
+    assert Counter(row.offence_count for row in cells.read().collect()) == {5: 79, None: 1}
+
+    everything = files_below(tmp_path)
+    cells.merge(first.union(load(withheld)))
+    assert files_below(tmp_path) == everything
 
 
 def test_the_ledger_gives_the_same_totals_in_any_order_and_after_a_replay(
@@ -44,8 +64,31 @@ def test_the_ledger_gives_the_same_totals_in_any_order_and_after_a_replay(
 ):
     printed = PublishedTables(spark, dirty_folder).raw("lga_offences")
     for part in (2, 0, 1, 0):
+        before = files_below(tmp_path)
         batch = printed.where(f"pmod(hash(offence_count, published_at), 3) = {part}")
-        CellLedger(spark, str(tmp_path)).record(batch)
+        CellLedger(spark, str(tmp_path), n_buckets=2).record(batch)
     totals = CellLedger(spark, str(tmp_path)).totals()
     assert_matches_sql(totals, sql_definition("stream_division_totals"), dirty_folder)
-    assert Instalments.open(spark, str(tmp_path)).numbers == (1, 2, 3)
+    assert files_below(tmp_path) == before
+    files = Counter(file.parent for file in (tmp_path / "cell_ledger").rglob("*.parquet"))
+    assert set(files.values()) == {1}
+
+
+def test_a_change_that_stopped_between_cells_and_totals_is_finished(
+    spark, load, tmp_path, monkeypatch
+):
+    CellLedger(spark, str(tmp_path)).record(load(offence(2026, "5")))
+    revision = load(offence(2026, "7", published_at=datetime(2026, 9, 1)))
+    write = DataFrameWriter.parquet
+
+    def stop_at_the_totals(writer, path, **options):
+        if path == str(tmp_path / "division_totals"):
+            raise RuntimeError("stopped")
+        write(writer, path, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(DataFrameWriter, "parquet", stop_at_the_totals)
+        CellLedger(spark, str(tmp_path)).record(revision)
+    ledger = CellLedger(spark, str(tmp_path))
+    ledger.record(revision)
+    assert ledger.totals().collect() == [(2026, "A Harm", 1, 7)]

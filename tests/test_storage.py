@@ -13,6 +13,7 @@ from tallyard.jobs.exports import measure_exports
 from tallyard.storage import folders
 from tallyard.storage.formats import read_csv, write_csv, write_json, write_parquet
 from tallyard.storage.instalments import Instalments
+from tallyard.storage.parts import Partitioned, PartitionedTables
 from tallyard.storage.workspace import shared_folder, short_lived_staging, stage
 
 AWKWARD_TEXTS = ["a,b", 'say "x"', "a\nb", "a\r\nb", "a\rb", "Île ≤", " pad ", "\\", "#x", "", None]
@@ -59,6 +60,16 @@ def test_an_overtaken_writer_is_refused(spark, tmp_path):
     assert not list((tmp_path / "_pending").iterdir())
 
 
+def test_reading_some_parts_opens_no_others(spark, tmp_path):
+    layout = Partitioned("id bigint, part bigint", by=["part"])
+    stored = PartitionedTables(spark, str(tmp_path), {"rows": layout})
+    stored.replace_parts({"rows": spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS part")})
+    # A deliberately corrupted file, made up for the test.
+    (tmp_path / "rows" / "part=2" / "broken.parquet").write_text("not Parquet")
+    wanted = spark.sql("VALUES (1L), (NULL) AS t (part)")
+    assert sorted(row.id for row in stored.read_parts("rows", of=wanted).collect()) == [0, 1, 3, 4]
+
+
 def test_staging_uses_the_sessions_checkpoint_folder(spark):
     named = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(named) for file in stage(spark.range(3), "test").inputFiles())

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyard.streaming import requests
 from tallyard.streaming.offences import stream_division_totals, stream_quality_monitor
-from tallyard.streaming.running import Pace
-from tests.tables import area_totals, form, logged_request, offence, publish
+from tallyard.streaming.running import ROCKSDB, Pace
+from tests.tables import area_totals, files_below, form, logged_request, offence, publish
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 EVERY_SECOND = Pace(interval="1 second")
@@ -51,14 +51,18 @@ def test_the_request_service_logs_once_even_if_a_batch_is_replayed(run, monkeypa
     ]
 
 
-def test_request_activity_counts_late_and_repeated_forms_once(run):
+def test_request_activity_counts_late_and_repeated_forms_once(run, tmp_path):
     kind = "Recorded offences by LGA"
     run(requests.stream_request_activity, request_forms=[form(1), form(2, lga="All LGAs")])
+    untouched_day = tmp_path / "out" / "request_activity" / "request_day=2026-12-01"
+    before = files_below(untouched_day)
     late = form(3, datetime(2020, 1, 1), wants_file=None)
     assert run(requests.stream_request_activity, request_forms=[form(1), late]) == [
         (date(2020, 1, 1), kind, 1, 0, 0),
         (date(2026, 12, 1), kind, 2, 2, 1),
     ]
+    assert before and files_below(untouched_day) == before
+    assert ROCKSDB in (tmp_path / "out/checkpoints/request_activity/offsets/0").read_text()
 
 
 def test_a_revision_replaces_its_cell_but_an_older_row_does_not(run):
