@@ -46,7 +46,7 @@ def test_everything_that_can_be_run_is_documented():
 
 def test_sql_binds_values_and_leaves_other_braces_alone(spark, tmp_path, capsys):
     folder = publish(tmp_path, lga_offences=[offence(2025, "4321"), offence(2026, "8765")])
-    statement = """SELECT measure_count, '{zone_trends}' AS word FROM {division_trends} -- {note}
+    statement = """SELECT measure_count, '{zone_trends}' AS word FROM {area_offence_mix} -- {note}
                    WHERE year = :year AND offence_division IN (:name, :odd)
                    AND offence_division RLIKE '^[A-Z]{1} '"""
     bound = ["--bind", "year=2025", "--bind", "name=A Harm", "--bind", "odd=' OR true"]
