@@ -74,8 +74,8 @@ def test_repeated_substrings_are_removed_exactly(spark, width, bucket_windows):
 def test_lines_close_to_an_earlier_one_are_removed(spark, max_edits, block_lines):
     chance = random.Random(max_edits)
     originals = [prose(chance, n, "bb") for n in (1, 2, 3, 4, 6)]
-    lines = ["".join(edited(chance, line, 5, "aü ")) for line in originals * 25]
-    lines += [f"Posted by user {chance.randrange(10**4)} today" for _ in range(40)] + ["", " "] * 5
+    lines = ["".join(edited(chance, line, 2 * max_edits, "aü ")) for line in originals * 25]
+    lines += [f"Posted by user {chance.randrange(10 ** (max_edits + 1))} today" for _ in range(40)] + ["", " "] * 5
     texts = ["\n".join(chance.choices(lines, k=6)) for _ in range(50)]
     rows = with_odd_rows(texts)
     docs = with_clashing(texts_frame(spark, rows), "lines", "first", "n_near")
