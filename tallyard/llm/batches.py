@@ -37,10 +37,10 @@ def with_computed(
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
-    def computed(values: pa.Array) -> pa.Array:
-        blocks = portions(_sizes(values) + 1, block_size)
-        results = [_batch(compute(values[block]), arrow_schema) for block in blocks]
-        return pa.concat_arrays([result.to_struct_array() for result in results])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for block in portions(_sizes(values) + 1, block_size):
+                yield _batch(compute(values[block]), arrow_schema).to_struct_array()
 
     # Through a generator, a filter on the new fields cannot have them computed a second time.
     result = F.inline(F.array(computed(whole_text() if of is None else of)))

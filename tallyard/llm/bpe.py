@@ -24,7 +24,7 @@ from tallyard.llm.pretokenize import piece_offsets
 from tallyard.llm.texts import binary_array, utf8_bytes
 
 # One index covers this much of a partition, which bounds a task's memory.
-INDEX_BYTES = 20 * 1024 * 1024
+INDEX_BYTES = 12 * 1024 * 1024
 
 _NONE = -1
 
@@ -90,19 +90,51 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become
     replacement characters.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""]))
+    shared = rows.sparkSession.sparkContext.broadcast(_spellings(vocabulary))
 
     def decode(lists: pa.Array) -> Columns:
-        ids, unknown = lists.flatten().fill_null(_NONE).to_numpy(), len(shared.value) - 1
-        known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-        data, offsets = utf8_bytes(shared.value.take(known))
-        bounds = offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
-        texts = binary_array(data, bounds).to_pylist()
-        return {"decoded": [text.decode(errors="replace") for text in texts]}
+        return {"decoded": _decode_block(lists, shared.value)}
 
     return with_computed(rows, "decoded string", decode, of=F.col("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `packed_ids`, as little-endian 32-bit integers, and the text `decoded` from the ids.
+
+    This is `encode_texts` and `decode_tokens` in one Python worker instead of one each.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), _spellings(vocabulary)))
+
+    def round_trip(texts: pa.Array) -> Columns:
+        fields, spellings = shared.value
+        lists = encode_block(texts, Vocabulary(*fields))
+        ids = lists.values.to_numpy().astype("<i4", copy=False)
+        return {
+            "packed_ids": binary_array(ids, ids.itemsize * lists.offsets.to_numpy()),
+            "decoded": _decode_block(lists, spellings),
+        }
+
+    fields = "packed_ids binary, decoded string"
+    return with_computed(docs, fields, round_trip, block_size=INDEX_BYTES)
+
+
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and last those of an unknown one."""
+    return pa.array([*vocabulary.tokens, b""])
+
+
+def _decode_block(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    lengths, unknown = pc.list_value_length(lists).fill_null(0).to_numpy(), len(spellings) - 1
+    texts = []
+    for part in portions(lengths, BLOCK_SIZE):
+        ids = lists[part].flatten().fill_null(_NONE).to_numpy()
+        known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        data, offsets = utf8_bytes(spellings.take(known))
+        spelled = binary_array(data, offsets[offsets_of(lengths[part])]).to_pylist()
+        texts.append(pa.array([text.decode(errors="replace") for text in spelled]))
+    return pa.concat_arrays(texts)
+
+
 def encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each of one or more texts."""
     data, text_offsets = utf8_bytes(texts)

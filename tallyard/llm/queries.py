@@ -4,15 +4,12 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars) and, for toxi
 (doc_id, toxic). Every function returns one row per document.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import Columns, with_computed
-from tallyard.llm.bpe import Vocabulary, decode_tokens, encode_texts, load_vocabulary
+from tallyard.llm.bpe import Vocabulary, encode_and_decode, load_vocabulary
 from tallyard.llm.corpus import read_table
 from tallyard.llm.exact_dedup import find_exact_duplicates
 from tallyard.llm.language_id import identify_languages, train_language_model
@@ -91,16 +88,11 @@ def token_digests(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    vocabulary = default_vocabulary(tokenizer_folder)
-    decoded = decode_tokens(encode_texts(_texts(spark, folder), vocabulary), vocabulary)
-
-    def digest(lists: pa.Array) -> Columns:
-        ids = (own.values.to_numpy().astype("<u4") for own in lists)
-        return {"ids_sha256": [hashlib.sha256(own).hexdigest() for own in ids]}
-
-    rows = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return with_computed(rows, "ids_sha256 string", digest, of=F.col("token_ids")).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256"
+    return encode_and_decode(_texts(spark, folder), default_vocabulary(tokenizer_folder)).select(
+        "doc_id",
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
