@@ -148,7 +148,7 @@ def run_sql(
     for name in _reports_in(statement):
         build = partial(SQL_TABLES[name], spark, tables)
         frames[name] = tables.once(f"report_{name}", build) if name in reused else build()
-    template = _SQL_PARTS.sub(lambda part: part[0] if part["report"] else _escaped(part[0]), statement)
+    template = _SQL_PARTS.sub(_escaped, statement)
     return spark.sql(template if frames else statement, args and dict(args), **frames)
 
 
@@ -166,5 +166,5 @@ def _reports_in(statement: str) -> set[str]:
     return {part["report"] for part in _SQL_PARTS.finditer(statement) if part["report"]}
 
 
-def _escaped(text: str) -> str:
-    return text.replace("{", "{{").replace("}", "}}")
+def _escaped(part: re.Match) -> str:
+    return part[0] if part["report"] else part[0].replace("{", "{{").replace("}", "}}")

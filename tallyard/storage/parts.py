@@ -39,7 +39,8 @@ class PartitionedTables:
 
     def read(self, name: str) -> DataFrame:
         """A whole table, which is empty until something has been written."""
-        return read_if_written(self.spark, folders.join(self.folder, name), self.tables[name].schema)
+        path = folders.join(self.folder, name)
+        return read_if_written(self.spark, path, self.tables[name].schema)
 
     def read_parts(self, name: str, of: DataFrame) -> DataFrame:
         """The parts of a table in which the given rows belong. No other part's files are read."""

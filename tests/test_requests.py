@@ -50,7 +50,8 @@ def test_a_log_of_many_appends_is_read_from_few_folders(spark, tmp_path, monkeyp
     with monkeypatch.context() as patch:
         patch.setattr(log, "entries", lambda: pytest.fail("Ids must not need a scan of the log."))
         for form_id in range(1, 6):
-            log.append(spark.sql(f"SELECT {form_id} AS form_id, timestamp_ntz'2026' AS submitted_at"))
+            answer = f"SELECT {form_id} AS form_id, timestamp_ntz'2026' AS submitted_at"
+            log.append(spark.sql(answer))
     entries = audit_log.AuditLog(spark, str(tmp_path)).entries()
     assert len({file.rpartition("/")[0] for file in entries.inputFiles()}) == 2
     logged = sorted(entries.select("form_id", "request_id").collect())
