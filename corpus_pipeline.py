@@ -12,7 +12,7 @@ from tallyard.llm.bpe import encode_texts
 from tallyard.llm.corpus import packed, read_table, unpacked
 from tallyard.llm.language_id import identify_languages, train_language_model
 from tallyard.llm.line_dedup import remove_duplicate_lines
-from tallyard.llm.mixing import curriculum, with_word_sizes
+from tallyard.llm.mixing import curriculum, with_sequence_numbers, with_word_sizes
 from tallyard.llm.near_dedup import drop_near_duplicates
 from tallyard.llm.queries import default_vocabulary, is_held_out, mix_plan
 from tallyard.storage.workspace import stage
@@ -60,8 +60,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's id, language and source, with its `token_ids` and their number."""
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), default_vocabulary())
+    """Each document's id, language, source, place in training order, `token_ids` and `n_tokens`."""
+    numbered = with_sequence_numbers(docs.select("doc_id", "lang", "source", "text"))
+    encoded = encode_texts(numbered, default_vocabulary())
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -27,6 +27,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         kept = jumped.select("node", F.coalesce("below", "root").alias("root"))
         forks = lowest.where("forks").select("node", F.col("root").alias("lowest"))
         others = links.join(forks, "node").where("root != lowest")
-        moved = kept.union(others.select(F.col("root").alias("node"), F.col("lowest").alias("root")))
-        moved = moved.join(below, "root", "left")
+        handed_over = others.selectExpr("root AS node", "lowest AS root")
+        moved = kept.union(handed_over).join(below, "root", "left")
         links = stage(moved.select("node", F.coalesce("below", "root").alias("root")), "links")

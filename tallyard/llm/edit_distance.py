@@ -36,7 +36,7 @@ def within_edits(
     band = np.arange(-limit, limit + 1)
     bit_values, all_bits, above = 1 << (band + limit), (1 << len(band)) - 1, (1 << limit) - 1
     rising, falling = np.full(len(these), all_bits ^ above), np.full(len(these), above)
-    # The value on the diagonal through the last cell. It never falls, so hopeless pairs leave early.
+    # The value on the diagonal through the last cell. It never falls, so hopeless pairs can leave.
     distance = surplus.copy()
     live = np.arange(len(these))
     for column in range(n_columns.max(initial=0)):
@@ -64,7 +64,8 @@ def _agreeing(
     live, stride = np.arange(len(here)), 8
     while len(live):
         steps = direction * (agreed[live, None] + np.arange(stride))
-        ours, theirs = (characters.take(at[live, None] + steps, mode="clip") for at in (here, there))
+        ours = characters.take(here[live, None] + steps, mode="clip")
+        theirs = characters.take(there[live, None] + steps, mode="clip")
         run = np.logical_and.accumulate(ours == theirs, axis=1).sum(1)
         agreed[live] += run
         live = live[(run == stride) & (agreed[live] < most[live])]

@@ -1,8 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte, and its training.
 
 Arrays are laid out as (time, direction, unit, lane). A lane is one window of text, so each step is
-a few matrix operations for thousands of windows, and both directions advance together. The gates use
-the hard sigmoid and the candidate the hard tanh, because exponentials would be most of the cost:
+a few matrix operations for thousands of windows, and both directions advance together. The gates
+use the hard sigmoid and the candidate the hard tanh, which cost far less than exponentials:
 
     reset, update = clip(G [state, input, 1], 0, 1)
     candidate = clip(D [state, input, 1] + reset * R [state, input, 1], -1, 1)

@@ -73,7 +73,9 @@ def train_language_model(
     return _fit(sorted(examples), n_hidden, n_steps, seed) if examples else LanguageModel([], {})
 
 
-def _fit(examples: list[tuple[str, bytes]], n_hidden: int, n_steps: int, seed: int) -> LanguageModel:
+def _fit(
+    examples: list[tuple[str, bytes]], n_hidden: int, n_steps: int, seed: int
+) -> LanguageModel:
     """Train on random windows of excerpts that are sorted by their language."""
     languages, counts = np.unique([lang for lang, _ in examples], return_counts=True)
     data, offsets = utf8_bytes(pa.array([excerpt for _, excerpt in examples]))

@@ -125,7 +125,8 @@ def _first_blocks(lines: DataFrame, max_edits: int, min_length: int) -> DataFram
 
 
 def _split_blocks(blocks: DataFrame, max_edits: int) -> DataFrame:
-    entries = _without_common_ends(blocks.drop("load", "n_members"))
+    # A repetitive line can enter a block by several of its substrings, and would multiply.
+    entries = _without_common_ends(blocks.drop("load", "n_members").distinct())
     keys = _segment_keys(entries.withColumn("length", F.length("rest")), max_edits)
     return _without_segment(keys.join(_shared_keys(keys), "key"))
 

@@ -90,6 +90,23 @@ def curriculum(sized: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     return unpacked(ordered, *DRAW_COLUMNS)
 
 
+def with_sequence_numbers(stored: DataFrame) -> DataFrame:
+    """Add `sequence_no`, from 0, to rows read from the files of a sorted table.
+
+    The order of a written curriculum lies in the names of its files, and a scan does not keep it.
+    Only the number of rows in each piece of a file is shuffled to restore it.
+    """
+    file = F.input_file_name()
+    piece = F.struct(F.length(file), file, F.input_file_block_start(), F.spark_partition_id())
+    place = F.monotonically_increasing_id()
+    rows = packed(stored, ["sequence_no"], piece.alias("piece"), place.alias("place"))
+    pieces = rows.groupBy("piece").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("piece")) - 1 - F.col("last")
+    shifts = stage(pieces.select(F.xxhash64("piece").alias("key"), shift.alias("shift")), "pieces")
+    shifted = rows.withColumn("key", F.xxhash64("piece")).join(shifts, "key", "left")
+    return unpacked(shifted, (F.col("place") + F.col("shift")).alias("sequence_no"))
+
+
 def _size() -> Column:
     return F.greatest(F.col("size").cast("long"), F.lit(0))
 

@@ -78,8 +78,8 @@ def signatures(shingles: Shingles, n_slots: int) -> np.ndarray:
         winners[slots[won]] = draws[won]
 
         going = np.flatnonzero(arrivals[-1] < earliest.max(1)[text])
-        seeds, weights, text, clocks = seeds[going], weights[going], text[going], arrivals[-1, going]
-        n_drawn += n_draws
+        seeds, weights, text = seeds[going], weights[going], text[going]
+        clocks, n_drawn = arrivals[-1, going], n_drawn + n_draws
     return scramble(winners).astype(np.uint16).reshape(n_texts, n_slots)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyard.llm.arrays import offsets_of, owners, sums
+from tallyard.llm.arrays import offsets_of, owners, starts_run, sums
 from tallyard.llm.texts import CharacterTable, binary_array, code_points, utf8_bytes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -143,6 +143,11 @@ def _harps_on_one_word(docs: pa.RecordBatch) -> np.ndarray:
     return _per_word(docs, most) > 0.3
 
 
+def _stutters(docs: pa.RecordBatch) -> np.ndarray:
+    word_ids, offsets, _ = _words(docs["text"])
+    return _per_word(docs, sums(~starts_run(word_ids), offsets)) > 0.3
+
+
 def _often(mark: str, per_word: float) -> Callable[[pa.RecordBatch], np.ndarray]:
     return lambda docs: _per_word(docs, pc.count_substring(docs["text"], mark)) > per_word
 
@@ -160,6 +165,7 @@ RULES = (
     Rule("word_length", _has_odd_word_length),
     Rule("repeated_lines", _repeats_lines),
     Rule("dominant_word", _harps_on_one_word),
+    Rule("stutter", _stutters),
     Rule("capitals", lambda docs: _capital_share(docs) > 0.35),
     Rule("few_letters", lambda docs: _letter_share(docs) < 0.5),
     Rule("exclamations", _often("!", 0.3)),

@@ -136,7 +136,8 @@ def mix_plan(sized: DataFrame) -> DataFrame:
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(MIX_CYCLE)
     weights = F.lit([weight for weight, _ in MIX_CYCLE])
     schedules = F.lit([list(schedule) for _, schedule in MIX_CYCLE])
-    sources = source_sizes(sized).withColumns({"weight": weights[turn], "schedule": schedules[turn]})
+    settings = {"weight": weights[turn], "schedule": schedules[turn]}
+    sources = source_sizes(sized).withColumns(settings)
     return stage(with_targets(sources, MIX_TOTAL_SHARE, MIX_MAX_EPOCHS), "mix-targets")
 
 

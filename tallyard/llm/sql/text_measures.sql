@@ -2,12 +2,13 @@ WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(coalesce(text, ''), chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), repeated_windows AS (
     SELECT doc_id, start
     FROM (SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-                 unnest(list_transform(range(1, len(words) - 6), i -> words[i:i + 7])) AS run
+                 unnest(list_transform(range(1, len(words) - 6),
+                                       lambda i: words[i:i + 7])) AS run
           FROM texts)
     QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), repeated AS (

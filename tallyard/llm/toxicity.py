@@ -60,9 +60,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of up to `docs_per_label` documents of each `toxic` label.
 
-    Null labels and ids are ignored, and a document labelled both ways is toxic. The calibration
-    scores each sampled document as if it had been left out of the counts. Without examples of
-    both labels no token is telling, and every text gets the smoothed share of toxic labels.
+    Null labels and ids are ignored, a repeated id counts once, and a document labelled both ways
+    is toxic. The calibration scores each sampled document as if it had been left out of the counts.
+    Without examples of both labels, every text gets the smoothed share of toxic labels.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -70,7 +70,8 @@ def train_toxicity_model(
         known = stage(known, "toxicity-labels")
         base_rate = known.agg((F.count_if("toxic") + 0.1) / (F.count("*") + 1)).first()[0]
         chosen = sample_per_label(known, F.col("toxic"), F.xxhash64("doc_id"), docs_per_label)
-        sample = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "sample")
+        sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        sample = stage(sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "sample")
         lexicon, without_toxic, without_clean = _lexicons(sample, max_tokens)
         examples = _passage_scores(sample, without_toxic, without_clean)
     return _calibrated(lexicon, examples, base_rate)
@@ -152,7 +153,7 @@ def _passages(words: Words, scores: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _lexicons(sample: DataFrame, max_tokens: int) -> list[Lexicon]:
-    """The lexicon, and what it would be without one toxic or one clean document that has a token."""
+    """The lexicon, and what it would be with each token in one toxic or clean document fewer."""
 
     def tokens_of(texts: pa.Array) -> Columns:
         words = lower_case_words(texts)

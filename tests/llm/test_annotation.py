@@ -85,7 +85,8 @@ def test_every_place_of_a_licence_name_is_found(spark):
     rows = with_odd_rows(texts)
     docs = with_clashing(texts_frame(spark, rows), "words", "votes", "licenses")
     for text, row in by_text(scan_licenses(docs, FAMILY_NAMES, indexed_words=2), rows).items():
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = [
             (start, template.label)
             for start in range(len(words))
@@ -112,13 +113,14 @@ def test_texts_survive_encoding_and_decoding(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     rows = with_odd_rows(["It's  one<|endoftext|> two", prose(random.Random(4), 60_000, "bb")])
     docs, vocabulary = with_clashing(texts_frame(spark, rows), "token_ids"), default_vocabulary()
-    for text, row in by_text(decode_tokens(encode_texts(docs, vocabulary), vocabulary), rows).items():
+    there_and_back = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    for text, row in by_text(there_and_back, rows).items():
         assert row.token_ids == library.encode(text or "", add_special_tokens=False).ids
         assert row.decoded == (text or "")
     assert encode_texts(texts_frame(spark, []), vocabulary).collect() == []
 
     broken = [[], [127], [64, 172, 253, 65], [50256, 99_999]]
-    lists = spark.createDataFrame([[ids] for ids in [*broken, None, [None]]], "token_ids array<int>")
+    lists = spark.createDataFrame(list(zip([*broken, None, [None]])), "token_ids array<int>")
     decoded = [row.decoded for row in decode_tokens(lists.coalesce(1), vocabulary).collect()]
     assert decoded == [library.decode(ids, skip_special_tokens=False) for ids in broken] + ["", ""]
 
@@ -169,6 +171,7 @@ def test_the_cascade_keeps_prose_and_rejects_junk_in_any_order(spark):
     words = prose(chance, 60).split()
     junk = [" | ".join(words), " ".join(words).upper(), "! ".join(words), " spam ".join(words)]
     junk += [" ".join(map(str, range(1000, 1040))), "".join(f"- {w} {w}s\n" for w in words)]
+    junk += [" ".join(sorted(words * 3))]
     rows = with_odd_rows([*clean, *junk, prose(chance, 19), "again and " * 30])
     docs = with_clashing(texts_frame(spark, rows), "kept", "n_words")
     cascade = plan_cascade(docs)

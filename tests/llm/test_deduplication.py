@@ -75,7 +75,8 @@ def test_lines_close_to_an_earlier_one_are_removed(spark, max_edits, block_lines
     chance = random.Random(max_edits)
     originals = [prose(chance, n, "bb") for n in (1, 2, 3, 4, 6)]
     lines = ["".join(edited(chance, line, 2 * max_edits, "aü ")) for line in originals * 25]
-    lines += [f"Posted by user {chance.randrange(10 ** (max_edits + 1))} today" for _ in range(40)] + ["", " "] * 5
+    users = chance.choices(range(10 ** (max_edits + 1)), k=40)
+    lines += [f"Posted by user {user} today" for user in users] + ["", " "] * 5
     texts = ["\n".join(chance.choices(lines, k=6)) for _ in range(50)]
     rows = with_odd_rows(texts)
     docs = with_clashing(texts_frame(spark, rows), "lines", "first", "n_near")
@@ -120,7 +121,8 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark, tile_nodes):
     assert_one_row_each(result, rows)
     assert max(sizes.values()) > 20
     for doc_id, class_id, class_size, kept in result:
-        assert (class_id, class_size, kept) == (expected[doc_id], sizes[class_id], doc_id == class_id)
+        assert class_id == expected[doc_id]
+        assert (class_size, kept) == (sizes[class_id], doc_id == class_id)
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
@@ -137,12 +139,18 @@ def test_components_follow_long_chains(spark):
     chains = [nodes[:25], nodes[25:]]
     links = [sorted(link, reverse=True) for chain in chains for link in zip(chain, chain[1:])]
     found = connected_components(spark.createDataFrame(links * 2, "node long, root long")).collect()
-    assert sorted(found) == sorted((n, min(chain)) for chain in chains for n in chain if n > min(chain))
+    expected = [(node, min(chain)) for chain in chains for node in chain if node > min(chain)]
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize(
     "operator",
-    [find_exact_duplicates, remove_repeated_substrings, remove_duplicate_lines, drop_near_duplicates],
+    [
+        find_exact_duplicates,
+        remove_repeated_substrings,
+        remove_duplicate_lines,
+        drop_near_duplicates,
+    ],
 )
 def test_an_empty_corpus_gives_no_rows(spark, operator):
     assert operator(texts_frame(spark, [])).collect() == []

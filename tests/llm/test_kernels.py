@@ -74,7 +74,8 @@ def test_deep_shallow_sorting_gives_the_suffix_array(depth):
 def test_stretches_cover_each_window_once_and_equal_windows_share_an_anchor():
     chance = random.Random(2)
     passage = prose(chance, 60)
-    texts = ["", "a" * 700, "x" * 99, passage, prose(chance, 9000) + passage, "ab c" * 30, "y" * 100]
+    texts = ["", "a" * 700, "x" * 99, passage, prose(chance, 9000) + passage]
+    texts += ["ab c" * 30, "y" * 100]
     found = anchored_stretches(*utf8_bytes(pa.array(texts)), 100)
     anchors, seen = {}, []
     for text, start, n_windows, anchor, periodic in zip(*found):
@@ -91,7 +92,8 @@ def test_the_banded_edit_distance_agrees_with_the_full_table(limit):
     strings += [string[::-1] for string in strings[:30]]
     these, those = np.array(list(itertools.combinations(range(len(strings)), 2))).T
     characters, offsets = code_points(pa.array(strings))
-    distances = np.array([plain.edit_distance(strings[a], strings[b]) for a, b in zip(these, those)])
+    pairs = itertools.combinations(strings, 2)
+    distances = np.array([plain.edit_distance(*pair) for pair in pairs])
     assert (within_edits(characters, offsets, these, those, limit) == (distances <= limit)).all()
     parities = bigram_parities(characters, offsets)
     assert (np.bitwise_count(parities[these] ^ parities[those]) <= 4 * distances).all()

@@ -5,16 +5,18 @@ from collections import Counter
 
 import pytest
 
-from tallyard.llm.mixing import curriculum, source_sizes, with_targets
+from tallyard.llm.mixing import curriculum, source_sizes, with_sequence_numbers, with_targets
+from tallyard.storage.workspace import stage
 from tests.llm.corpora import with_clashing
 
 SIZED = "doc_id long, source string, size long"
+SETTINGS = "name string, weight int, schedule array<double>"
 FLAT = [1.0, 1.0]
 
 
 def planned(sized, settings, total_share, max_epochs):
     rows = [(source, *setting) for source, setting in settings.items()]
-    given = sized.sparkSession.createDataFrame(rows, "name string, weight int, schedule array<double>")
+    given = sized.sparkSession.createDataFrame(rows, SETTINGS)
     sources = source_sizes(sized)
     weighted = sources.join(given, sources.source.eqNullSafe(given["name"]))
     return with_targets(weighted, total_share, max_epochs)
@@ -25,7 +27,8 @@ def planned(sized, settings, total_share, max_epochs):
     [(0.05, [10, 4, 2, 2, 0, 0]), (1.5, [20, 100, 200, 220, 0, 0]), (9, [20, 100, 200, 380, 0, 0])],
 )
 def test_the_excess_of_full_sources_is_shared_again(spark, total_share, expected):
-    rows = zip(["a", "b", "c", None, "empty", "unwanted"], [10, 50, 100, 190, 0, 10], [5, 2, 1, 1, 5, 0])
+    names = ["a", "b", "c", None, "empty", "unwanted"]
+    rows = zip(names, [10, 50, 100, 190, 0, 10], [5, 2, 1, 1, 5, 0])
     sources = spark.createDataFrame(list(rows), "source string, source_size long, weight int")
     targets = dict(with_targets(sources, total_share, 2).select("source", "target").collect())
     assert [targets[row.source] for row in sources.collect()] == pytest.approx(expected)
@@ -60,3 +63,10 @@ def test_a_schedule_without_any_weight_is_refused(spark):
     sized = spark.createDataFrame([(1, "a", 5)], SIZED)
     with pytest.raises(Exception, match="A schedule needs"):
         curriculum(sized, planned(sized, {"a": (1, [0.0, 0.0])}, 1, 1))
+
+
+def test_the_order_of_a_written_table_is_restored(spark):
+    growing = "repeat(md5(string(id)), int(id / 50)) AS piece"
+    rows = spark.range(0, 3000, numPartitions=12).selectExpr("id", growing)
+    numbered = with_sequence_numbers(stage(rows, "sorted")).select("id", "sequence_no").collect()
+    assert sorted(numbered) == [(n, n) for n in range(3000)]

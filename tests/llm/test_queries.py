@@ -72,9 +72,10 @@ def test_held_out_toxic_documents_are_recognised(spark, sample_folder):
 
 def test_digests_and_licence_columns(spark, tmp_path):
     text = "Hello world. MIT License or CC BY-SA, mit license"
-    folder = corpus_folder(tmp_path, [(None, None, None), ("Hello world", "aa", "a"), (text, "aa", "a")])
+    folder = corpus_folder(tmp_path, [(own, "aa", "a") for own in (None, "Hello world", text)])
     empty, hello, _ = sorted(queries.token_digests(spark, folder).collect())
-    digests = [hashlib.sha256(b).hexdigest() for b in (b"", struct.pack("<2I", 15496, 995), b"Hello world")]
+    contents = b"", struct.pack("<2I", 15496, 995), b"Hello world"
+    digests = [hashlib.sha256(content).hexdigest() for content in contents]
     assert (empty, hello) == ((0, 0, digests[0], digests[0]), (1, 2, digests[1], digests[2]))
 
     findings = queries.license_findings(spark, folder)
@@ -89,7 +90,8 @@ def test_sources_take_their_weights_by_code_point_with_null_last(spark, tmp_path
     folder = corpus_folder(tmp_path, [*documents, (None, None, "a")])
     result = sorted(queries.source_mix(spark, folder).collect())
     assert [row.target for row in result[:16:4]] == pytest.approx([160 / 3, 80, 80 / 3, 80])
-    assert [sum(row.taken for row in result[n : n + 4]) for n in range(0, 16, 4)] == [53, 80, 27, 80]
+    taken = [sum(row.taken for row in result[n : n + 4]) for n in range(0, 16, 4)]
+    assert taken == [53, 80, 27, 80]
     assert result[16][:3] == (16, 0, 40) and all(row.taken <= 2 * row.size for row in result)
 
 
@@ -99,9 +101,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = [(prose(chance, 150, lang), lang, f"site {lang}") for lang in list(SYLLABLES) * 8]
     documents = [(f"{text}\n{footer}", lang, source) for text, lang, source in clean]
     documents += [(prose(chance, 150, "bb"), None, None), documents[0]]
-    documents += [(clean[1][0] + " ungein verich", "bb", "copier"), (None, "aa", "x"), ("12 34", "aa", "x")]
+    documents += [(clean[1][0] + " ungein verich", "bb", "copier")]
+    documents += [(None, "aa", "x"), ("12 34", "aa", "x")]
     folder = corpus_folder(tmp_path, documents)
-    docs = with_clashing(read_table(spark, folder, "documents"), "score", "size", "row", "kept_text")
+    clashing = "score", "size", "row", "kept_text"
+    docs = with_clashing(read_table(spark, folder, "documents"), *clashing)
 
     columns, results = docs.dtypes, []
     for name, function in corpus_pipeline.STAGES:
@@ -119,6 +123,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     tokens = queries.default_vocabulary().tokens
     decoded = [b"".join(tokens[number] for number in row.token_ids).decode() for row in encoded]
     assert decoded == [row.text for row in mixed]
+    assert sorted(row.sequence_no for row in encoded) == list(range(len(mixed)))
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
