@@ -2,8 +2,8 @@
 
 Exact copies become one node first. Nodes that agree on a band of their signatures share a bucket,
 and a bucket is worked off in tiles of bounded size. A tile is screened by signatures alone; only
-the nodes that pass fetch their texts, and the tile then yields just enough verified links to connect
-what belongs together, never all pairs.
+the nodes that pass fetch their texts, and the tile then yields just enough verified links to
+connect what belongs together, never all pairs.
 
 A bucket too large for one tile is dealt into chunks. Verifying within chunks, which differ from
 band to band, already joins a large family of near copies. The chunks then meet each other, except
@@ -142,6 +142,7 @@ def _with_class(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `root` of every node that is linked to a smaller one."""
     members = stage(_bucket_members(nodes, similarity), "bucket-members")
+    texts = stage(_texts_of(docs, nodes.join(members, "node", "semi")), "candidate-texts")
     is_crowded = F.col("bucket_load") > similarity.tile_nodes
     chunk = _chunk(F.ceil(F.col("bucket_load") / similarity.tile_nodes))
     chunks = members.withColumns(
@@ -152,11 +153,11 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
             "band": F.when(is_crowded, 0).otherwise(F.col("band")),
         }
     )
-    roots = connected_components(_links(docs, nodes, chunks, similarity))
+    roots = connected_components(_links(texts, chunks, similarity))
     if members.where(is_crowded).isEmpty():
         return roots
     crowded = stage(_with_class(members.where(is_crowded), roots), "crowded-buckets")
-    further = _links(docs, nodes, _tiles_between_classes(crowded, similarity), similarity)
+    further = _links(texts, _tiles_between_classes(crowded, similarity), similarity)
     return connected_components(roots.union(further))
 
 
@@ -167,7 +168,9 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * n_bytes + 1, n_bytes))
     banded = nodes.where("signature IS NOT NULL").select("*", band)
     banded = banded.select("node", "band", "load", bucket.alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.sum("load").alias("bucket_load"), F.count("*").alias("n"))
+    sizes = banded.groupBy("bucket").agg(
+        F.sum("load").alias("bucket_load"), F.count("*").alias("n")
+    )
     shared = stage(sizes.where("n > 1").drop("n"), "shared-buckets")
     return banded.join(shared, "bucket").join(nodes.select("node", "signature"), "node")
 
@@ -197,9 +200,16 @@ def _tiles_between_classes(members: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
-def _links(
-    docs: DataFrame, nodes: DataFrame, tiles: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's text. Joining on the id of its first copy keeps many copies from making skew."""
+    first_copies = nodes.withColumnRenamed("first_id", "doc_id")
+    originals = first_copies.select("node", _row_key(F.col("digest")))
+    texts = docs.select(_row_key(_digest()), whole_text().alias("text"))
+    found = texts.join(originals.hint("shuffle_hash"), "row_key")
+    return found.dropDuplicates(["row_key"]).select("node", "text")
+
+
+def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links that connect all similar nodes of each tile."""
     screened = map_groups(
         tiles.select(*_TILE_COLUMNS),
@@ -211,11 +221,8 @@ def _links(
     screened = stage(screened, "screened-tiles")
     if screened.isEmpty():
         return screened.select("node", F.col("node").alias("root"))
-    originals = nodes.select("node", "digest", F.col("first_id").alias("doc_id"))
-    wanted = screened.join(originals.select("node", _row_key(F.col("digest"))), "node")
-    texts = docs.select(_row_key(_digest()), whole_text().alias("text"))
     return map_groups(
-        texts.join(wanted.hint("shuffle_hash"), "row_key").select(*_TILE_COLUMNS, "text"),
+        texts.join(screened.hint("shuffle_hash"), "node").select(*_TILE_COLUMNS, "text"),
         ["tile"],
         ["node"],
         "node long, root long",
