@@ -54,13 +54,18 @@ class CharacterTable:
 
 
 class Words(NamedTuple):
-    """Words of texts: a hash, a hash of the stem, and the place in characters of each."""
+    """The words of texts that lie end to end.
+
+    Each has a hash, and a start and an end among the `letters`, which are the texts' characters
+    in lower case. The texts begin at `offsets` among the words and `origins` among the letters.
+    """
 
     hashes: np.ndarray
-    stems: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    letters: np.ndarray
     offsets: np.ndarray
+    origins: np.ndarray
 
 
 def _in_word(character: str) -> int:
@@ -73,12 +78,12 @@ def _in_word(character: str) -> int:
 
 _WORD_CHARACTERS = CharacterTable(_in_word)
 
-STEM_CHARACTERS = 4
+_PART = 4
 _LAST_PART_MASKS = np.array([(1 << 16 * n) - 1 for n in (1, 2, 3, 4)], np.uint64)
 
 
 def lower_case_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits, in lower case. A stem is a word's first letters."""
+    """The runs of letters, marks and digits, in lower case."""
     characters, text_offsets = code_points(texts)
     letters = _WORD_CHARACTERS(characters)
     inside = letters > 0
@@ -89,23 +94,16 @@ def lower_case_words(texts: pa.Array) -> Words:
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
 
     # Words are read four letters at a time. The hash sums one random number per part and place.
-    n_parts = (ends - starts + STEM_CHARACTERS - 1) // STEM_CHARACTERS
+    n_parts = (ends - starts + _PART - 1) // _PART
     part_offsets, places = offsets_of(n_parts), ranges(0, n_parts)
-    padded = np.append(letters, np.zeros(STEM_CHARACTERS, np.uint16)).astype("<u2", copy=False)
+    padded = np.append(letters, np.zeros(_PART, np.uint16)).astype("<u2", copy=False)
     from_every_letter = np.ndarray(len(letters), "<u8", padded, strides=(2,))
-    parts = from_every_letter[np.repeat(starts, n_parts) + STEM_CHARACTERS * places]
-    parts[part_offsets[1:] - 1] &= _LAST_PART_MASKS[(ends - starts - 1) % STEM_CHARACTERS]
+    parts = from_every_letter[np.repeat(starts, n_parts) + _PART * places]
+    parts[part_offsets[1:] - 1] &= _LAST_PART_MASKS[(ends - starts - 1) % _PART]
     parts = scramble(parts + places.view(np.uint64) * GOLDEN_GAMMA)
 
-    offsets = np.searchsorted(starts, text_offsets)
-    origins = np.repeat(text_offsets[:-1], np.diff(offsets))
-    return Words(
-        hashes=np.diff(np.cumsum(parts)[part_offsets[1:] - 1], prepend=np.uint64(0)),
-        stems=~parts[part_offsets[:-1]],
-        starts=starts - origins,
-        ends=ends - origins,
-        offsets=offsets,
-    )
+    hashes = np.diff(np.cumsum(parts)[part_offsets[1:] - 1], prepend=np.uint64(0))
+    return Words(hashes, starts, ends, letters, np.searchsorted(starts, text_offsets), text_offsets)
 
 
 def as_arrow(values: np.ndarray | pa.Array | list) -> pa.Array:

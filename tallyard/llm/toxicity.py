@@ -1,12 +1,13 @@
 """Toxicity from the maximum-scoring segments of a text's token log-odds.
 
-Tokens that are significantly more common in toxic documents score their log-odds under a Dirichlet
-prior, and all others share one slightly negative score. A linear scan then finds every maximal
-scoring passage (Ruzzo and Tompa, 1999). In clean text of n words, about K n exp(-λ S) passages
-reach a score S by chance (Karlin and Altschul, 1990). That expectation decides which passages are
-significant, whatever the document's length, and their surprise is summed and calibrated.
+Tokens are words and their stems. Those that are significantly more common in toxic documents score
+their log-odds under a Dirichlet prior, and all others share one slightly negative score. A linear
+scan then finds every maximal scoring passage (Ruzzo and Tompa, 1999). In clean text of n words,
+about K n exp(-λ S) passages reach a score S by chance (Karlin and Altschul, 1990). That decides
+which passages are significant at any document length, and their surprise is summed and calibrated.
 """
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import offsets_of, owners, sums
+from tallyard.llm.arrays import GOLDEN_GAMMA, offsets_of, owners, sums
 from tallyard.llm.batches import Columns, with_computed
 from tallyard.llm.corpus import sample_per_label, whole_text, working_space
 from tallyard.llm.texts import Words, list_of_structs, lower_case_words
@@ -25,9 +26,16 @@ from tallyard.storage.workspace import stage
 # The Dirichlet prior: pseudo-counts per token, shared by the classes in proportion to their size.
 PRIOR_COUNT = 2.0
 
-# What a token needs to score on its own: the log-odds, and the G statistic of its counts.
+# A stem is so many letters that a longer word begins with. It lets unseen inflections score.
+STEM_LENGTHS = range(3, 9)
+
+# What a token needs to score on its own: the log-odds, and the G statistic of its counts. Among so
+# many tokens some get there by chance, so the score is phased in, to a half at the second G.
 MIN_LOG_ODDS = 1.5
-MIN_G_STATISTIC = 8.0
+MIN_G_STATISTIC, HALF_SURE_G_STATISTIC = 8.0, 16.0
+
+# No amount of evidence makes a label certain.
+MAX_PROBABILITY = 0.99
 
 # Ordinary words cost at least this, so that passages end.
 MIN_WORD_PENALTY = 0.01
@@ -41,14 +49,29 @@ class Lexicon(NamedTuple):
     background: float
 
 
+class Curve(NamedTuple):
+    """A logistic curve over the log of a text's total surprise, above a floor.
+
+    The floor is for toxic texts that show no known word, which would otherwise flatten the curve.
+    """
+
+    floor: float
+    midpoint: float = np.inf
+    slope: float = 1.0
+
+    def probability(self, surprise: np.ndarray) -> np.ndarray:
+        """How likely texts with this much surprise in their significant passages are toxic."""
+        rise = 0.5 + 0.5 * np.tanh(self.slope * (np.log1p(surprise) - self.midpoint) / 2)
+        return self.floor + (MAX_PROBABILITY - self.floor) * rise
+
+
 class ToxicityModel(NamedTuple):
-    """A lexicon, the K (`rate`) and λ (`decay`) of clean text, and the final logistic curve."""
+    """A lexicon, the K (`rate`) and λ (`decay`) of clean text, and the final curve."""
 
     lexicon: Lexicon
     rate: float
     decay: float
-    intercept: float = 0.0
-    slope: float = 0.0
+    curve: Curve
 
     def surprise(self, scores: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Minus the log of how many such passages chance would give; significant if positive."""
@@ -92,13 +115,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         surprise = model.surprise(log_odds, np.diff(words.offsets)[text])
         kept = np.flatnonzero(surprise > 0)
         offsets = np.searchsorted(text[kept], np.arange(len(texts) + 1))
-        evidence = np.log1p(sums(surprise[kept], offsets))
+        origins = words.origins[text[kept]]
         return {
-            "score": _logistic(model.intercept + model.slope * evidence).round(9),
+            "score": model.curve.probability(sums(surprise[kept], offsets)).round(9),
             "toxic_passages": list_of_structs(
                 offsets,
-                start=words.starts[first[kept]],
-                end=words.ends[last[kept]],
+                start=words.starts[first[kept]] - origins,
+                end=words.ends[last[kept]] - origins,
                 log_odds=log_odds[kept],
                 p_value=-np.expm1(-np.exp(-surprise[kept])),
             ),
@@ -129,12 +152,27 @@ def maximal_segments(before: list[float], after: list[float]) -> Iterator[tuple[
     return ((first, last) for first, last, _ in stack)
 
 
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A row of token hashes for each distinct word, and the row of every word."""
+    encoded = pc.dictionary_encode(words.hashes)
+    whole, spellings = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    example = np.empty(len(whole), np.int64)
+    example[spellings] = np.arange(len(spellings))
+    starts, ends = words.starts[example], words.ends[example]
+    tokens, stem = [whole], np.zeros(len(whole), np.uint64)
+    for length in range(1, STEM_LENGTHS.stop):
+        stem = (stem + words.letters.take(starts + length - 1, mode="clip")) * GOLDEN_GAMMA
+        if length in STEM_LENGTHS:
+            tokens.append(np.where(starts + length < ends, stem, whole))
+    return np.stack(tokens, axis=1).view(np.int64), spellings
+
+
 def _word_scores(words: Words, lexicon: Lexicon) -> np.ndarray:
-    """The higher of each word's and its stem's score, in millionths so that sums are exact."""
+    """The score of each word's best token, in millionths so that sums are exact."""
     scores = np.rint(np.append(lexicon.scores, lexicon.background) * 1e6).astype(np.int64)
-    tokens = np.concatenate([words.hashes, words.stems]).view(np.int64)
-    found = pc.index_in(tokens, pa.array(lexicon.tokens)).fill_null(-1).to_numpy()
-    return scores[found].reshape(2, -1).max(0)
+    tokens, spellings = _tokens(words)
+    found = pc.index_in(tokens.T.ravel(), pa.array(lexicon.tokens)).fill_null(-1).to_numpy()
+    return scores[found].reshape(tokens.T.shape).max(0)[spellings]
 
 
 def _passages(words: Words, scores: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -157,8 +195,9 @@ def _lexicons(sample: DataFrame, max_tokens: int) -> list[Lexicon]:
 
     def tokens_of(texts: pa.Array) -> Columns:
         words = lower_case_words(texts)
-        both = np.stack([words.hashes, words.stems], axis=1).view(np.int64).ravel()
-        return {"tokens": pa.ListArray.from_arrays(pa.array(2 * words.offsets, pa.int32()), both)}
+        tokens, spellings = _tokens(words)
+        offsets = pa.array(tokens.shape[1] * words.offsets, pa.int32())
+        return {"tokens": pa.ListArray.from_arrays(offsets, tokens[spellings].ravel())}
 
     tokens = with_computed(sample, "tokens array<long>", tokens_of)
     present = tokens.select("toxic", F.explode(F.array_distinct("tokens")).alias("token"))
@@ -193,8 +232,9 @@ def _log_odds(toxic: Column, clean: Column, share: float) -> Column:
         excess = count * F.log(count / ((toxic + clean) * expected_share))
         return F.when(count > 0, 2 * excess).otherwise(0.0)
 
-    is_significant = deviance(toxic, share) + deviance(clean, 1 - share) >= MIN_G_STATISTIC
-    return F.when((odds >= MIN_LOG_ODDS) & (toxic > 1) & is_significant, odds)
+    g_statistic = deviance(toxic, share) + deviance(clean, 1 - share)
+    is_telling = (odds >= MIN_LOG_ODDS) & (toxic > 1) & (g_statistic >= MIN_G_STATISTIC)
+    return F.when(is_telling, odds / (1 + F.exp((HALF_SURE_G_STATISTIC - g_statistic) / 4)))
 
 
 def _passage_scores(sample: DataFrame, if_toxic: Lexicon, if_clean: Lexicon) -> list[tuple]:
@@ -224,31 +264,23 @@ def _calibrated(lexicon: Lexicon, examples: list[tuple], base_rate: float) -> To
     # Maximum likelihood on the clean documents' passages, plus one imagined passage of score 1.
     by_chance = np.append(scores[~is_toxic[owner]], 1.0)
     rate = len(by_chance) / (n_words[~is_toxic].sum() + 1)
-    model = ToxicityModel(lexicon, float(rate), float(1 / by_chance.mean()))
+    model = ToxicityModel(lexicon, float(rate), float(1 / by_chance.mean()), Curve(base_rate))
+    if is_toxic.all() or not is_toxic.any():
+        return model
 
     surprise = np.maximum(model.surprise(scores, n_words[owner]), 0)
-    evidence = np.log1p(sums(surprise, offsets_of(n_passages)))
-    intercept, slope = _logistic_fit(evidence, is_toxic, base_rate)
-    return model._replace(intercept=intercept, slope=slope)
+    totals = sums(surprise, offsets_of(n_passages))
+    return model._replace(curve=_likeliest_curve(totals, is_toxic, base_rate))
 
 
-def _logistic_fit(
-    evidence: np.ndarray, is_toxic: np.ndarray, base_rate: float
-) -> tuple[float, float]:
-    """A rising curve by damped Newton steps, shifted from the sample's share to `base_rate`."""
-    prior_odds = float(np.log(base_rate / (1 - base_rate)))
-    if is_toxic.all() or not is_toxic.any():
-        return prior_odds, 0.0
-    sample_odds = np.log(is_toxic.sum() / (~is_toxic).sum())
-    inputs, fitted = np.stack([np.ones(len(evidence)), evidence]), np.zeros(2)
-    ridge = 0.02
-    for _ in range(200):
-        predicted = _logistic(sample_odds + fitted @ inputs)
-        curvature = inputs * (predicted * (1 - predicted)) @ inputs.T + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs @ (is_toxic - predicted) - ridge * fitted)
-        fitted += step / max(1.0, np.abs(step).max())
-    return (prior_odds + float(fitted[0]), float(fitted[1])) if fitted[1] > 0 else (prior_odds, 0.0)
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+def _likeliest_curve(surprise: np.ndarray, is_toxic: np.ndarray, base_rate: float) -> Curve:
+    """The best of a grid of curves, with the sample's labels weighted back to their true shares."""
+    weights = np.where(is_toxic, base_rate / is_toxic.sum(), (1 - base_rate) / (~is_toxic).sum())
+
+    def log_likelihood(curve: Curve) -> float:
+        probability = curve.probability(surprise)
+        return weights @ np.log(np.where(is_toxic, probability, 1 - probability))
+
+    floors = base_rate * np.array([0.02, 0.05, 0.1, 0.2, 0.4, 1])
+    grid = itertools.product(floors, np.arange(0.5, 5, 0.125), (2, 3, 5, 8))
+    return max(itertools.starmap(Curve, grid), key=log_likelihood)
