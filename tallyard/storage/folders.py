@@ -46,6 +46,12 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, such as a status marker."""
     files, location = _locate(spark, path)

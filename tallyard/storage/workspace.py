@@ -11,16 +11,23 @@ from tallyard.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER_NAME = f"tallyard-{uuid.uuid4().hex}"
 _staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Where it names none, a folder in its warehouse serves, which all executors share as well.
+    Where it names none, the application gets a folder in its warehouse, which all executors share
+    as well. That folder is removed when the application ends.
     """
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return named or folders.join(spark.conf.get("spark.sql.warehouse.dir"), "tallyard-work")
+    context = spark.sparkContext
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named
+    own_folder = folders.join(spark.conf.get("spark.sql.warehouse.dir"), _OWN_FOLDER_NAME)
+    folders.make(spark, own_folder)
+    folders.discard_at_exit(spark, own_folder)
+    return own_folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -93,10 +93,14 @@ def test_replacing_a_table_leaves_no_earlier_partition(spark, configured, tmp_pa
     assert stored.collect() == [(0, 2)]
 
 
-def test_without_a_checkpoint_folder_the_warehouse_serves():
-    context = SimpleNamespace(getCheckpointDir=lambda: None)
-    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///w"})
-    assert shared_folder(session) == "hdfs:///w/tallyard-work"
+def test_without_a_checkpoint_folder_the_warehouse_serves(spark, tmp_path):
+    session = SimpleNamespace(
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+        conf={"spark.sql.warehouse.dir": str(tmp_path)},
+        _jvm=spark._jvm,
+        _jsc=spark._jsc,
+    )
+    assert {shared_folder(session), shared_folder(session)} == set(map(str, tmp_path.iterdir()))
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
