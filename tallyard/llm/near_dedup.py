@@ -2,12 +2,13 @@
 
 Exact copies become one node first. Nodes that agree on a band of their signatures share a bucket,
 and a bucket is worked off in tiles of bounded size. A tile is screened by signatures alone; only
-the nodes that pass fetch their texts, and the tile then yields just enough verified links to
+the nodes that pass bring their texts, and the tile then yields just enough verified links to
 connect what belongs together, never all pairs.
 
 A bucket too large for one tile is dealt into chunks. Verifying within chunks, which differ from
 band to band, already joins a large family of near copies. The chunks then meet each other, except
-for the bucket's largest class, which need not meet itself. So no candidate is dropped.
+for the bucket's largest class, which need not meet itself, and for nodes that provably would pass
+no screen. So no candidate is dropped.
 """
 
 import math
@@ -157,6 +158,7 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     if members.where(is_crowded).isEmpty():
         return roots
     crowded = stage(_with_class(members.where(is_crowded), roots), "crowded-buckets")
+    crowded = stage(_without_loners(crowded, similarity), "open-buckets")
     further = _links(texts, _tiles_between_classes(crowded, similarity), similarity)
     return connected_components(roots.union(further))
 
@@ -179,6 +181,25 @@ def _chunk(n_chunks: Column) -> Column:
     return F.pmod(F.xxhash64("node", "bucket"), n_chunks)
 
 
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop, in linear time, the nodes whose signature cannot be close to one of another class.
+
+    A slot that differs spoils one pair of neighbouring slots at most, so close signatures have many
+    such pairs in common. A text that is in a bucket for a common passage alone has too few.
+    """
+    n_pairs = similarity.n_slots // 2
+    needed = n_pairs - (similarity.n_slots - similarity.min_agreement)
+    if needed <= 0:
+        return members
+    pair = F.explode(F.sequence(F.lit(0), F.lit(n_pairs - 1))).alias("pair")
+    key = F.xxhash64("pair", F.substring("signature", 4 * F.col("pair") + 1, 4)).alias("key")
+    nodes = members.select("node", "class", "signature").distinct()
+    keys = stage(nodes.select("*", pair).select("node", "class", key), "slot-pairs")
+    mixed = keys.groupBy("key").agg((F.min("class") < F.max("class")).alias("is_mixed"))
+    shared = keys.join(stage(mixed.where("is_mixed"), "mixed-pairs"), "key").groupBy("node").count()
+    return members.join(shared.where(F.col("count") >= needed), "node", "semi")
+
+
 def _tiles_between_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which all of a bucket's nodes meet, except two of its largest class."""
     loads = members.groupBy("bucket", "class").agg(F.sum("load").alias("load"))
