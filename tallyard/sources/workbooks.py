@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.figures import count_figure, rate_figure
 from tallyard.functions.labels import financial_year, heading_label, offence_level, year_end
 from tallyard.operators.aggregates import first_by
-from tallyard.operators.evaluation import with_column_once, with_columns_apart
+from tallyard.operators.evaluation import with_column_once
 from tallyard.products import HOME_STATE, NATION
 
 # The printed layout of a release.
@@ -175,7 +175,7 @@ def printed_records(rows: DataFrame, aliases: DataFrame, layout: Layout) -> Data
     }
     is_record = F.expr(f"NOT in_series OR coalesce({', '.join(figures)}) IS NOT NULL")
     return (
-        with_columns_apart(records, figures)
+        records.withColumns(figures)
         .transform(with_column_once, "is_record", is_record)
         .where("is_record")
         .withColumn("year_end", year_end("financial_year"))

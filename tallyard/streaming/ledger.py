@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.functions.keys import FINGERPRINT, fingerprint, place_bucket
 from tallyard.jobs.revisions import DEFAULT_BUCKETS
 from tallyard.operators.aggregates import greatest_by, sum_by
-from tallyard.operators.evaluation import with_columns_apart
 from tallyard.operators.revisions import superseding
 from tallyard.sources.sheets import OFFENCE_CELLS
 from tallyard.storage.parts import Partitioned, PartitionedTables
@@ -63,7 +62,7 @@ class CellLedger:
     def _newest_of_each_cell(self, printed: DataFrame) -> DataFrame:
         cells = OFFENCE_CELLS.non_blank(printed).where("year IS NOT NULL")
         keys = {**fingerprint(*OFFENCE_CELLS.key), "bucket": place_bucket(self._n_buckets)}
-        return greatest_by(with_columns_apart(cells, keys), [*keys, *_GROUP], _PRECEDENCE)
+        return greatest_by(cells.withColumns(keys), [*keys, *_GROUP], _PRECEDENCE)
 
 
 def _moved(totals: DataFrame, changes: DataFrame) -> DataFrame:
