@@ -70,7 +70,7 @@ def remove_duplicate_lines(
 
 
 def _lines() -> Column:
-    return F.when(whole_text() == "", F.array()).otherwise(F.split(whole_text(), "\n"))
+    return F.when(F.octet_length("text") > 0, F.split(whole_text(), "\n")).otherwise(F.array())
 
 
 def _is_blank(line: Column) -> Column:
@@ -80,7 +80,8 @@ def _is_blank(line: Column) -> Column:
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each non-blank line once, with its first `place`. Copies combine before the shuffle."""
     keyed = docs.select(*document_key(), _lines().alias("lines"))
-    lines = keyed.select(*DOCUMENT_KEY, F.posexplode("lines").alias("line_no", "line"))
+    # For an inner explode, the optimizer would split every text once more to see if it has lines.
+    lines = keyed.select(*DOCUMENT_KEY, F.posexplode_outer("lines").alias("line_no", "line"))
     return (
         lines.where(~_is_blank(F.col("line")))
         .groupBy(F.xxhash64("line").alias("digest"), "line")
@@ -112,12 +113,8 @@ def _near_copies(lines: DataFrame, max_edits: int, min_length: int, block_lines:
 def _first_blocks(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The members of all blocks. Keys are matched without the text, which few lines then need."""
     surplus = F.explode(F.lit(list(range(max_edits + 1)))).alias("surplus")
-    entries = lines.select(
-        "line_id",
-        F.lit(0).alias("key"),
-        F.col("line").alias("rest"),
-        F.length("line").alias("length"),
-    ).select("*", surplus)
+    entries = lines.select("line_id", F.lit(0).alias("key"), F.col("line").alias("rest"))
+    entries = with_column_once(entries, "length", F.length("rest")).select("*", surplus)
     entries = entries.where(F.col("length") - F.col("surplus") >= min_length)
     keys = _segment_keys(entries.withColumn("indexed", F.col("surplus") == 0), max_edits)
     members = keys.drop("rest", "length").join(_shared_keys(keys).hint("shuffle_hash"), "key")
@@ -155,7 +152,11 @@ def _segment_keys(entries: DataFrame, max_edits: int) -> DataFrame:
         return (number.cast("long") * target_length / n_segments).cast("int")
 
     start, size = boundary(segment) + shift, boundary(segment + 1) - boundary(segment)
-    content = F.substring("rest", start + 1, size)
+    # Characters must be counted from the start for every probe, unless each is a single byte.
+    content = F.when(
+        F.octet_length("rest") == F.col("length"),
+        F.substring(F.col("rest").cast("binary"), start + 1, size),
+    ).otherwise(F.substring("rest", start + 1, size).cast("binary"))
     keyed = probed.where((start >= 0) & (start + size <= F.col("length"))).withColumns(
         {
             "key": F.xxhash64("key", target_length, segment, content),
