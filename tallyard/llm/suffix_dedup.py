@@ -118,8 +118,7 @@ def _send_stretches(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
     A copy of an earlier stretch is settled here. It travels without bytes, and under its document
     instead of its anchor, so that a passage in a third of all documents loads no single bucket.
     """
-    for block in portions(pc.binary_length(batch["content"]).to_numpy(), 4 * BLOCK_SIZE):
-        stretches = _cut_out(batch[block], width)
+    for stretches in _cut_out(batch, width):
         is_copy = _is_copy(stretches)
         copies = stretches.filter(is_copy)
         yield dict(zip(copies.schema.names, copies.columns)) | {
@@ -150,18 +149,21 @@ def _salted(stretches: pa.RecordBatch, width: int) -> Columns:
     }
 
 
-def _cut_out(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """One row per stretch, with its bytes as `content`, in order of place in the corpus."""
+def _cut_out(docs: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of stretches, with their bytes as `content`, in order of place in the corpus."""
     stretches = pa.RecordBatch.from_struct_array(docs["stretches"].flatten())
     owner = owners(pc.list_value_length(docs["stretches"]).to_numpy())
     data, offsets = utf8_bytes(docs["content"])
-    start, n_windows = numbers(stretches, "start", "n_windows")
-    lengths = n_windows + width - 1
-    content = binary_array(data[ranges(offsets[owner] + start, lengths)], offsets_of(lengths))
     for name in DOCUMENT_KEY:
         stretches = stretches.append_column(name, docs[name].take(owner))
     in_order = [(name, "ascending") for name in (*DOCUMENT_KEY, "start")]
-    return stretches.append_column("content", content).sort_by(in_order)
+    stretches = stretches.append_column("origin", pa.array(offsets[owner])).sort_by(in_order)
+    origin, start, n_windows = numbers(stretches, "origin", "start", "n_windows")
+    starts, lengths = origin + start, n_windows + width - 1
+    for block in portions(lengths, 8 * BLOCK_SIZE):
+        content = data[ranges(starts[block], lengths[block])]
+        content = binary_array(content, offsets_of(lengths[block]))
+        yield stretches[block].append_column("content", content)
 
 
 def _is_copy(stretches: pa.RecordBatch, *keys: str) -> np.ndarray:
