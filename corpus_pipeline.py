@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns of the documents. `run` writes each stage's result as Parquet in the
 shared checkpoint folder, so a lost executor never sends the work back to an earlier stage.
+
+    spark-submit corpus_pipeline.py corpus/ tokens/
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from tallyard.llm.line_dedup import remove_duplicate_lines
 from tallyard.llm.mixing import curriculum, with_sequence_numbers, with_word_sizes
 from tallyard.llm.near_dedup import drop_near_duplicates
 from tallyard.llm.queries import default_vocabulary, is_held_out, mix_plan
+from tallyard.session import build_session
 from tallyard.storage.workspace import stage
 
 # A text in two languages still passes; one that resembles none in particular does not.
@@ -81,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)

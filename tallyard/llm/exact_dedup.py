@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import ascii_lower, whole_text, working_space
+from tallyard.llm.corpus import ascii_lower, packed, unpacked, whole_text, working_space
 from tallyard.storage.workspace import stage
 
 
@@ -49,6 +49,20 @@ def find_exact_duplicates(
     )
 
 
+def drop_exact_duplicates(
+    docs: DataFrame, normalise: Callable[[Column], Column] = ascii_lower
+) -> DataFrame:
+    """The rows that `find_exact_duplicates` keeps, with all their columns."""
+
+    def row_key(sha256: Column) -> Column:
+        return F.concat_ws(":", sha256, F.col("doc_id")).alias("row_key")
+
+    kept = find_exact_duplicates(docs, normalise).where("kept")
+    rows = packed(docs, [], row_key(F.sha2(normalise(whole_text()), 256)))
+    staying = rows.join(kept.select(row_key(F.col("text_sha256"))), "row_key", "semi")
+    return unpacked(staying.dropDuplicates(["row_key"]))
+
+
 def _salted_groups(contents: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """Steps 1 and 2, which are the partial and the final half of one aggregation."""
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm import near_dedup
 from tallyard.llm.components import connected_components
-from tallyard.llm.exact_dedup import find_exact_duplicates
+from tallyard.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from tallyard.llm.line_dedup import remove_duplicate_lines
 from tallyard.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from tallyard.llm.suffix_dedup import remove_repeated_substrings
@@ -48,6 +48,12 @@ def test_exact_copies_are_grouped_by_content_whatever_the_digest(spark, digest):
     assert Counter(map(tuple, result)) == Counter(expected)
 
 
+def test_the_last_exact_copy_stays_as_it_was_written(spark):
+    rows = [(1, "same"), (3, "Same"), (3, "Same"), (None, "SAME"), (None, "x"), (4, ""), (5, None)]
+    kept = drop_exact_duplicates(with_clashing(texts_frame(spark, rows), "row_key")).collect()
+    assert Counter(kept) == Counter([(3, "Same", "mine"), (None, "x", "mine"), (5, None, "mine")])
+
+
 @pytest.mark.parametrize(("width", "bucket_windows"), [(100, 250_000), (31, 40)])
 def test_repeated_substrings_are_removed_exactly(spark, width, bucket_windows):
     chance = random.Random(width)
