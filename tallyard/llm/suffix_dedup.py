@@ -36,9 +36,9 @@ from tallyard.llm.suffix_sort import rank_suffixes, words_at_every_byte
 from tallyard.llm.texts import binary_array, list_of_structs, utf8_bytes
 from tallyard.storage.workspace import stage
 
-MAX_WIDTH = 65_536
+MAX_WIDTH = 1024
 
-_SORTED_AT_ONCE = 1 << 15
+_SORTED_AT_ONCE = 1 << 17
 _KEY = "doc_rank long, doc_variant long"
 _STRETCH = f"{_KEY}, anchor long, start int, n_windows int, periodic boolean"
 _RESULT = (
@@ -78,6 +78,7 @@ def remove_repeated_substrings(
             [*DOCUMENT_KEY, "start"],
             f"{_KEY}, start int, end int",
             partial(_mark_repeats, width=width),
+            block_size=16 * BLOCK_SIZE,
         )
         by_document = marks.groupBy(*DOCUMENT_KEY).agg(
             F.collect_list(F.struct("start", "end")).alias("marks")

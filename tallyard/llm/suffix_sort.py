@@ -12,7 +12,7 @@ from tallyard.llm.arrays import offsets_of, ranges, run_offsets
 SHALLOW_DEPTH = 16
 
 # A group larger than this stays with quicksort, beyond the shallow depth, until it has split.
-MAX_TRIE_SIZE = 32
+MAX_TRIE_SIZE = 16
 
 _WORD = 8
 _NO_DIFFERENCE = -1
@@ -139,17 +139,13 @@ class _BlindTries:
 
     def _first_difference(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
         """The first bit in which two suffixes differ, from the shallow depth on."""
-        bits = np.full(len(these), _NO_DIFFERENCE)
-        pairs, depth = np.arange(len(these)), self.depths[these]
-        here, there = self.starts[these], self.starts[those]
-        for reached in range(SHALLOW_DEPTH, depth.max(), _WORD):
-            offset = np.minimum(reached, depth - _WORD)
-            unequal = self.words[here + offset] ^ self.words[there + offset]
-            found = np.flatnonzero(unequal)
-            bits[pairs[found]] = 8 * offset[found] + _leading_zeros(unequal[found])
-            going = np.flatnonzero((unequal == 0) & (reached + _WORD < depth))
-            pairs, depth, here, there = pairs[going], depth[going], here[going], there[going]
-        return bits
+        depths = self.depths[these, None]
+        offsets = np.minimum(np.arange(SHALLOW_DEPTH, depths.max(), _WORD), depths - _WORD)
+        unequal = self.words.take(self.starts[these, None] + offsets)
+        unequal ^= self.words.take(self.starts[those, None] + offsets)
+        first = np.arange(len(these)), (unequal != 0).argmax(1)
+        bits = 8 * offsets[first] + _leading_zeros(unequal[first])
+        return np.where(unequal[first], bits, _NO_DIFFERENCE)
 
 
 def _leading_zeros(values: np.ndarray) -> np.ndarray:
