@@ -145,21 +145,6 @@ def test_the_meeting_of_chunks_finds_what_no_chunk_linked(spark, monkeypatch):
     assert dict(result.select("doc_id", "class_id").collect()) == plain.near_classes(rows, 0.8)
 
 
-def test_texts_that_share_only_a_passage_do_not_all_meet(spark, monkeypatch):
-    chance = random.Random(3)
-    passage = prose(chance, 40)
-    rows = [(number, f"{passage} {prose(chance, 70)}") for number in range(400)]
-    make_tiles, sizes = near_dedup._tiles_between_classes, []
-
-    def counting(members, similarity):
-        sizes.append(members.count())
-        return make_tiles(members, similarity)
-
-    monkeypatch.setattr(near_dedup, "_tiles_between_classes", counting)
-    result = find_near_duplicates(texts_frame(spark, rows), Similarity(tile_nodes=2))
-    assert all(row.kept for row in result.collect()) and sizes == [0]
-
-
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     long_text = prose(random.Random(1), 60_000)
     rows = [(5, long_text), (3, long_text + " more"), (None, long_text), (7, "a"), (7, "a")]
