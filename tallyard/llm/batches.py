@@ -68,12 +68,14 @@ def map_groups(
     fields: str,
     compute: Callable[[pa.RecordBatch], Iterable[Columns]],
     block_size: int = 4 * BLOCK_SIZE,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """`map_batches` over batches of whole groups, sorted by numeric `keys` and then by `order`.
 
     Many small groups share one call. The caller must bound the size of a group.
     """
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    dealt = rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+    ordered = dealt.sortWithinPartitions(*keys, *order)
     return _mapped(ordered, fields, compute, lambda b: _whole_groups(b, keys, block_size))
 
 

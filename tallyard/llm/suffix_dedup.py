@@ -9,6 +9,9 @@ A suffix belongs to the bucket of its first window's anchor, so suffixes that be
    whole window are repeats, and all but the earliest are marked.
 4. The marks return to their documents, which are cut.
 
+There is a stretch for every few dozen bytes, so stretches and marks are shuffled as arrays, by
+shards of anchors or of documents, and not as a row each.
+
 Hashes only choose buckets. Every removal rests on a comparison of the bytes themselves.
 """
 
@@ -18,20 +21,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.anchors import ANCHOR_BYTES, anchored_stretches, window_hashes
 from tallyard.llm.arrays import offsets_of, owners, portions, ranges, run_offsets, starts_run, sums
-from tallyard.llm.batches import (
-    BLOCK_SIZE,
-    Columns,
-    map_batches,
-    map_groups,
-    numbers,
-    with_computed,
-)
+from tallyard.llm.batches import BLOCK_SIZE, Columns, map_batches, numbers, with_computed
 from tallyard.llm.corpus import DOCUMENT_KEY, document_key, packed, unpacked, working_space
+from tallyard.llm.shards import SHARD_BYTES, Shards, parcel_fields, records_in
 from tallyard.llm.suffix_sort import rank_suffixes, words_at_every_byte
 from tallyard.llm.texts import binary_array, list_of_structs, utf8_bytes
 from tallyard.storage.workspace import stage
@@ -41,6 +38,7 @@ MAX_WIDTH = 1024
 _SORTED_AT_ONCE = 1 << 17
 _KEY = "doc_rank long, doc_variant long"
 _STRETCH = f"{_KEY}, anchor long, start int, n_windows int, periodic boolean"
+_MARK_NAMES = [*DOCUMENT_KEY, "start", "end"]
 _RESULT = (
     "n_bytes long, n_removed long, removed_spans array<struct<start: int, end: int>>, kept binary"
 )
@@ -65,23 +63,24 @@ def remove_repeated_substrings(
         raise ValueError(f"The width must be between {ANCHOR_BYTES} and {MAX_WIDTH} bytes.")
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("content")
     contents = docs.select(*document_key(), content)
+    shards = Shards.for_texts(contents, "content")
     with working_space(docs.sparkSession):
-        wanted = _shared_stretches(contents, width, bucket_windows)
-        sent = map_batches(
-            contents.join(wanted.hint("shuffle_hash"), DOCUMENT_KEY),
-            f"{_STRETCH}, salt int, n_salts int, content binary",
-            partial(_send_stretches, width=width),
+        wanted = _shared_stretches(contents, shards, width, bucket_windows)
+        homed = contents.withColumn("shard", F.pmod(_home(), F.lit(shards.count)).cast("int"))
+        sent = shards.map(
+            homed.selectExpr("shard", "struct(* EXCEPT (shard)) AS document").unionByName(
+                wanted.drop("n_salts"), allowMissingColumns=True
+            ),
+            parcel_fields(f"{_STRETCH}, salt int, n_salts int, content binary"),
+            partial(_send_stretches, crowded=_crowded_anchors(wanted), shards=shards, width=width),
         )
-        marks = map_groups(
+        marks = shards.map(
             sent,
-            ["anchor", "salt"],
-            [*DOCUMENT_KEY, "start"],
-            f"{_KEY}, start int, end int",
-            partial(_mark_repeats, width=width),
-            block_size=16 * BLOCK_SIZE,
+            parcel_fields(f"{_KEY}, start int, end int"),
+            partial(_return_marks, shards=shards, width=width),
         )
-        by_document = marks.groupBy(*DOCUMENT_KEY).agg(
-            F.collect_list(F.struct("start", "end")).alias("marks")
+        by_document = shards.map(
+            marks, f"{_KEY}, marks array<struct<start: int, end: int>>", _marks_by_document
         )
         by_document = stage(by_document, "repeated-substrings", lasting=True)
     rows = packed(docs, _RESULT_NAMES, *document_key(), content)
@@ -90,48 +89,93 @@ def remove_repeated_substrings(
     return unpacked(cut, *_RESULT_NAMES)
 
 
-def _shared_stretches(contents: DataFrame, width: int, bucket_windows: int) -> DataFrame:
-    """Per document, the `stretches` whose anchor occurs more than once, each with its `n_salts`."""
+def _home() -> Column:
+    """The hash that chooses a document's shard."""
+    return F.col("doc_rank").bitwiseXOR(F.col("doc_variant"))
+
+
+def _homes(records: pa.RecordBatch) -> np.ndarray:
+    """`_home` of each record's document."""
+    return np.bitwise_xor(*numbers(records, *DOCUMENT_KEY))
+
+
+def _shared_stretches(
+    contents: DataFrame, shards: Shards, width: int, bucket_windows: int
+) -> DataFrame:
+    """The stretches whose anchor occurs more than once, in parcels for their documents.
+
+    Of a batch's stretches with one anchor, one carries the `weight` of all their windows to the
+    anchor's shard. The others are known to be shared, so a frequent anchor loads no single shard.
+    """
 
     def find(batch: pa.RecordBatch) -> Iterator[Columns]:
-        found = anchored_stretches(*utf8_bytes(batch["content"]), width)
-        yield found._asdict() | {name: batch[name].take(found.text) for name in DOCUMENT_KEY}
-
-    stretches = map_batches(contents, _STRETCH, find)
-    shared = (
-        stretches.groupBy("anchor")
-        .agg(
-            F.sum(1 + F.col("periodic").cast("int")).alias("occurrences"),
-            F.ceil(F.sum("n_windows") / bucket_windows).cast("int").alias("n_salts"),
-        )
-        .where("occurrences > 1")
+        for block in portions(pc.binary_length(batch["content"]).to_numpy(), SHARD_BYTES):
+            docs = batch[block]
+            found = anchored_stretches(*utf8_bytes(docs["content"]), width)
+            stretches = pa.record_batch(
+                {name: values for name, values in found._asdict().items() if name != "text"}
+                | {name: docs[name].take(found.text) for name in DOCUMENT_KEY}
+                | {"weight": _total_on_one(found.anchor, found.n_windows)}
+            )
+            is_carrier = stretches["weight"].to_numpy() > 0
+            yield shards.parcels(stretches, np.where(is_carrier, found.anchor, _homes(stretches)))
+
+    def keep_shared(parcels: pa.RecordBatch) -> Iterator[Columns]:
+        stretches = records_in(parcels)
+        total = _total_on_one(*numbers(stretches, "anchor", "weight"))
+        n_windows, periodic = numbers(stretches, "n_windows", "periodic")
+        stretches = stretches.append_column("n_salts", pa.array(-(-total // bucket_windows)))
+        shared = stretches.drop_columns("weight").filter((total != n_windows) | periodic)
+        yield shards.parcels(shared, _homes(shared))
+
+    stretches = map_batches(contents, parcel_fields(f"{_STRETCH}, weight int"), find)
+    shared = shards.map(stretches, parcel_fields(f"{_STRETCH}, n_salts int"), keep_shared)
+    return stage(shared, "shared-stretches")
+
+
+def _total_on_one(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of each key's values on one of its rows, and 0 on the others."""
+    order = np.argsort(keys)
+    bounds = run_offsets(keys[order])
+    totals = np.zeros(len(keys), np.int64)
+    totals[order[bounds[:-1]]] = sums(values[order], bounds)
+    return totals
+
+
+def _crowded_anchors(wanted: DataFrame) -> pa.Table:
+    """Each `anchor` with several `n_salts`: at most one for every full bucket of windows."""
+    anchors = wanted.where("array_max(n_salts) > 1").select(
+        F.inline(F.arrays_zip("anchor", "n_salts"))
     )
-    shared = stage(shared.select("anchor", "n_salts"), "shared-anchors")
-    stretch = F.struct("anchor", "start", "n_windows", "periodic", "n_salts")
-    matched = stretches.join(shared.hint("shuffle_hash"), "anchor").repartition(*DOCUMENT_KEY)
-    wanted = matched.groupBy(*DOCUMENT_KEY).agg(F.collect_set(stretch).alias("stretches"))
-    return stage(wanted, "shared-stretches")
+    return anchors.where("n_salts > 1").toArrow()
 
 
-def _send_stretches(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
+def _send_stretches(
+    batch: pa.RecordBatch, crowded: pa.Table, shards: Shards, width: int
+) -> Iterator[Columns]:
     """The wanted stretches with their bytes, once for every salt that their windows have.
 
     A copy of an earlier stretch is settled here. It travels without bytes, and under its document
     instead of its anchor, so that a passage in a third of all documents loads no single bucket.
     """
-    for stretches in _cut_out(batch, width):
+    docs = pa.RecordBatch.from_struct_array(batch["document"].drop_null())
+    wanted = records_in(batch)
+    n_salts = crowded["n_salts"].take(pc.index_in(wanted["anchor"], crowded["anchor"]))
+    wanted = wanted.append_column("n_salts", n_salts.fill_null(1).combine_chunks())
+    wanted = wanted.append_column("salt", pa.array(np.zeros(len(wanted), np.int32)))
+    for stretches in _cut_out(docs, wanted, width):
         is_copy = _is_copy(stretches)
+        is_crowded = stretches["n_salts"].to_numpy() > 1
         copies = stretches.filter(is_copy)
-        yield dict(zip(copies.schema.names, copies.columns)) | {
-            "anchor": pc.bit_wise_xor(copies["doc_rank"], copies["doc_variant"]),
+        settled = dict(zip(copies.schema.names, copies.columns)) | {
+            "anchor": _homes(copies),
             "salt": np.full(len(copies), -1),
-            "content": pa.nulls(len(copies), pa.binary()),
+            "content": pa.nulls(len(copies), pa.large_binary()),
         }
-        stretches = stretches.filter(~is_copy)
-        is_crowded = stretches["n_salts"].to_numpy() > 1
-        plain, crowded = stretches.filter(~is_crowded), stretches.filter(is_crowded)
-        yield plain.append_column("salt", pa.array(np.zeros(len(plain), np.int32)))
-        yield _salted(crowded, width)
+        salted = _salted(stretches.filter(~is_copy & is_crowded), width)
+        others = (pa.record_batch(rows).cast(stretches.schema) for rows in (settled, salted))
+        sent = pa.concat_batches([stretches.filter(~is_copy & ~is_crowded), *others])
+        yield shards.parcels(sent, np.add(*numbers(sent, "anchor", "salt")))
 
 
 def _salted(stretches: pa.RecordBatch, width: int) -> Columns:
@@ -146,25 +190,37 @@ def _salted(stretches: pa.RecordBatch, width: int) -> Columns:
         "salt": salts[first],
         "start": rows["start"].to_numpy() + starts[first] - offsets[owner[first]],
         "n_windows": last - first + 1,
-        "content": binary_array(data[ranges(starts[first], lengths)], offsets_of(lengths)),
+        "content": _slices(data, starts[first], lengths),
     }
 
 
-def _cut_out(docs: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of stretches, with their bytes as `content`, in order of place in the corpus."""
-    stretches = pa.RecordBatch.from_struct_array(docs["stretches"].flatten())
-    owner = owners(pc.list_value_length(docs["stretches"]).to_numpy())
+def _cut_out(
+    docs: pa.RecordBatch, stretches: pa.RecordBatch, width: int
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of distinct stretches, with their bytes as `content`, in order of place."""
+    stretches = _sorted_by(stretches, *DOCUMENT_KEY, "start")
+    stretches = stretches.filter(starts_run(*numbers(stretches, *DOCUMENT_KEY, "start")))
+    bounds = run_offsets(*numbers(stretches, *DOCUMENT_KEY))
     data, offsets = utf8_bytes(docs["content"])
-    for name in DOCUMENT_KEY:
-        stretches = stretches.append_column(name, docs[name].take(owner))
-    in_order = [(name, "ascending") for name in (*DOCUMENT_KEY, "start")]
-    stretches = stretches.append_column("origin", pa.array(offsets[owner])).sort_by(in_order)
-    origin, start, n_windows = numbers(stretches, "origin", "start", "n_windows")
-    starts, lengths = origin + start, n_windows + width - 1
-    for block in portions(lengths, 8 * BLOCK_SIZE):
-        content = data[ranges(starts[block], lengths[block])]
-        content = binary_array(content, offsets_of(lengths[block]))
-        yield stretches[block].append_column("content", content)
+    origin_of = dict(zip(zip(*numbers(docs, *DOCUMENT_KEY)), offsets))
+    origins = [origin_of[key] for key in zip(*numbers(stretches.take(bounds[:-1]), *DOCUMENT_KEY))]
+    start, n_windows = numbers(stretches, "start", "n_windows")
+    starts = np.repeat(np.array(origins, np.int64), np.diff(bounds)) + start
+    lengths = n_windows + width - 1
+    for block in portions(lengths, SHARD_BYTES):
+        yield stretches[block].append_column(
+            "content", _slices(data, starts[block], lengths[block])
+        )
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copies of byte ranges, which may overlap."""
+    view, bounds = memoryview(data), zip(starts.tolist(), (starts + lengths).tolist())
+    return binary_array(b"".join([view[start:end] for start, end in bounds]), offsets_of(lengths))
+
+
+def _sorted_by(records: pa.RecordBatch, *names: str) -> pa.RecordBatch:
+    return records.sort_by([(name, "ascending") for name in names])
 
 
 def _is_copy(stretches: pa.RecordBatch, *keys: str) -> np.ndarray:
@@ -202,6 +258,30 @@ def _windows(stretches: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
     return words, owner, starts, salts
 
 
+def _return_marks(parcels: pa.RecordBatch, shards: Shards, width: int) -> Iterator[Columns]:
+    """The byte ranges to remove for a shard of buckets, in parcels for their documents."""
+    stretches = _sorted_by(records_in(parcels), "anchor", "salt", *DOCUMENT_KEY, "start")
+    bounds = run_offsets(*numbers(stretches, "anchor", "salt"))
+    sizes = sums(stretches["n_windows"].to_numpy() + width, bounds)
+    marks = pa.concat_batches(
+        [
+            pa.record_batch({name: np.asarray(found[name], np.int64) for name in _MARK_NAMES})
+            for part in portions(sizes, 8 * BLOCK_SIZE)
+            for found in _mark_repeats(stretches[bounds[part.start] : bounds[part.stop]], width)
+        ]
+    )
+    yield shards.parcels(marks, _homes(marks))
+
+
+def _marks_by_document(parcels: pa.RecordBatch) -> Iterator[Columns]:
+    marks = _sorted_by(records_in(parcels), *DOCUMENT_KEY)
+    bounds = run_offsets(*numbers(marks, *DOCUMENT_KEY))
+    owner, starts, ends = _merged(owners(np.diff(bounds)), *numbers(marks, "start", "end"))
+    yield {name: marks[name].take(bounds[:-1]) for name in DOCUMENT_KEY} | {
+        "marks": list_of_structs(run_offsets(owner), start=starts, end=ends)
+    }
+
+
 def _mark_repeats(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
     """The byte ranges to remove, for a batch of whole buckets."""
     is_settled = batch["salt"].to_numpy() < 0

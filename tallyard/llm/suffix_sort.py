@@ -1,13 +1,14 @@
 """Deep-shallow sorting of suffixes, after Manzini and Ferragina (2004).
 
-Multikey quicksort orders suffixes by their first bytes. The groups that still agree at a shallow
-depth share long prefixes, and are finished in blind tries, which compare a suffix with one other
-only. Both phases work on all groups at once and read eight bytes at a time.
+Suffixes are first grouped by their first two bytes, and multikey quicksort orders them by the next.
+The groups that still agree at a shallow depth share long prefixes, and are finished in blind tries,
+which compare a suffix with one other only. Both phases work on all groups at once and read eight
+bytes at a time.
 """
 
 import numpy as np
 
-from tallyard.llm.arrays import offsets_of, ranges, run_offsets
+from tallyard.llm.arrays import ranges, run_offsets
 
 SHALLOW_DEPTH = 16
 
@@ -32,13 +33,23 @@ def rank_suffixes(
     `words` is `words_at_every_byte` of the text. Suffixes sort by `buckets`, numbered from 0, and
     then by their first `depths` bytes: eight or more, and the same within a bucket.
     """
-    ranks = offsets_of(np.bincount(buckets))[buckets]
+    ranks = _ranks_by_two_bytes(words[starts], buckets)
     deep = _multikey_quicksort(words, starts, depths, ranks)
     deep = deep[np.argsort(ranks[deep])]
     ranks[deep] += _BlindTries(words, starts[deep], depths[deep], run_offsets(ranks[deep])).ranks()
     return ranks
 
 
+def _ranks_by_two_bytes(first_words: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Ranks by bucket and two bytes, which spare quicksort most of its passes."""
+    keys = buckets.astype(np.int64) << 16 | (first_words >> np.uint64(48)).view(np.int64)
+    order = np.argsort(keys)
+    bounds = run_offsets(keys[order])
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.repeat(bounds[:-1], np.diff(bounds))
+    return ranks
+
+
 def _multikey_quicksort(
     words: np.ndarray, starts: np.ndarray, depths: np.ndarray, ranks: np.ndarray
 ) -> np.ndarray:
