@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.keys import place_bucket
-from tallyard.operators.aggregates import greatest_by
-from tallyard.operators.lookups import lookup
-from tallyard.operators.revisions import superseding
+from tallyard.operators.revisions import newest_by_place, slices_for, superseding, unrevised
 from tallyard.sources.sheets import OFFENCE_CELLS
 from tallyard.sources.tables import PublishedTables
 from tallyard.storage.parts import Partitioned, PartitionedTables
@@ -40,16 +38,24 @@ class CurrentCells:
         self._n_buckets = self._stored.fixed_number("buckets", n_buckets)
 
     def merge(self, printed: DataFrame) -> None:
-        """Merge a load of rows as published. Rows without a year go to a side output."""
+        """Merge a load of rows as published. Rows without a year go to a side output.
+
+        A load whose parts are all new supersedes nothing, and is stored as it was deduplicated.
+        """
         typed = OFFENCE_CELLS.non_blank(printed)
         rows = typed.withColumnRenamed(OFFENCE_CELLS.rate, "rate_per_100000")
         rows = _keyed(rows.select(*_COLUMNS, place_bucket(self._n_buckets)))
+        n_slices = slices_for(printed, self._n_buckets)
         with short_lived_staging(self.spark):
-            arrived = stage(greatest_by(rows, _KEY, PRECEDENCE), "load")
-            changes = superseding(arrived, self._parts_of(arrived), _KEY, PRECEDENCE)
-            changes = stage(changes.drop("held"), "changes")
+            arrived = stage(newest_by_place(rows, _KEY, PRECEDENCE, n_slices), "load")
+            current = self._parts_of(arrived)
+            if current.isEmpty():
+                if not arrived.isEmpty():
+                    self._stored.replace_parts({_TABLE: arrived.drop("undated")}, grouped=[_TABLE])
+                return
+            changes = stage(superseding(arrived, current, _KEY, PRECEDENCE).drop("held"), "changes")
             if not changes.isEmpty():
-                others = lookup(self._parts_of(changes), changes, _KEY, "anti")
+                others = unrevised(self._parts_of(changes), changes, _KEY)
                 self._stored.replace_parts({_TABLE: others.unionByName(changes).drop("undated")})
 
     def read(self) -> DataFrame:

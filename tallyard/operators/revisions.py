@@ -5,8 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.keys import place_bucket
+from tallyard.operators.aggregates import greatest_by
 from tallyard.operators.lookups import lookup
 
+# So many rows of a load are sorted in a task's memory.
+ROWS_PER_SLICE = 600_000
+
+# The 8-byte hashes of up to this many keys may be broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def slices_for(load: DataFrame, n_buckets: int) -> int:
+    """The number of slices for `newest_by_place`: the same for each bucket, and one at least."""
+    return n_buckets * (load.count() // (n_buckets * ROWS_PER_SLICE) + 1)
+
+
+def newest_by_place(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], n_slices: int
+) -> DataFrame:
+    """The greatest row of each key, with a task for each slice of a bucket of places.
+
+    A key must belong to one place. Nearly all keys of a load are distinct, so reducing them before
+    the shuffle would save nothing, and would sort and spill every row once more.
+    """
+    sliced = rows.withColumn("slice", place_bucket(n_slices)).repartitionById(n_slices, "slice")
+    return greatest_by(sliced, [*keys, "slice"], precedence).drop("slice")
+
 
 def superseding(
     arrived: DataFrame, current: DataFrame, keys: Sequence[str], precedence: Sequence[str]
@@ -15,6 +40,25 @@ def superseding(
 
     `held` is a struct of that row's `precedence` columns, and null for a new key.
     """
+    if arrived.count() <= MAX_BROADCAST_KEYS:
+        current = _by_key_hash(current, arrived, keys, "semi")
     held = current.select(*keys, F.struct(*precedence).alias("held"))
     compared = lookup(arrived, held, keys)
     return compared.where(F.isnull("held") | (F.struct(*precedence) > F.col("held")))
+
+
+def unrevised(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current rows whose key is not among the changes.
+
+    Where the changes are few, only rows that share the hash of a changed key are compared.
+    """
+    if changes.count() > MAX_BROADCAST_KEYS:
+        return lookup(current, changes, keys, "anti")
+    compared = lookup(_by_key_hash(current, changes, keys, "semi"), changes, keys, "anti")
+    return _by_key_hash(current, changes, keys, "anti").unionByName(compared)
+
+
+def _by_key_hash(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on the hash of the keys, made while the rows are scanned."""
+    hashes = F.broadcast(few.select(F.xxhash64(*keys).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), how)
