@@ -4,11 +4,16 @@ import csv
 import gzip
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
+
 from tallyard.jobs.ingest import ingest_offence_detail
+from tallyard.session import with_setting
 from tallyard.storage import formats
 from tallyard.storage.sizes import input_bytes
 from tests.tables import offence, publish
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def test_the_csv_copy_of_a_large_sheet_is_gzipped(spark, tmp_path, monkeypatch, configured):
     monkeypatch.setattr(formats, "MAX_PLAIN_INPUT_BYTES", 100)
@@ -29,3 +34,27 @@ def test_input_is_measured_whatever_its_folder_is_called(spark, tmp_path):
     [file] = Path(folder, "lga_offences.parquet").iterdir()
     assert input_bytes(spark.read.parquet(str(file.parent))) == file.stat().st_size
     assert input_bytes(spark.range(3)) == 0
+
+
+def test_a_sheet_is_stored_without_a_sort_in_any_session(spark, tmp_path, monkeypatch, configured):
+    configured({OPEN_FILES: "0"})
+    open_files, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    folder = publish(tmp_path / "in", lga_offences=[offence(y, "1") for y in range(2017, 2027)])
+    assert ingest_offence_detail(spark, folder, str(tmp_path)).count() == 10
+    assert min(open_files) > 10 and spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_ends(spark, configured):
+    configured({OPEN_FILES: "0"})
+    first, second = (with_setting(spark, OPEN_FILES, "5") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(OPEN_FILES) == "5"
+    assert spark.conf.get(OPEN_FILES) == "0"
