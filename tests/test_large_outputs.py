@@ -7,10 +7,11 @@ from pathlib import Path
 from pyspark.sql import DataFrameWriter
 
 from tallyard.jobs.ingest import ingest_offence_detail
+from tallyard.jobs.requests import read_extract, request_extracts
 from tallyard.session import with_setting
 from tallyard.storage import formats
 from tallyard.storage.sizes import input_bytes
-from tests.tables import offence, publish
+from tests.tables import area_totals, form, offence, publish
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -58,3 +59,18 @@ def test_overlapping_blocks_keep_a_setting_until_the_last_ends(spark, configured
         first.__exit__(None, None, None)
         assert spark.conf.get(OPEN_FILES) == "5"
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_a_large_extract_is_cut_into_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(formats, "MAX_RECORDS_PER_TEXT_FILE", 10)
+    folder = publish(
+        tmp_path / "in",
+        lga_totals=area_totals(*((2026, f"Area {n}", str(n)) for n in range(45))),
+        lga_offences=[offence(2026, "4")],
+        request_forms=[form(1, lga="All LGAs")],
+    )
+    request_extracts(spark, folder, str(tmp_path))
+    texts = [file.read_text() for file in tmp_path.rglob("*.csv")]
+    assert max(len(list(csv.DictReader(text.splitlines()))) for text in texts) == 10
+    rows = read_extract(spark, str(tmp_path), form_id=1).collect()
+    assert sorted(row.measure_count for row in rows) == list(range(45))
