@@ -6,8 +6,10 @@ import pytest
 
 from tallyard.jobs.revisions import CurrentCells
 from tallyard.operators import revisions
+from tallyard.plans import quality
 from tallyard.sources.tables import PublishedTables
 from tallyard.sql_definitions import sql_definition
+from tallyard.storage import sizes
 from tests.comparison import assert_matches_sql
 
 
@@ -60,3 +62,12 @@ def test_revisions_are_exact_with_and_without_a_broadcast(spark, monkeypatch, li
     assert sorted(changes.collect()) == [("a", None, 2, (1,)), ("c", "c", 1, None)]
     others = revisions.unrevised(current, arrived, ["x", "y"]).orderBy("n")
     assert others.collect() == [("b", "b", 1), (None, "a", 9)]
+
+
+def test_no_scan_task_holds_the_keys_of_a_profile(spark, dirty_folder, monkeypatch, steps_of):
+    monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 10)
+    steps = steps_of(quality.quality_snapshot(spark, dirty_folder))
+    by_key = [n for n, step in enumerate(steps) if re.search("Exchange.*key_low", step)]
+    assert by_key and not any("Aggregate" in steps[n + 1] for n in by_key)
+    n_tasks = sizes.tasks_for(PublishedTables(spark, dirty_folder).raw("lga_offences"))
+    assert n_tasks > 100 and f", {n_tasks})" in steps[by_key[0]]
