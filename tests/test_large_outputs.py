@@ -2,10 +2,12 @@
 
 import csv
 import gzip
+import json
 from pathlib import Path
 
 from pyspark.sql import DataFrameWriter
 
+from tallyard.jobs.dashboard import area_map_records
 from tallyard.jobs.ingest import ingest_offence_detail
 from tallyard.jobs.requests import read_extract, request_extracts
 from tallyard.session import with_setting
@@ -30,6 +32,14 @@ def test_the_csv_copy_of_a_large_sheet_is_gzipped(spark, tmp_path, monkeypatch,
     assert [file.suffix for file in file.parent.glob("part-*")] == [".csv"]
 
 
+def test_json_from_large_tables_is_gzipped(spark, dirty_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(formats, "MAX_PLAIN_INPUT_BYTES", 100)
+    stored = area_map_records(spark, dirty_folder, str(tmp_path))
+    texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.json.gz")]
+    records = [json.loads(line) for text in texts for line in text.splitlines()]
+    assert len(records) == stored.count() > 0
+
+
 def test_input_is_measured_whatever_its_folder_is_called(spark, tmp_path):
     folder = publish(tmp_path / "Île 100%", lga_offences=[offence(2026, "1")])
     [file] = Path(folder, "lga_offences.parquet").iterdir()
