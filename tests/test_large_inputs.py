@@ -6,7 +6,7 @@ import pytest
 
 from tallyard.jobs.revisions import CurrentCells
 from tallyard.operators import revisions
-from tallyard.plans import quality
+from tallyard.plans import quality, requests
 from tallyard.sources.tables import PublishedTables
 from tallyard.sql_definitions import sql_definition
 from tallyard.storage import sizes
@@ -71,3 +71,13 @@ def test_no_scan_task_holds_the_keys_of_a_profile(spark, dirty_folder, monkeypat
     assert by_key and not any("Aggregate" in steps[n + 1] for n in by_key)
     n_tasks = sizes.tasks_for(PublishedTables(spark, dirty_folder).raw("lga_offences"))
     assert n_tasks > 100 and f", {n_tasks})" in steps[by_key[0]]
+
+
+def test_the_answer_index_gets_more_tasks_as_it_grows(spark, dirty_folder, monkeypatch, steps_of):
+    monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 10)
+    answers = requests.answer_rows(PublishedTables(spark, dirty_folder))
+    plan = steps_of(requests.answer_index(answers))
+    steps = [step for step in plan if re.search("Exchange|explode", step)]
+    n_tasks = sizes.tasks_for(answers)
+    assert n_tasks > 100
+    assert [f", {n_tasks})" in step for step in steps[:4]] == [True, False, False, True]
