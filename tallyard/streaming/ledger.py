@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.functions.keys import FINGERPRINT, fingerprint, place_bucket
 from tallyard.jobs.revisions import DEFAULT_BUCKETS
-from tallyard.operators.aggregates import greatest_by, sum_by
-from tallyard.operators.revisions import superseding
+from tallyard.operators.aggregates import sum_by
+from tallyard.operators.revisions import newest_by_place, slices_for, superseding, unrevised
 from tallyard.sources.sheets import OFFENCE_CELLS
 from tallyard.storage.parts import Partitioned, PartitionedTables
 from tallyard.storage.workspace import stage
@@ -47,11 +47,18 @@ class CellLedger:
         """Record a batch of rows as published."""
         arrived = stage(self._newest_of_each_cell(printed), "cells")
         current = self._stored.read_parts(_CELLS, of=arrived)
-        changes = stage(superseding(arrived, current, FINGERPRINT, _PRECEDENCE), "changes")
+        # A batch whose parts are all new is its own list of changes, and already grouped by part.
+        is_new = current.isEmpty()
+        current = current.limit(0) if is_new else current
+        changes = superseding(arrived, current, FINGERPRINT, _PRECEDENCE)
+        changes = changes if is_new else stage(changes, "changes")
         if changes.isEmpty():
             return
-        others = self._stored.read_parts(_CELLS, of=changes).join(changes, [*FINGERPRINT], "anti")
         totals = _moved(self._stored.read_parts(_TOTALS, of=changes), changes)
+        if is_new:
+            self._stored.replace_parts({_CELLS: arrived, _TOTALS: totals}, grouped=[_CELLS])
+            return
+        others = unrevised(self._stored.read_parts(_CELLS, of=changes), changes, FINGERPRINT)
         cells = others.unionByName(changes.drop("held"))
         self._stored.replace_parts({_CELLS: cells, _TOTALS: totals})
 
@@ -62,7 +69,8 @@ class CellLedger:
     def _newest_of_each_cell(self, printed: DataFrame) -> DataFrame:
         cells = OFFENCE_CELLS.non_blank(printed).where("year IS NOT NULL")
         keys = {**fingerprint(*OFFENCE_CELLS.key), "bucket": place_bucket(self._n_buckets)}
-        return greatest_by(cells.withColumns(keys), [*keys, *_GROUP], _PRECEDENCE)
+        n_slices = slices_for(printed, self._n_buckets)
+        return newest_by_place(cells.withColumns(keys), [*keys, *_GROUP], _PRECEDENCE, n_slices)
 
 
 def _moved(totals: DataFrame, changes: DataFrame) -> DataFrame:

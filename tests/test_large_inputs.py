@@ -10,6 +10,7 @@ from tallyard.plans import quality, requests
 from tallyard.sources.tables import PublishedTables
 from tallyard.sql_definitions import sql_definition
 from tallyard.storage import sizes
+from tallyard.streaming.ledger import CellLedger
 from tests.comparison import assert_matches_sql
 
 
@@ -64,6 +65,12 @@ def test_revisions_are_exact_with_and_without_a_broadcast(spark, monkeypatch, li
     assert others.collect() == [("b", "b", 1), (None, "a", 9)]
 
 
+def test_a_batch_of_new_parts_is_shuffled_once(spark, dirty_folder, sliced_load, tmp_path):
+    ledger = CellLedger(spark, str(tmp_path), n_buckets=2)
+    ledger.record(sliced_load)
+    assert_matches_sql(ledger.totals(), sql_definition("stream_division_totals"), dirty_folder)
+
+
 def test_no_scan_task_holds_the_keys_of_a_profile(spark, dirty_folder, monkeypatch, steps_of):
     monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 10)
     steps = steps_of(quality.quality_snapshot(spark, dirty_folder))
