@@ -72,9 +72,10 @@ def map_groups(
 ) -> DataFrame:
     """`map_batches` over batches of whole groups, sorted by numeric `keys` and then by `order`.
 
-    Many small groups share one call. The caller must bound the size of a group.
+    Many small groups share one call. The caller must bound the size of a group. With `n_tasks`,
+    the first key is an int whose values are dealt to so many tasks in turn, and not by hash.
     """
-    dealt = rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+    dealt = rows.repartitionById(n_tasks, keys[0]) if n_tasks else rows.repartition(*keys)
     ordered = dealt.sortWithinPartitions(*keys, *order)
     return _mapped(ordered, fields, compute, lambda b: _whole_groups(b, keys, block_size))
 
