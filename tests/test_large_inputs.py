@@ -5,13 +5,13 @@ import re
 import pytest
 
 from tallyard.jobs.revisions import CurrentCells
-from tallyard.operators import revisions
+from tallyard.operators import lookups, periods, revisions
 from tallyard.plans import quality, requests
 from tallyard.sources.tables import PublishedTables
 from tallyard.sql_definitions import sql_definition
 from tallyard.storage import sizes
 from tallyard.streaming.ledger import CellLedger
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -88,3 +88,22 @@ def test_the_answer_index_gets_more_tasks_as_it_grows(spark, dirty_folder, monke
     n_tasks = sizes.tasks_for(answers)
     assert n_tasks > 100
     assert [f", {n_tasks})" in step for step in steps[:4]] == [True, False, False, True]
+
+
+def test_the_latest_year_of_a_group_is_not_gathered_in_one_task(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(800, numPartitions=8).selectExpr(
+        "string(id % 2) AS name", "int(2023 + id % 4) AS year"
+    )
+    latest = periods.in_latest_year(rows, per="name")
+    tasks = latest.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert [task["count"] for task in tasks.collect()] == [50] * 8
+
+
+def test_latest_years_of_many_groups_are_not_broadcast(spark, configured, monkeypatch, steps_of):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookups, "MAX_FEW_ROWS", 2)
+    values = "('a', 2020), ('a', 2026), ('a', 2026), ('b', 2020), ('c', NULL), (NULL, 2026)"
+    latest = periods.in_latest_year(spark.sql(f"VALUES {values} AS t (name, year)"), per="name")
+    assert not any("Broadcast" in step for step in steps_of(latest))
+    assert_same_rows(latest.collect(), [("a", 2026), ("a", 2026), ("b", 2020), (None, 2026)])
