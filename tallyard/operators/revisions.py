Write new ledger parts once in stream_division_totals

Symptom: stream_division_totals read every cell of a batch eight times and wrote it three times.
Evidence: On 6.5 million rows it read 51.6 million; two copies of the finished cells and two scans that only listed their parts took 30% of the tasks' CPU.
Fix: A batch is written once in the table's layout, its parts are known from the folder names, new parts are renamed into place under the journal, and one summed pass moves the totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 817 s, shuffle 2.04 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.07 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4410 -> 3517 s, shuffle 12.48 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 23.55 -> 6.40 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 883 -> 907 s, shuffle 2.07 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 1.13 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -40,7 +40,7 @@ def superseding(
 
     `held` is a struct of that row's `precedence` columns, and null for a new key.
     """
-    if arrived.count() <= MAX_BROADCAST_KEYS:
+    if not current.isEmpty() and arrived.count() <= MAX_BROADCAST_KEYS:
         current = _by_key_hash(current, arrived, keys, "semi")
     held = current.select(*keys, F.struct(*precedence).alias("held"))
     compared = lookup(arrived, held, keys)

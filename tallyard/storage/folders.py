@@ -93,6 +93,12 @@ def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     files.deleteOnExit(location)
 
 
+def keep(spark: SparkSession, own_folder: str) -> None:
+    """Take back `discard_at_exit`, so that the folder outlives the application."""
+    files, location = _locate(spark, own_folder)
+    files.cancelDeleteOnExit(location)
+
+
 def discard_early(spark: SparkSession, own_folder: str) -> None:
     """Remove now a folder that `discard_at_exit` was to remove. Any other path is left alone."""
     files, location = _locate(spark, own_folder)

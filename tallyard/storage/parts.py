@@ -4,10 +4,15 @@ Spark's dynamic overwrite replaces parts one by one, and can stop between two. S
 first written to a journal beside the tables, and whoever opens them next repeats an unfinished
 replacement. There is one version of each part and one journal, so nothing piles up. There must be
 only one writer at a time.
+
+Parts that a table does not have yet replace nothing. They are written only once, and their folders
+are renamed from the journal into the table.
 """
 
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+import posixpath
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +23,12 @@ from tallyard.operators.lookups import few_rows
 from tallyard.operators.reshape import constant
 from tallyard.session import with_setting
 from tallyard.storage import folders
-from tallyard.storage.formats import read_if_written, write_parquet
+from tallyard.storage.formats import empty_table, read_if_written, write_parquet
 
 MAX_PARTS = 1_000_000
 
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "64"
+
 
 class Partitioned(NamedTuple):
     """A table's schema, and the columns whose values make its parts."""
@@ -30,6 +37,18 @@ class Partitioned(NamedTuple):
     by: Sequence[str]
 
 
+class StagedParts(NamedTuple):
+    """Rows that lie in a folder of the journal, in `parts` such as 'year=2026/bucket=3'.
+
+    `held` are those of the parts that the table has already.
+    """
+
+    rows: DataFrame
+    folder: str
+    parts: Sequence[str]
+    held: Sequence[str]
+
+
 class PartitionedTables:
     """The named tables in a folder."""
 
@@ -44,23 +63,60 @@ class PartitionedTables:
         path = folders.join(self.folder, name)
         return read_if_written(self.spark, path, self.tables[name].schema)
 
-    def read_parts(self, name: str, of: DataFrame) -> DataFrame:
+    def read_parts(self, name: str, of: DataFrame | StagedParts) -> DataFrame:
         """The parts of a table in which the given rows belong. No other part's files are read."""
+        if isinstance(of, StagedParts):
+            return self._read_folders(name, of.held)
         part = F.to_json(F.struct(*self.tables[name].by)).alias("part")
         wanted = [row.part for row in few_rows(of.select(part).distinct(), MAX_PARTS)]
         return self.read(name).where(F.array_contains(constant(wanted, "array<string>"), part))
 
-    def replace_parts(self, changed: Mapping[str, DataFrame], grouped: Sequence[str] = ()) -> None:
+    @contextmanager
+    def staged(self, name: str, rows: DataFrame) -> Iterator[StagedParts]:
+        """Compute rows once, laid out like a table, and keep them for the length of a block.
+
+        A task keeps a file open for each part instead of sorting, so it should hold few parts.
+        """
+        by = self.tables[name].by
+        own_folder = folders.join(self._journal, f"staged-{uuid.uuid4().hex}")
+        folders.make(self.spark, own_folder)
+        folders.discard_at_exit(self.spark, own_folder)
+        try:
+            with with_setting(rows.sparkSession, _OPEN_FILES_SETTING, _OPEN_FILES):
+                written = write_parquet(rows, own_folder, by)
+            table, parts = folders.join(self.folder, name), _parts_in(self.spark, own_folder, by)
+            held = [part for part in parts if folders.exists(self.spark, folders.join(table, part))]
+            yield StagedParts(written, own_folder, parts, held)
+        finally:
+            folders.discard_early(self.spark, own_folder)
+
+    def replace_parts(
+        self, changed: Mapping[str, DataFrame | StagedParts], grouped: Sequence[str] = ()
+    ) -> None:
         """Replace, in all the tables or none, each part of which there are rows.
 
+        Staged parts are moved instead of copied, so the table must hold none of them yet.
         The `grouped` tables come from files that each hold much of a few parts. They are copied
         file by file, while the others are shuffled by part so as not to end in many tiny files.
         """
+        entries, moved = [], []
         for name, rows in changed.items():
-            with _file_by_file(rows.sparkSession, name in grouped):
-                write_parquet(rows, folders.join(self._journal, name))
-        folders.write_text(self.spark, self._unfinished, " ".join(changed))
+            if isinstance(rows, StagedParts):
+                if rows.held:
+                    raise FileExistsError(folders.join(self.folder, name, rows.held[0]))
+                entries.append(f"{name}:{posixpath.basename(rows.folder)}")
+                moved.append(rows.folder)
+            else:
+                with _file_by_file(rows.sparkSession, name in grouped):
+                    write_parquet(rows, folders.join(self._journal, name))
+                entries.append(name)
+        # While the journal names a staged folder, the next run needs it to finish after a stop.
+        for own_folder in moved:
+            folders.keep(self.spark, own_folder)
+        folders.write_text(self.spark, self._unfinished, " ".join(entries))
         self._finish(grouped)
+        for own_folder in moved:
+            folders.discard_at_exit(self.spark, own_folder)
 
     def fixed_number(self, name: str, first_value: int) -> int:
         """A number that must never change, such as that of buckets: the one first given."""
@@ -70,17 +126,49 @@ class PartitionedTables:
         return int(folders.read_text(self.spark, path))
 
     def _finish(self, grouped: Sequence[str] = ()) -> None:
-        names = (folders.read_text(self.spark, self._unfinished) or "").split()
-        for name in names:
-            schema, by = self.tables[name]
-            rows = self.spark.read.schema(schema).parquet(folders.join(self._journal, name))
-            rows = rows if name in grouped else rows.hint("rebalance", *by)
-            writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-            with _file_by_file(self.spark, name in grouped):
-                writer.parquet(folders.join(self.folder, name), mode="overwrite")
-        if names:
+        entries = (folders.read_text(self.spark, self._unfinished) or "").split()
+        for entry in entries:
+            name, _, staged = entry.partition(":")
+            if staged:
+                self._move_in(name, folders.join(self._journal, staged))
+            else:
+                self._copy_in(name, grouped)
+        if entries:
             folders.write_text(self.spark, self._unfinished, "")
 
+    def _copy_in(self, name: str, grouped: Sequence[str]) -> None:
+        schema, by = self.tables[name]
+        rows = self.spark.read.schema(schema).parquet(folders.join(self._journal, name))
+        rows = rows if name in grouped else rows.hint("rebalance", *by)
+        writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
+        with _file_by_file(self.spark, name in grouped):
+            writer.parquet(folders.join(self.folder, name), mode="overwrite")
+
+    def _move_in(self, name: str, staged: str) -> None:
+        for part in _parts_in(self.spark, staged, self.tables[name].by):
+            target = folders.join(self.folder, name, part)
+            folders.make(self.spark, posixpath.dirname(target))
+            folders.rename_if_absent(self.spark, folders.join(staged, part), target)
+
+    def _read_folders(self, name: str, parts: Sequence[str]) -> DataFrame:
+        table, schema = folders.join(self.folder, name), self.tables[name].schema
+        if not parts:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", table)
+        return reader.parquet(*(folders.join(table, part) for part in parts))
+
+
+def _parts_in(spark: SparkSession, folder: str, by: Sequence[str]) -> list[str]:
+    """The paths of a folder's parts, relative to it."""
+    parts = [""]
+    for column in by:
+        parts = [
+            folders.join(part, f"{column}={value}")
+            for part in parts
+            for value in folders.partition_values(spark, folders.join(folder, part), column)
+        ]
+    return parts
+
 
 def _file_by_file(spark: SparkSession, wanted: bool) -> AbstractContextManager:
     """If wanted, a block in which no task of a scan reads more than one file."""

@@ -45,22 +45,18 @@ class CellLedger:
 
     def record(self, printed: DataFrame) -> None:
         """Record a batch of rows as published."""
-        arrived = stage(self._newest_of_each_cell(printed), "cells")
-        current = self._stored.read_parts(_CELLS, of=arrived)
-        # A batch whose parts are all new is its own list of changes, and already grouped by part.
-        is_new = current.isEmpty()
-        current = current.limit(0) if is_new else current
-        changes = superseding(arrived, current, FINGERPRINT, _PRECEDENCE)
-        changes = changes if is_new else stage(changes, "changes")
-        if changes.isEmpty():
-            return
-        totals = _moved(self._stored.read_parts(_TOTALS, of=changes), changes)
-        if is_new:
-            self._stored.replace_parts({_CELLS: arrived, _TOTALS: totals}, grouped=[_CELLS])
-            return
-        others = unrevised(self._stored.read_parts(_CELLS, of=changes), changes, FINGERPRINT)
-        cells = others.unionByName(changes.drop("held"))
-        self._stored.replace_parts({_CELLS: cells, _TOTALS: totals})
+        with self._stored.staged(_CELLS, self._newest_of_each_cell(printed)) as arrived:
+            current = self._stored.read_parts(_CELLS, of=arrived)
+            # A batch whose parts are all new is its own list of changes, and is stored as it lies.
+            is_new = not arrived.held
+            changes = superseding(arrived.rows, current, FINGERPRINT, _PRECEDENCE)
+            changes = changes if is_new else stage(changes, "changes")
+            differences = stage(_differences(changes), "differences")
+            if differences.isEmpty():
+                return
+            totals = _moved(self._stored.read_parts(_TOTALS, of=differences), differences)
+            cells = arrived if is_new else self._parts_with(changes)
+            self._stored.replace_parts({_CELLS: cells, _TOTALS: totals})
 
     def totals(self) -> DataFrame:
         """Per year and division, the number of `cells` and the sum of their current counts."""
@@ -72,15 +68,23 @@ class CellLedger:
         n_slices = slices_for(printed, self._n_buckets)
         return newest_by_place(cells.withColumns(keys), [*keys, *_GROUP], _PRECEDENCE, n_slices)
 
+    def _parts_with(self, changes: DataFrame) -> DataFrame:
+        others = unrevised(self._stored.read_parts(_CELLS, of=changes), changes, FINGERPRINT)
+        return others.unionByName(changes.drop("held"))
+
 
-def _moved(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    before = totals.selectExpr(*_GROUP, *_SUMS[:2], "zeroifnull(measure_count) AS count_sum")
-    differences = changes.selectExpr(
+def _differences(changes: DataFrame) -> DataFrame:
+    per_cell = changes.selectExpr(
         *_GROUP,
         "int(held IS NULL) AS cells",
         "int(offence_count IS NOT NULL) - int(held.offence_count IS NOT NULL) AS readable_cells",
         "zeroifnull(offence_count) - zeroifnull(held.offence_count) AS count_sum",
     )
+    return sum_by(per_cell, _GROUP, _SUMS)
+
+
+def _moved(totals: DataFrame, differences: DataFrame) -> DataFrame:
+    before = totals.selectExpr(*_GROUP, *_SUMS[:2], "zeroifnull(measure_count) AS count_sum")
     return sum_by(before.unionByName(differences), _GROUP, _SUMS).selectExpr(
         "* EXCEPT (count_sum)", "IF(readable_cells > 0, count_sum, NULL) AS measure_count"
     )

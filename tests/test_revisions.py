@@ -10,8 +10,9 @@ from pyspark.sql import DataFrameWriter
 from tallyard.jobs.revisions import CurrentCells
 from tallyard.sources.tables import PublishedTables
 from tallyard.sql_definitions import sql_definition
+from tallyard.storage import folders
 from tallyard.streaming.ledger import CellLedger
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import files_below, offence, publish
 
 
@@ -92,3 +93,59 @@ def test_a_change_that_stopped_between_cells_and_totals_is_finished(
     ledger = CellLedger(spark, str(tmp_path))
     ledger.record(revision)
     assert ledger.totals().collect() == [(2026, "A Harm", 1, 7)]
+
+
+@pytest.fixture
+def cell_writes(monkeypatch):
+    """The folders to which rows of cells are written."""
+    paths, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        if "published_at" in writer._df.columns:
+            paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return paths
+
+
+def test_the_ledger_writes_new_parts_once(spark, load, cell_writes, tmp_path):
+    ledger = CellLedger(spark, str(tmp_path))
+    for year in (2025, 2026):
+        ledger.record(load(*(offence(year, "5", suburb=str(n)) for n in range(40))))
+    assert sorted(ledger.totals().collect()) == [(y, "A Harm", 40, 200) for y in (2025, 2026)]
+    assert len(cell_writes) == 2 and not any(Path(path).exists() for path in cell_writes)
+
+
+def test_the_ledger_counts_null_keys_and_repeats_once(spark, load, tmp_path):
+    unnamed = dict.fromkeys(["local_government_area", "suburb", "offence_division"])
+    blank = {"published_at": datetime(2026, 6, 1)}
+    ledger = CellLedger(spark, str(tmp_path))
+    ledger.record(load())
+    ledger.record(load(*[offence(2026, "4", **unnamed), offence(None, "9"), blank] * 2))
+    assert ledger.totals().collect() == [(2026, None, 1, 4)]
+
+    withheld = offence(2026, None, published_at=datetime(2026, 9, 1), **unnamed)
+    ledger.record(load(withheld, offence(-1, "3"), offence(-1, "8", published_at=None)))
+    assert_same_rows(ledger.totals().collect(), [(2026, None, 1, None), (-1, "A Harm", 1, 3)])
+
+
+@pytest.mark.parametrize("n_moved", [0, 3])
+def test_a_batch_that_stopped_between_its_new_parts_is_finished(
+    spark, load, tmp_path, monkeypatch, n_moved
+):
+    batch = load(*(offence(2026, "5", suburb=str(n)) for n in range(40)))
+    rename = folders.rename_if_absent
+
+    def stop_halfway(*arguments):
+        if len(list(tmp_path.glob("cell_ledger/*/bucket=*"))) == n_moved:
+            raise RuntimeError("stopped")
+        rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(folders, "rename_if_absent", stop_halfway)
+        CellLedger(spark, str(tmp_path)).record(batch)
+    ledger = CellLedger(spark, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "cell_ledger")).count() == 40
+    ledger.record(batch)
+    assert ledger.totals().collect() == [(2026, "A Harm", 40, 200)]
