Drop the repeated passes over a load in offence_revision_upsert

Symptom: offence_revision_upsert read ten rows for each input row and wrote its first load three times.
Evidence: On 6.5 million rows it read 64.3 million: five scans of the input, two of them only to count a load, and three of the deduplicated load, to list its parts and copy it twice.
Fix: A load is written once in the table's layout and its new parts are renamed into place, which retires the file-by-file copy; both loads are counted in one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1932 -> 1393 s, shuffle 5.45 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.63 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8868 -> 6740 s, shuffle 32.82 -> 32.82 GB, spill 21.02 -> 21.32 GB, read 24.64 -> 15.86 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 1690 -> 1598 s, shuffle 5.62 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.77 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,7 @@ from tallyard.functions.keys import place_bucket
 from tallyard.operators.revisions import newest_by_place, slices_for, superseding, unrevised
 from tallyard.sources.sheets import OFFENCE_CELLS
 from tallyard.sources.tables import PublishedTables
-from tallyard.storage.parts import Partitioned, PartitionedTables
+from tallyard.storage.parts import Partitioned, PartitionedTables, StagedParts
 from tallyard.storage.workspace import new_folder, short_lived_staging, stage
 
 # What decides between the rows of a cell, in order: the greatest wins and null is lowest.
@@ -37,22 +37,23 @@ class CurrentCells:
         self._stored = PartitionedTables(spark, folder, {_TABLE: layout})
         self._n_buckets = self._stored.fixed_number("buckets", n_buckets)
 
-    def merge(self, printed: DataFrame) -> None:
+    def merge(self, printed: DataFrame, n_rows: int | None = None) -> None:
         """Merge a load of rows as published. Rows without a year go to a side output.
 
         A load whose parts are all new supersedes nothing, and is stored as it was deduplicated.
+        Giving its `n_rows` saves a scan; they decide only how many tasks share the work.
         """
         typed = OFFENCE_CELLS.non_blank(printed)
         rows = typed.withColumnRenamed(OFFENCE_CELLS.rate, "rate_per_100000")
         rows = _keyed(rows.select(*_COLUMNS, place_bucket(self._n_buckets)))
-        n_slices = slices_for(printed, self._n_buckets)
-        with short_lived_staging(self.spark):
-            arrived = stage(newest_by_place(rows, _KEY, PRECEDENCE, n_slices), "load")
-            current = self._parts_of(arrived)
-            if current.isEmpty():
-                if not arrived.isEmpty():
-                    self._stored.replace_parts({_TABLE: arrived.drop("undated")}, grouped=[_TABLE])
+        n_slices = slices_for(printed, self._n_buckets, n_rows)
+        newest = newest_by_place(rows, _KEY, PRECEDENCE, n_slices).drop("undated")
+        with short_lived_staging(self.spark), self._stored.staged(_TABLE, newest) as load:
+            if not load.held:
+                if load.parts:
+                    self._stored.replace_parts({_TABLE: load})
                 return
+            arrived, current = _keyed(load.rows), self._parts_of(load)
             changes = stage(superseding(arrived, current, _KEY, PRECEDENCE).drop("held"), "changes")
             if not changes.isEmpty():
                 others = unrevised(self._parts_of(changes), changes, _KEY)
@@ -66,7 +67,7 @@ class CurrentCells:
         """The side output: the distinct rows that could not be merged because they have no year."""
         return self._stored.read(_TABLE).where("year IS NULL").select(*_COLUMNS)
 
-    def _parts_of(self, rows: DataFrame) -> DataFrame:
+    def _parts_of(self, rows: DataFrame | StagedParts) -> DataFrame:
         return _keyed(self._stored.read_parts(_TABLE, of=rows))
 
 
@@ -86,6 +87,7 @@ def offence_revision_upsert(
     newest_quarter = printed.selectExpr("trunc(date(max(published_at)), 'quarter')").first()[0]
     is_newest = (F.col("published_at") >= F.lit(newest_quarter)).eqNullSafe(True)
     cells = CurrentCells(spark, output or new_folder(spark, "revisions"), buckets)
-    cells.merge(printed.where(~is_newest))
-    cells.merge(printed.where(is_newest))
+    n_older, n_newest = printed.agg(F.count_if(~is_newest), F.count_if(is_newest)).first()
+    cells.merge(printed.where(~is_newest), n_older)
+    cells.merge(printed.where(is_newest), n_newest)
     return cells.read()

@@ -16,9 +16,13 @@ ROWS_PER_SLICE = 600_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def slices_for(load: DataFrame, n_buckets: int) -> int:
-    """The number of slices for `newest_by_place`: the same for each bucket, and one at least."""
-    return n_buckets * (load.count() // (n_buckets * ROWS_PER_SLICE) + 1)
+def slices_for(load: DataFrame, n_buckets: int, n_rows: int | None = None) -> int:
+    """The number of slices for `newest_by_place`: the same for each bucket, and one at least.
+
+    The load is counted unless its `n_rows` are known.
+    """
+    n_rows = load.count() if n_rows is None else n_rows
+    return n_buckets * (n_rows // (n_buckets * ROWS_PER_SLICE) + 1)
 
 
 def newest_by_place(

@@ -12,7 +12,7 @@ are renamed from the journal into the table.
 import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,14 +90,11 @@ class PartitionedTables:
         finally:
             folders.discard_early(self.spark, own_folder)
 
-    def replace_parts(
-        self, changed: Mapping[str, DataFrame | StagedParts], grouped: Sequence[str] = ()
-    ) -> None:
+    def replace_parts(self, changed: Mapping[str, DataFrame | StagedParts]) -> None:
         """Replace, in all the tables or none, each part of which there are rows.
 
         Staged parts are moved instead of copied, so the table must hold none of them yet.
-        The `grouped` tables come from files that each hold much of a few parts. They are copied
-        file by file, while the others are shuffled by part so as not to end in many tiny files.
+        Other rows are shuffled by part so as not to end in many tiny files.
         """
         entries, moved = [], []
         for name, rows in changed.items():
@@ -107,14 +104,13 @@ class PartitionedTables:
                 entries.append(f"{name}:{posixpath.basename(rows.folder)}")
                 moved.append(rows.folder)
             else:
-                with _file_by_file(rows.sparkSession, name in grouped):
-                    write_parquet(rows, folders.join(self._journal, name))
+                write_parquet(rows, folders.join(self._journal, name))
                 entries.append(name)
         # While the journal names a staged folder, the next run needs it to finish after a stop.
         for own_folder in moved:
             folders.keep(self.spark, own_folder)
         folders.write_text(self.spark, self._unfinished, " ".join(entries))
-        self._finish(grouped)
+        self._finish()
         for own_folder in moved:
             folders.discard_at_exit(self.spark, own_folder)
 
@@ -125,24 +121,23 @@ class PartitionedTables:
             folders.write_text(self.spark, path, str(first_value))
         return int(folders.read_text(self.spark, path))
 
-    def _finish(self, grouped: Sequence[str] = ()) -> None:
+    def _finish(self) -> None:
         entries = (folders.read_text(self.spark, self._unfinished) or "").split()
         for entry in entries:
             name, _, staged = entry.partition(":")
             if staged:
                 self._move_in(name, folders.join(self._journal, staged))
             else:
-                self._copy_in(name, grouped)
+                self._copy_in(name)
         if entries:
             folders.write_text(self.spark, self._unfinished, "")
 
-    def _copy_in(self, name: str, grouped: Sequence[str]) -> None:
+    def _copy_in(self, name: str) -> None:
         schema, by = self.tables[name]
         rows = self.spark.read.schema(schema).parquet(folders.join(self._journal, name))
-        rows = rows if name in grouped else rows.hint("rebalance", *by)
+        rows = rows.hint("rebalance", *by)
         writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-        with _file_by_file(self.spark, name in grouped):
-            writer.parquet(folders.join(self.folder, name), mode="overwrite")
+        writer.parquet(folders.join(self.folder, name), mode="overwrite")
 
     def _move_in(self, name: str, staged: str) -> None:
         for part in _parts_in(self.spark, staged, self.tables[name].by):
@@ -168,8 +163,3 @@ def _parts_in(spark: SparkSession, folder: str, by: Sequence[str]) -> list[str]:
             for value in folders.partition_values(spark, folders.join(folder, part), column)
         ]
     return parts
-
-
-def _file_by_file(spark: SparkSession, wanted: bool) -> AbstractContextManager:
-    """If wanted, a block in which no task of a scan reads more than one file."""
-    return with_setting(spark, "spark.sql.files.openCostInBytes", "1g") if wanted else nullcontext()

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyard.jobs.revisions import CurrentCells
+from tallyard.jobs.revisions import CurrentCells, offence_revision_upsert
+from tallyard.operators import revisions
 from tallyard.sources.tables import PublishedTables
 from tallyard.sql_definitions import sql_definition
 from tallyard.storage import folders
@@ -149,3 +150,39 @@ def test_a_batch_that_stopped_between_its_new_parts_is_finished(
     assert spark.read.parquet(str(tmp_path / "cell_ledger")).count() == 40
     ledger.record(batch)
     assert ledger.totals().collect() == [(2026, "A Harm", 40, 200)]
+
+
+def test_a_merge_writes_new_parts_once(spark, load, cell_writes, tmp_path):
+    cells = CurrentCells(spark, str(tmp_path))
+    for year in (2025, 2026, None):
+        cells.merge(load(*(offence(year, "5", suburb=str(n)) for n in range(40))))
+    assert (cells.read().count(), cells.set_aside().count()) == (80, 40)
+    assert len(cell_writes) == 3 and not any(Path(path).exists() for path in cell_writes)
+
+
+def test_an_upsert_slices_its_loads_without_counting_each(spark, tmp_path, monkeypatch):
+    older = [offence(2025, "5", suburb=str(n)) for n in range(90)]
+    newest = [{**row, "year": 2026, "published_at": datetime(2026, 9, 1)} for row in older[:20]]
+    folder = publish(tmp_path / "in", lga_offences=older + newest)
+    monkeypatch.setattr(revisions, "ROWS_PER_SLICE", 40)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: pytest.fail("counted again"))
+    assert len(offence_revision_upsert(spark, folder, str(tmp_path), buckets=1).collect()) == 110
+    files = Counter(file.parts[-3] for file in (tmp_path / "current_cells").rglob("*.parquet"))
+    assert files == {"year=2025": 3, "year=2026": 1}
+
+
+def test_an_upsert_keeps_null_keys_and_sets_undated_rows_aside(spark, tmp_path):
+    output = str(tmp_path / "Île 100%")
+    folder = publish(tmp_path / "in", lga_offences=[])
+    assert offence_revision_upsert(spark, folder, output).collect() == []
+
+    unnamed = dict.fromkeys(["local_government_area", "suburb", "offence_division"])
+    later = {"published_at": datetime(2026, 9, 1)}
+    older = [offence(2026, "4", **unnamed), offence(None, "9"), offence(-1, "3", published_at=None)]
+    newest = [offence(2026, "np", **unnamed, **later), offence(None, "8", **later), later]
+    publish(tmp_path / "in", lga_offences=(older + newest) * 2)
+    for _ in range(2):
+        cells = offence_revision_upsert(spark, folder, output).select("year", "offence_count")
+        assert sorted(cells.collect()) == [(-1, 3), (2026, None)]
+    undated = CurrentCells(spark, output).set_aside()
+    assert sorted(row.offence_count for row in undated.collect()) == [8, 9]
