Shrink the shuffle of stream_division_totals by its column order

Symptom: stream_division_totals shuffled about 33 bytes for a cell whose key takes 16.
Evidence: 654,326 rows made 21.9 MB; the count stood apart from the key, so the codec had two stretches of new bytes to encode in every row.
Fix: The key and the count now stand together, followed by the columns that mostly repeat.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 817 s, shuffle 2.04 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.07 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4410 -> 3517 s, shuffle 12.48 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 23.55 -> 6.40 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 883 -> 907 s, shuffle 2.07 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 1.13 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -65,8 +65,12 @@ class CellLedger:
     def _newest_of_each_cell(self, printed: DataFrame) -> DataFrame:
         cells = OFFENCE_CELLS.non_blank(printed).where("year IS NOT NULL")
         keys = {**fingerprint(*OFFENCE_CELLS.key), "bucket": place_bucket(self._n_buckets)}
+        keyed = cells.withColumns(keys)
+        # The shuffle compresses better if the columns that differ from row to row stand together.
+        varying = [*FINGERPRINT, "offence_count"]
+        keyed = keyed.select(*varying, *keyed.drop(*varying).columns)
         n_slices = slices_for(printed, self._n_buckets)
-        return newest_by_place(cells.withColumns(keys), [*keys, *_GROUP], _PRECEDENCE, n_slices)
+        return newest_by_place(keyed, [*keys, *_GROUP], _PRECEDENCE, n_slices)
 
     def _parts_with(self, changes: DataFrame) -> DataFrame:
         others = unrevised(self._stored.read_parts(_CELLS, of=changes), changes, FINGERPRINT)

@@ -71,6 +71,15 @@ def test_a_batch_of_new_parts_is_shuffled_once(spark, dirty_folder, sliced_load,
     assert_matches_sql(ledger.totals(), sql_definition("stream_division_totals"), dirty_folder)
 
 
+def test_a_batch_is_shuffled_with_its_varying_columns_together(
+    spark, dirty_folder, tmp_path, capsys
+):
+    printed = PublishedTables(spark, dirty_folder).raw("lga_offences")
+    CellLedger(spark, str(tmp_path))._newest_of_each_cell(printed).explain("formatted")
+    [shuffled] = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", shuffled)[:3] == ["key_high", "key_low", "offence_count"]
+
+
 def test_no_scan_task_holds_the_keys_of_a_profile(spark, dirty_folder, monkeypatch, steps_of):
     monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 10)
     steps = steps_of(quality.quality_snapshot(spark, dirty_folder))
